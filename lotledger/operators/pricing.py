@@ -15,13 +15,14 @@ input is bounded by pairs x minutes, not by ledger size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import schemas
 from lotledger.functions import epoch_to_time, minute_key, seconds_between
 from lotledger.operators.scan import RunningAgg, ordered_scan
 
+_TICK = "struct<minute:bigint,time:double,id:bigint,price:double>"
 PRICE_COLUMNS = ["refid", "time", "asset", "price", "time_delta", "time_nearest"]
 
 # The fiat asset that one-minute bar pricing values at 1.0 with its own time.
@@ -91,38 +92,65 @@ def _resolve_pairs(requests: DataFrame, pair_map: DataFrame) -> DataFrame:
     )
 
 
-def forward_prices(requests: DataFrame, pair_map: DataFrame, ticks: DataFrame, blocks: int | None = None) -> DataFrame:
-    """Price each request with the first trade of its pair at or after its minute start.
+def forward_lookup(
+    requests: DataFrame, pair_map: DataFrame, firsts: DataFrame, blocks: int | None = None
+) -> DataFrame:
+    """Requests with their pair, pair-map membership and the chosen first trade.
 
-    Fiat (a pair-map code with a null pair) is 1.0; codes missing from the pair
-    map and requests with no later trade get a null price.
+    ``firsts`` is the first trade per (pair, minute) (``earliest_tick_per_minute``).
+    ``tick`` is the struct (minute, time, id, price) of the first trade at or
+    after the request's minute, or null.
     """
     req = _resolve_pairs(requests, pair_map)
     needed = (
         req.where(F.col("pair").isNotNull())
         .select("pair", F.col("timestamp").alias("minute"))
         .distinct()
-        .select("pair", "minute", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("price"))
+        .select("pair", "minute", F.lit(0).alias("kind"), F.lit(None).cast(_TICK).alias("tick"))
+    )
+    market = firsts.select(
+        "pair", "minute", F.lit(1).alias("kind"), F.struct("minute", "time", "id", "price").alias("tick")
     )
-    firsts = earliest_tick_per_minute(ticks).select("pair", "minute", F.lit(1).alias("kind"), "price")
     scanned = ordered_scan(
-        needed.unionByName(firsts),
+        needed.unionByName(market),
         ["pair"],
         ["minute", "kind"],
-        [RunningAgg("next_price", "last", F.col("price"), reverse=True)],
+        [RunningAgg("next_tick", "last", F.col("tick"), reverse=True)],
         blocks,
     )
     found = scanned.where(F.col("kind") == 0).select(
-        "pair", F.col("minute").alias("timestamp"), F.col("next_price").alias("found")
+        "pair", F.col("minute").alias("timestamp"), F.col("next_tick").alias("tick")
     )
-    priced = req.join(found, on=["pair", "timestamp"], how="left")
-    price = (
+    return req.join(found, on=["pair", "timestamp"], how="left")
+
+
+def lookup_price() -> Column:
+    """Price of a resolved request: 1.0 for fiat, null for unknown codes, else the chosen trade's."""
+    return (
         F.when(F.col("known").isNull(), F.lit(None).cast("double"))
         .when(F.col("pair").isNull(), F.lit(1.0))
-        .otherwise(F.col("found"))
+        .otherwise(F.col("tick.price"))
     )
+
+
+def forward_prices(
+    requests: DataFrame,
+    pair_map: DataFrame,
+    ticks: DataFrame | None = None,
+    blocks: int | None = None,
+    firsts: DataFrame | None = None,
+) -> DataFrame:
+    """Price each request with the first trade of its pair at or after its minute start.
+
+    Fiat (a pair-map code with a null pair) is 1.0; codes missing from the pair
+    map and requests with no later trade get a null price. Pass either the raw
+    ``ticks`` or the precomputed first trade per minute as ``firsts``.
+    """
+    if firsts is None:
+        firsts = earliest_tick_per_minute(ticks)
+    priced = forward_lookup(requests, pair_map, firsts, blocks)
     return priced.select(
-        "refid", "time", "asset", price.alias("price"),
+        "refid", "time", "asset", lookup_price().alias("price"),
         F.lit(None).cast("long").alias("time_delta"), F.col("time").alias("time_nearest"),
     )
 
