@@ -10,9 +10,10 @@ one pair can hold a large share of all rows.
 
 1. Range-partition the rows on (group, order). Spark samples the keys, so every
    block is a contiguous slice of the global order with about the same number
-   of rows, however the groups are skewed. The block number is saved with a
-   reliable checkpoint so that both halves of the plan see the same blocks.
-2. Run the window inside each (group, block) slice.
+   of rows, however the groups are skewed.
+2. Run the window inside each (group, block) slice, and save the result with a
+   reliable checkpoint, so the windows run once and every later step sees the
+   same blocks (range sampling of shuffled input need not repeat exactly).
 3. Reduce every slice to one summary row, scan the small summary table per
    group to get what earlier (or later) blocks carry in, and join it back.
 
@@ -106,31 +107,36 @@ def ordered_scan(
     cols = df.columns
 
     valued = df.select("*", *[a.expr.alias(f"_v_{a.name}") for a in aggs])
-    ranged = (
-        valued.repartitionByRange(n_blocks, *[F.col(c) for c in keys + order])
-        .withColumn("_blk", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = valued.repartitionByRange(n_blocks, *[F.col(c) for c in keys + order]).withColumn(
+        "_blk", F.spark_partition_id()
     )
 
     part = keys + ["_blk"]
     fwd = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
     rev = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
 
-    # Local running values inside each (group, block) slice.
+    # Local running values inside each (group, block) slice: inclusive values
+    # (needed for the block summary) and, where asked, exclusive ones.
     local = ranged
     for a in aggs:
         w = rev if a.reverse else fwd
         v = F.col(f"_v_{a.name}")
         if a.kind == "minsum":
             local = local.withColumn(f"_ps_{a.name}", _typed(F.sum(v).over(_frame(w)), a.cast))
-            local = local.withColumn(f"_li_{a.name}", F.min(F.col(f"_ps_{a.name}")).over(_frame(w)))
+            ps = F.col(f"_ps_{a.name}")
+            local = local.withColumn(f"_li_{a.name}", F.min(ps).over(_frame(w)))
+            if not a.inclusive:
+                local = local.withColumn(f"_le_{a.name}", F.min(ps).over(_frame(w, False)))
         else:
-            agg = _local_agg(a.kind, v, _frame(w))
-            local = local.withColumn(f"_li_{a.name}", _typed(agg, a.cast) if a.kind == "sum" else agg)
-    for a in aggs:
-        if not a.inclusive:
-            w = rev if a.reverse else fwd
-            local = local.withColumn(f"_le_{a.name}", F.lag(F.col(f"_li_{a.name}"), 1).over(w))
+            for suffix, upto in (("li", True), ("le", False)):
+                if suffix == "le" and a.inclusive:
+                    continue
+                agg = _local_agg(a.kind, v, _frame(w, upto))
+                local = local.withColumn(f"_{suffix}_{a.name}", _typed(agg, a.cast) if a.kind == "sum" else agg)
+    helpers = [c for c in local.columns if c.startswith(("_li_", "_le_", "_ps_"))]
+    # One materialisation: the range split and the local windows run once, and
+    # every later step reads the same blocks.
+    local = local.select(*cols, "_blk", *helpers).checkpoint(eager=True)
 
     # One summary row per slice: the local values at its last row in each direction.
     order_key = F.struct(*[F.col(c) for c in order])
