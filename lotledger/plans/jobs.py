@@ -55,20 +55,27 @@ def _fail_on_violations(report: DataFrame) -> None:
         raise AuditFailure(f"lot audit failed: overdrawn lots={bool(bad_usage)}, lots not before sale={bool(bad_timing)}")
 
 
-def tax_report(raw: DataFrame, price_table: DataFrame, out: str, blocks: int | None = None) -> dict[str, DataFrame]:
+def tax_report(
+    raw: DataFrame,
+    price_table: DataFrame,
+    out: str,
+    blocks: int | None = None,
+    strategy=fifo.allocations_detail,
+) -> dict[str, DataFrame]:
     """The whole run: ledger and a price table to cost report, declarables and staking income.
 
     Rows with a null amount or fee are quarantined, refids with two settled legs
     on one side and conflicting prices are recorded, the three result tables are
     written, and the lot-usage and lot-timing audits run on the written report;
-    any violation fails the run.
+    any violation fails the run. ``strategy`` is the lot-matching method (see
+    ``LedgerModel``).
     """
     sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects"))
     settled = sinks.write_table(ledger.settled_legs(raw), _path(out, "settled_legs"))
     sinks.write_table(ledger.multi_leg_refids(settled), _path(out, "multi_leg_refids"))
     sinks.write_table(pricing.conflicting_prices(price_table), _path(out, "conflicting_prices"))
     tx = sinks.write_table(ledger.transactions(settled), _path(out, "transactions"))
-    alloc = sinks.write_table(fifo.allocations_detail(tx, blocks), _path(out, "allocations"))
+    alloc = sinks.write_table(strategy(tx, blocks), _path(out, "allocations"))
     prices = pricing.distinct_prices(price_table)
     report = sinks.write_table(
         valuation.cost_report(valuation.report_detail(tx, alloc, prices)), _path(out, "cost_report")

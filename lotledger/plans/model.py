@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Callable
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +17,14 @@ class LedgerModel:
 
     Each stage is a DataFrame plan; nothing runs until a result is written or
     collected. ``blocks`` sets the number of range blocks of ordered scans
-    (default: the shuffle partition count).
+    (default: the shuffle partition count). ``strategy`` is the lot-matching
+    method: a function (transactions, blocks) -> allocation rows with the
+    columns of ``fifo.allocations_detail``; first in, first out by default.
     """
 
     raw: DataFrame
     blocks: int | None = None
+    strategy: Callable[[DataFrame, int | None], DataFrame] = fifo.allocations_detail
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -36,7 +40,7 @@ class LedgerModel:
 
     @cached_property
     def allocations_detail(self) -> DataFrame:
-        return fifo.allocations_detail(self.transactions, self.blocks)
+        return self.strategy(self.transactions, self.blocks)
 
     @cached_property
     def allocations(self) -> DataFrame:

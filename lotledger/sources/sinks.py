@@ -17,20 +17,27 @@ _CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (which must not exist) and return the saved rows."""
-    w = df.write.mode("errorifexists")
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, order_by: list[str] | None = None
+) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (which must not exist) and return the saved rows.
+
+    ``order_by`` writes the rows globally sorted (a range-partitioned sort), for
+    readers that expect files in key order.
+    """
+    w = (df.orderBy(*order_by) if order_by else df).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
+def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as CSV with a header row and return it read back with the same schema."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    (df.orderBy(*order_by) if order_by else df).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 
 def read_csv(spark, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    """Read CSV written by ``write_csv``: quoted empty strings stay empty, unquoted empty fields are null."""
+    return spark.read.options(**_CSV_OPTIONS).option("nullValue", None).schema(schema).csv(path)

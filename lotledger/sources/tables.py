@@ -61,7 +61,7 @@ def read_bar_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """A ledger export as CSV with a header row, read with the fixed ledger schema."""
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.option("header", True).option("nullValue", None).csv(path)
     if "account_id" not in raw.columns:
         raw = raw.withColumn("account_id", F.lit(None).cast("long"))
     return _typed(raw, schemas.LEDGER)
@@ -69,10 +69,24 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """A saved price CSV; an unnamed leading index column, if present, is dropped."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("nullValue", None).csv(path)
     return _typed(raw, schemas.PRICE_TABLE)
 
 
+def read_bar_files(spark: SparkSession, root: str, pattern: str = "**/*.csv") -> DataFrame:
+    """Headerless one-minute bar files under ``root``, with ``file_name`` relative to ``root``.
+
+    All files are read in one scan; the file each row came from is taken from
+    the scan's hidden ``_metadata.file_path`` column, so bars can be tagged by
+    joining ``bar_sources`` on ``file_name``.
+    """
+    raw = spark.read.schema(schemas.BAR_FILE).option("header", False).csv(os.path.join(root, pattern))
+    prefix = "file:" + os.path.abspath(root).rstrip("/") + "/" if "://" not in root else root.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+    return raw.select(name.alias("file_name"), *[f.name for f in schemas.BAR_FILE.fields])
+
+
 def saved_price_table(saved_prices: DataFrame) -> DataFrame:
     """Saved prices as a price table: the unnamed index column is dropped, values unchanged."""
     return saved_prices.select(*[f.name for f in schemas.PRICE_TABLE.fields])
