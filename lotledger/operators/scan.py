@@ -14,8 +14,9 @@ one pair can hold a large share of all rows.
 2. Run the window inside each (group, block) slice, and save the result with a
    reliable checkpoint, so the windows run once and every later step sees the
    same blocks (range sampling of shuffled input need not repeat exactly).
-3. Reduce every slice to one summary row, scan the small summary table per
-   group to get what earlier (or later) blocks carry in, and join it back.
+3. Summarise the slices of groups that cross a block boundary (at most two per
+   block), scan that small table per group to get what earlier (or later)
+   blocks carry in, and broadcast it back onto the rows.
 
 Supported running aggregates are associative: ``sum``, ``min``, ``max``,
 ``last`` (the last non-null value) and ``minsum`` (the minimum of the running
@@ -138,7 +139,21 @@ def ordered_scan(
     # every later step reads the same blocks.
     local = local.select(*cols, "_blk", *helpers).checkpoint(eager=True)
 
-    # One summary row per slice: the local values at its last row in each direction.
+    # Only groups that cross a block boundary need values carried between
+    # blocks, and each boundary is crossed by at most one group: the first and
+    # last group of every block are the only candidates. The edge table, the
+    # summaries and the carries therefore hold at most 2 x blocks rows, which is
+    # what makes broadcasting them safe at any data size.
+    key_struct = F.struct(*[F.col(c) for c in keys])
+    bounds = local.groupBy("_blk").agg(F.min(key_struct).alias("lo"), F.max(key_struct).alias("hi"))
+    edges = (
+        bounds.select("_blk", F.explode(F.array("lo", "hi")).alias("k"))
+        .select("_blk", *[F.col(f"k.{c}").alias(c) for c in keys])
+        .distinct()
+    )
+    at_edges = local.join(F.broadcast(edges), on=part, how="left_semi")
+
+    # One summary row per edge slice: the local values at its last row in each direction.
     order_key = F.struct(*[F.col(c) for c in order])
     fwd_tot = [F.col(f"_li_{a.name}").alias(f"t_{a.name}") for a in aggs if not a.reverse]
     fwd_tot += [F.col(f"_ps_{a.name}").alias(f"tp_{a.name}") for a in aggs if not a.reverse and a.kind == "minsum"]
@@ -149,7 +164,7 @@ def ordered_scan(
         summary_aggs.append(F.max_by(F.struct(*fwd_tot), order_key).alias("_fwd"))
     if rev_tot:
         summary_aggs.append(F.min_by(F.struct(*rev_tot), order_key).alias("_rev"))
-    summary = local.groupBy(*part).agg(*summary_aggs)
+    summary = at_edges.groupBy(*part).agg(*summary_aggs)
 
     # What earlier blocks carry into each block (later blocks for reverse scans).
     sfwd = Window.partitionBy(*keys).orderBy(F.col("_blk").asc())
@@ -172,9 +187,12 @@ def ordered_scan(
             agg = _local_agg(a.kind, tot, _frame(w, False))
             summary = summary.withColumn(f"c_{a.name}", _typed(agg, a.cast) if a.kind == "sum" else agg)
             carry_cols.append(f"c_{a.name}")
-    carry = summary.select(*part, *carry_cols)
+    carried = F.lit(False)
+    for c in carry_cols:
+        carried = carried | F.col(c).isNotNull()
+    carry = summary.select(*part, *carry_cols).where(carried)
 
-    joined = local.join(carry, on=part, how="left")
+    joined = local.join(F.broadcast(carry), on=part, how="left")
     outs = []
     for a in aggs:
         lv = F.col(f"_li_{a.name}") if a.inclusive else F.col(f"_le_{a.name}")
