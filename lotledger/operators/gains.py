@@ -157,3 +157,24 @@ def swap_disposals(report: DataFrame, pair_map: DataFrame, exempt: Sequence[str]
         "account_id", "refid", "time", "asset_sell", "asset_buy", "amount_sell", "amount_buy",
         "buy_cost", "sell_cost_agg", (F.col("buy_cost") - F.col("sell_cost_agg")).alias("gain"),
     )
+
+
+def corrected_gains_by_year(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
+    """Per account and UTC year of the sale, gains under the corrected rules.
+
+    Each declarable sale counts once; lot fees are weighted by the share of the
+    lot consumed and the disposal fee is subtracted from proceeds.
+    """
+    sales = per_sale(report, exempt).withColumn("year", F.year("time"))
+    t = sales.groupBy("account_id", "year").agg(
+        F.count(F.lit(1)).alias("sales"),
+        _zero_if_null(F.sum("buy_cost")).alias("proceeds"),
+        _zero_if_null(F.sum("buy_fee_cost")).alias("disposal_fees"),
+        _zero_if_null(F.sum("sell_cost_agg")).alias("basis"),
+        _zero_if_null(F.sum("lot_fee_share_agg")).alias("lot_fees"),
+    )
+    return t.select(
+        "account_id", F.col("year").cast("int").alias("year"), "sales", "proceeds", "disposal_fees", "basis",
+        "lot_fees",
+        (F.col("proceeds") - F.col("disposal_fees") - F.col("basis") - F.col("lot_fees")).alias("gain"),
+    )

@@ -146,3 +146,26 @@ def unpriced_legs(priced: DataFrame) -> DataFrame:
     return priced.select(
         "account_id", "refid", "time", "asset_buy", "fee_on", missing.alias("missing")
     ).where(F.col("missing").isNotNull())
+
+
+def dropped_fees(settled: DataFrame, prices: DataFrame) -> DataFrame:
+    """Fees lost when both legs of a trade carry one, per account and bought asset.
+
+    Only the sell leg's fee is charged then; the buy leg's fee (in the bought
+    asset) is dropped. It is valued at the bought asset's price at the trade's
+    exact time; ``unpriced`` counts the trades without that price.
+    """
+    from lotledger.operators.ledger import fee_selection, transactions
+
+    lost = fee_selection(settled).where(F.col("fee_dropped") > 0).select("account_id", "refid", "fee_dropped")
+    tx = transactions(settled).select("account_id", "refid", "time", "asset_buy")
+    priced = (
+        lost.join(tx, on=["account_id", "refid"], how="inner")
+        .join(prices.withColumnRenamed("asset", "asset_buy"), on=["asset_buy", "time"], how="left")
+    )
+    return priced.groupBy("account_id", F.col("asset_buy").alias("asset")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("fee_dropped").cast("decimal(38,10)").alias("fee_dropped"),
+        F.sum(_times(F.col("fee_dropped"), F.col("price"))).alias("fee_dropped_eur"),
+        F.count_if(F.col("price").isNull()).alias("unpriced"),
+    )

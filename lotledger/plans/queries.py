@@ -238,6 +238,14 @@ def holdings_valuation(spark: SparkSession, folder: str) -> DataFrame:
     return market.holdings_valuation(open_lots(spark, folder), bars_tagged(spark, folder))
 
 
+def corrected_gains_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return gains.corrected_gains_by_year(_report_detail(spark, folder))
+
+
+def dropped_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.dropped_fees(_model(spark, folder).settled, pricing.distinct_prices(_saved(spark, folder)))
+
+
 # Staking
 
 

@@ -463,6 +463,23 @@ SELECT account_id, asset, CAST(date_trunc('month', time) AS DATE) AS month, coun
        count(*) FILTER (WHERE price IS NULL) AS unpriced
 FROM rewards GROUP BY ALL"""
 
+CORRECTED_GAINS_BY_YEAR = "WITH " + _REPORT + """,
+y AS (
+  SELECT account_id, CAST(year(time) AS INTEGER) AS year, count(*) AS sales,
+         coalesce(sum(buy_cost), 0) AS proceeds, coalesce(sum(buy_fee_cost), 0) AS disposal_fees,
+         coalesce(sum(sell_cost_agg), 0) AS basis, coalesce(sum(lot_fee_share_agg), 0) AS lot_fees
+  FROM sales GROUP BY ALL)
+SELECT *, proceeds - disposal_fees - basis - lot_fees AS gain FROM y"""
+
+DROPPED_FEES = "WITH " + _TX + "," + _PRICES + """
+SELECT f.account_id, f.asset_buy AS asset, count(*) AS transactions,
+       CAST(sum(f.fee_buy) AS DECIMAL(38,10)) AS fee_dropped,
+       sum(CAST(f.fee_buy AS DOUBLE) * p.price) AS fee_dropped_eur,
+       count(*) FILTER (WHERE p.price IS NULL) AS unpriced
+FROM fees f LEFT JOIN dp p ON p.asset = f.asset_buy AND p.time = f.time
+WHERE f.fee_sell > 0 AND f.fee_buy > 0
+GROUP BY f.account_id, f.asset_buy"""
+
 # Query name -> reference SQL. Jobs that write tables return the rows of the
 # query they save, so they share that query's SQL.
 REFERENCE_SQL = {
@@ -518,4 +535,6 @@ REFERENCE_SQL = {
     "staking_income_report": STAKING_REWARDS,
     "staking_totals": STAKING_TOTALS,
     "staking_income_by_month": STAKING_INCOME_BY_MONTH,
+    "corrected_gains_by_year": CORRECTED_GAINS_BY_YEAR,
+    "dropped_fees": DROPPED_FEES,
 }
