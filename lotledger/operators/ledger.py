@@ -27,9 +27,18 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
+# Key columns that the ledger export always fills. Stating them as filters keeps
+# every branch of a plan reading the ledger identically (join-inferred null
+# filters otherwise differ per branch), so Spark can reuse one exchange.
+_FILLED_KEYS = ("account_id", "refid", "asset", "time")
+
+
 def usable_ledger(raw: DataFrame) -> DataFrame:
     """Distinct ledger rows with a non-null amount and fee, settled or not, with their side."""
-    rows = distinct_rows(raw).where(F.col("amount").isNotNull() & F.col("fee").isNotNull())
+    filled = F.col("amount").isNotNull() & F.col("fee").isNotNull()
+    for c in _FILLED_KEYS:
+        filled = filled & F.col(c).isNotNull()
+    rows = distinct_rows(raw).where(filled)
     return rows.select(*LEG_COLUMNS, side_of(F.col("amount")).alias("operation"))
 
 

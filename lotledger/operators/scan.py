@@ -14,9 +14,10 @@ one pair can hold a large share of all rows.
 2. Run the window inside each (group, block) slice, and save the result with a
    reliable checkpoint, so the windows run once and every later step sees the
    same blocks (range sampling of shuffled input need not repeat exactly).
-3. Summarise the slices of groups that cross a block boundary (at most two per
-   block), scan that small table per group to get what earlier (or later)
-   blocks carry in, and broadcast it back onto the rows.
+3. Summarise each block by its first and last group (the only ones that can
+   cross a block boundary), scan that table of at most 2 x blocks rows per
+   group to get what earlier (or later) blocks carry in, and broadcast it back
+   onto the rows.
 
 Supported running aggregates are associative: ``sum``, ``min``, ``max``,
 ``last`` (the last non-null value) and ``minsum`` (the minimum of the running
@@ -140,31 +141,45 @@ def ordered_scan(
     local = local.select(*cols, "_blk", *helpers).checkpoint(eager=True)
 
     # Only groups that cross a block boundary need values carried between
-    # blocks, and each boundary is crossed by at most one group: the first and
-    # last group of every block are the only candidates. The edge table, the
-    # summaries and the carries therefore hold at most 2 x blocks rows, which is
-    # what makes broadcasting them safe at any data size.
+    # blocks, and each boundary is crossed by at most one group. Forward carries
+    # leave a block through its last group, whose summary is the block's
+    # greatest row by (group, order); backward carries leave through its first
+    # group, the least row. One aggregate per block gives both, so the summary
+    # and carry tables hold at most 2 x blocks rows at any data size, which is
+    # what makes broadcasting the carries safe.
     key_struct = F.struct(*[F.col(c) for c in keys])
-    bounds = local.groupBy("_blk").agg(F.min(key_struct).alias("lo"), F.max(key_struct).alias("hi"))
-    edges = (
-        bounds.select("_blk", F.explode(F.array("lo", "hi")).alias("k"))
-        .select("_blk", *[F.col(f"k.{c}").alias(c) for c in keys])
-        .distinct()
-    )
-    at_edges = local.join(F.broadcast(edges), on=part, how="left_semi")
-
-    # One summary row per edge slice: the local values at its last row in each direction.
-    order_key = F.struct(*[F.col(c) for c in order])
+    row_key = F.struct(key_struct.alias("k"), F.struct(*[F.col(c) for c in order]).alias("o"))
     fwd_tot = [F.col(f"_li_{a.name}").alias(f"t_{a.name}") for a in aggs if not a.reverse]
     fwd_tot += [F.col(f"_ps_{a.name}").alias(f"tp_{a.name}") for a in aggs if not a.reverse and a.kind == "minsum"]
     rev_tot = [F.col(f"_li_{a.name}").alias(f"t_{a.name}") for a in aggs if a.reverse]
     rev_tot += [F.col(f"_ps_{a.name}").alias(f"tp_{a.name}") for a in aggs if a.reverse and a.kind == "minsum"]
-    summary_aggs = []
+    fwd_type = rev_type = None
+    per_block = [F.min(key_struct).alias("_first_k"), F.max(key_struct).alias("_last_k")]
     if fwd_tot:
-        summary_aggs.append(F.max_by(F.struct(*fwd_tot), order_key).alias("_fwd"))
+        per_block.append(F.max_by(F.struct(*fwd_tot), row_key).alias("_last_v"))
     if rev_tot:
-        summary_aggs.append(F.min_by(F.struct(*rev_tot), order_key).alias("_rev"))
-    summary = at_edges.groupBy(*part).agg(*summary_aggs)
+        per_block.append(F.min_by(F.struct(*rev_tot), row_key).alias("_first_v"))
+    blk = local.groupBy("_blk").agg(*per_block)
+    if fwd_tot:
+        fwd_type = blk.schema["_last_v"].dataType
+    if rev_tot:
+        rev_type = blk.schema["_first_v"].dataType
+
+    def side(key_col: str, fwd_col: str | None, rev_col: str | None) -> DataFrame:
+        cols = ["_blk", *[F.col(f"{key_col}.{c}").alias(c) for c in keys]]
+        if fwd_type is not None:
+            cols.append((F.col(fwd_col) if fwd_col else F.lit(None).cast(fwd_type)).alias("_fwd"))
+        if rev_type is not None:
+            cols.append((F.col(rev_col) if rev_col else F.lit(None).cast(rev_type)).alias("_rev"))
+        return blk.select(*cols)
+
+    # Rows for both edge groups of every block, so that each slice that
+    # receives a carry has a row, whichever direction the carry runs.
+    both = side("_last_k", "_last_v" if fwd_type else None, None).unionByName(
+        side("_first_k", None, "_first_v" if rev_type else None)
+    )
+    merged = [F.max(c).alias(c) for c in ("_fwd", "_rev") if c in both.columns]
+    summary = both.groupBy(*part).agg(*merged)
 
     # What earlier blocks carry into each block (later blocks for reverse scans).
     sfwd = Window.partitionBy(*keys).orderBy(F.col("_blk").asc())

@@ -49,3 +49,22 @@ def test_running_aggregates_match_python(spark):
             last = tag if tag is not None else last
             nxt = next((t for _, _, t in items[idx:] if t is not None), None)
             assert (r.s, r.lo, r.ms, r.last_tag, r.next_tag) == (s, lo, ms, last, nxt)
+
+
+def test_one_direction_scans_cross_blocks(spark):
+    # One large group spread over many blocks, scanned forward only and backward only.
+    rows = [("g", i, i % 7 - 3) for i in range(300)] + [("h", i, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, pos int, v int")
+    fwd = ordered_scan(df, ["g"], ["pos"], [RunningAgg("s", "sum", F.col("v"), cast="bigint")], blocks=6).collect()
+    rev = ordered_scan(
+        df, ["g"], ["pos"], [RunningAgg("r", "sum", F.col("v"), reverse=True, cast="bigint")], blocks=6
+    ).collect()
+    for out, col, forward in ((fwd, "s", True), (rev, "r", False)):
+        got = {(r.g, r.pos): r[col] for r in out}
+        for g in ("g", "h"):
+            vals = [(p, v) for gg, p, v in rows if gg == g]
+            run = 0
+            seq = vals if forward else list(reversed(vals))
+            for p, v in seq:
+                run += v
+                assert got[(g, p)] == run
