@@ -8,12 +8,12 @@ twice and lineage stays short), and returns the saved rows of its main table.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import fifo, gains, ledger, pricing, staking, valuation
-from lotledger.plans.model import LedgerModel
 from lotledger.sources import sinks, ticks_json
 
 
@@ -38,6 +38,17 @@ def ingest_tick_payloads(payloads: DataFrame, out: str) -> DataFrame:
     return sinks.write_table(ticks_json.decode_ticks(payloads), _path(out, "ticks"))
 
 
+def in_parallel(*steps):
+    """Run independent steps (each one or more Spark jobs) as concurrent jobs; return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent writes share the cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def audit_report(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lot-usage and lot-timing violations found in a written cost report."""
     lots = report.select("account_id", "refid", "amount_buy").distinct()
@@ -49,8 +60,7 @@ def audit_report(report: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _fail_on_violations(report: DataFrame) -> None:
     usage, timing = audit_report(report)
-    bad_usage = usage.limit(1).count()
-    bad_timing = timing.limit(1).count()
+    bad_usage, bad_timing = in_parallel(lambda: usage.limit(1).count(), lambda: timing.limit(1).count())
     if bad_usage or bad_timing:
         raise AuditFailure(f"lot audit failed: overdrawn lots={bool(bad_usage)}, lots not before sale={bool(bad_timing)}")
 
@@ -70,19 +80,23 @@ def tax_report(
     any violation fails the run. ``strategy`` is the lot-matching method (see
     ``LedgerModel``).
     """
-    sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects"))
-    settled = sinks.write_table(ledger.settled_legs(raw), _path(out, "settled_legs"))
-    sinks.write_table(ledger.multi_leg_refids(settled), _path(out, "multi_leg_refids"))
-    sinks.write_table(pricing.conflicting_prices(price_table), _path(out, "conflicting_prices"))
-    tx = sinks.write_table(ledger.transactions(settled), _path(out, "transactions"))
+    usable = ledger.usable_ledger(raw)
+    _, settled, _, stake = in_parallel(
+        lambda: sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects")),
+        lambda: sinks.write_table(ledger.settled_legs(raw), _path(out, "settled_legs")),
+        lambda: sinks.write_table(pricing.conflicting_prices(price_table), _path(out, "conflicting_prices")),
+        lambda: sinks.write_table(staking.staking_rewards(usable, price_table), _path(out, "staking_rewards")),
+    )
+    tx, _ = in_parallel(
+        lambda: sinks.write_table(ledger.transactions(settled), _path(out, "transactions")),
+        lambda: sinks.write_table(ledger.multi_leg_refids(settled), _path(out, "multi_leg_refids")),
+    )
     alloc = sinks.write_table(strategy(tx, blocks), _path(out, "allocations"))
     prices = pricing.distinct_prices(price_table)
     report = sinks.write_table(
         valuation.cost_report(valuation.report_detail(tx, alloc, prices)), _path(out, "cost_report")
     )
     decl = sinks.write_table(gains.declarables(report), _path(out, "declarables"))
-    model = LedgerModel(raw, blocks)
-    stake = sinks.write_table(staking.staking_rewards(model.usable, price_table), _path(out, "staking_rewards"))
     _fail_on_violations(report)
     return {"cost_report": report, "declarables": decl, "staking_rewards": stake, "transactions": tx}
 
