@@ -142,8 +142,13 @@ def share_of_sale(quantity, amount_sell):
 
 def inventory(tx: DataFrame, alloc: DataFrame) -> DataFrame:
     """Every transaction with its lot allocations; one row with null lot columns when it has none."""
+    keys = ["account_id", "refid"]
     a = alloc.select("account_id", "refid", "refid_foundings", "quantity", "time_founding")
-    inv = tx.join(a, on=["account_id", "refid"], how="left")
+    # Inner join for transactions with lots (AQE can split a sale with very many
+    # lots), anti join against the distinct sale keys for the rest.
+    with_lots = tx.join(a, on=keys, how="inner")
+    without_lots = tx.join(a.select(*keys).distinct(), on=keys, how="left_anti")
+    inv = with_lots.unionByName(without_lots, allowMissingColumns=True)
     return inv.select(
         "account_id", "refid", "time", "asset_buy", "amount_buy", "asset_sell", "amount_sell",
         "fee_on", "fee", "fee_pct", "refid_foundings", "quantity", "time_founding",
@@ -177,7 +182,7 @@ def open_lots(tx: DataFrame, alloc: DataFrame) -> DataFrame:
 def unmatched_sales(tx: DataFrame, alloc: DataFrame) -> DataFrame:
     """Sales that found no earlier lot at all."""
     sales = tx.where(F.col("asset_sell").isNotNull())
-    matched = alloc.select("account_id", "refid")
+    matched = alloc.select("account_id", "refid").distinct()
     return sales.join(matched, on=["account_id", "refid"], how="left_anti").select(
         "account_id", "refid", "asset_sell", "time", "amount_sell"
     )

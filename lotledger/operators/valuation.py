@@ -81,14 +81,19 @@ def report_detail(tx: DataFrame, alloc_detail: DataFrame, prices: DataFrame) ->
         (F.try_divide(F.col("quantity").cast("double"), F.col("lot_amount").cast("double"))
          * F.col("fee_sell").cast("double") * F.col("fee_price_sell")).alias("lot_fee_share"),
     )
-    per_sale = valued.groupBy("account_id", "refid").agg(
+    keys = ["account_id", "refid"]
+    per_sale = valued.groupBy(*keys).agg(
         F.sum("sell_cost").alias("_sc"),
         F.sum("sell_fee_cost").alias("_sfc"),
         F.sum("lot_fee_share").alias("_lfs"),
     )
+    # Sales with lots: inner joins, so AQE can split a sale with very many lots
+    # on either side. Transactions without lots come from an anti join against
+    # the per-sale keys (one row each) and keep null lot columns.
+    with_lots = valued.join(per_sale, on=keys, how="inner").join(pt, on=keys, how="inner")
+    without_lots = pt.join(per_sale.select(*keys), on=keys, how="left_anti")
     rep = (
-        pt.join(valued, on=["account_id", "refid"], how="left")
-        .join(per_sale, on=["account_id", "refid"], how="left")
+        with_lots.unionByName(without_lots, allowMissingColumns=True)
         .withColumn("buy_cost", _times(F.col("amount_buy"), F.col("price_buy")))
         .withColumn("buy_fee_cost", _times(F.col("fee"), F.col("fee_price")))
     )
