@@ -22,7 +22,7 @@ settled AS (
   FROM usable WHERE txid IS NOT NULL)"""
 
 # Transactions: one buy leg with at most one sell leg per (account_id, refid).
-_TX = _LEDGER + """,
+_PAIRING = """
 leg_counts AS (
   SELECT account_id, refid,
          count(*) FILTER (WHERE operation = 'buy') AS nb,
@@ -51,9 +51,10 @@ fees AS (
 tx AS (
   SELECT account_id, refid, time, asset_buy, amount_buy, asset_sell, amount_sell, fee_on, fee, fee_pct
   FROM fees)"""
+_TX = _LEDGER + "," + _PAIRING
 
 # First in, first out: consumption intervals on the cumulative lot axis, then a range join.
-_FIFO = _TX + """,
+_MATCHING = """
 ev AS (
   SELECT account_id, asset_buy AS asset, time, 1 AS kind, refid, amount_buy AS qty
   FROM tx WHERE amount_buy > 0
@@ -93,14 +94,20 @@ inv AS (
   SELECT tx.*, a.refid_foundings, a.quantity, a.time_founding,
          -100.0 * CAST(a.quantity AS DOUBLE) / CAST(tx.amount_sell AS DOUBLE) AS quantity_pct
   FROM tx LEFT JOIN alloc a ON a.account_id = tx.account_id AND a.refid = tx.refid)"""
+_FIFO = _TX + "," + _MATCHING
 
-# Saved prices: one price per (asset, exact time), conflicting keys out.
-_PRICES = """
+
+def _distinct_prices(source: str) -> str:
+    """One price per (asset, exact time) of a price table, conflicting keys out."""
+    return f"""
 dp AS (
-  SELECT asset, time, min(price) AS price FROM saved_prices
+  SELECT asset, time, min(price) AS price FROM {source}
   GROUP BY asset, time HAVING min(price) = max(price))"""
 
-_REPORT = _FIFO + "," + _PRICES + """,
+
+_PRICES = _distinct_prices("saved_prices")
+
+_VALUATION = """
 pt AS (
   SELECT tx.*, pb.price AS price_buy, ps.price AS price_sell, pf.price AS fee_price
   FROM tx
@@ -153,6 +160,7 @@ totals AS (
          coalesce(sum(sell_cost_agg), 0) AS sell_cost_agg,
          coalesce(sum(sell_fee_cost_agg), 0) AS sell_fee_cost_agg
   FROM tuples GROUP BY account_id, asset_sell)"""
+_REPORT = _FIFO + "," + _PRICES + "," + _VALUATION
 
 _REWARDS = _LEDGER + """,
 leg_prices AS (
@@ -166,12 +174,13 @@ rewards AS (
   LEFT JOIN leg_prices p ON p.refid = u.refid AND p.asset = u.asset AND p.time = u.time
   WHERE u.asset LIKE '%.S' AND u.type = 'staking')"""
 
-_REQUESTS = _LEDGER + """,
+_REQUEST_KEYS = """
 requests AS (
   SELECT min(account_id) AS account_id, refid, asset, time,
          CAST((epoch_us(time) - ((epoch_us(time) % 60000000) + 60000000) % 60000000) / 1000000 AS BIGINT)
            AS timestamp
   FROM usable GROUP BY refid, asset, time)"""
+_REQUESTS = _LEDGER + "," + _REQUEST_KEYS
 
 _FIRST_TICKS = """
 first_ticks AS (
@@ -187,7 +196,7 @@ bars AS (
   UNION ALL
   SELECT 'ZEUR', 1000, 1.0, 1.0, 1.0, 1.0, 1.0, 1)"""
 
-_NEAREST = _REQUESTS + "," + _BARS + """,
+_NEAREST_STEPS = """
 nonfiat AS (SELECT * FROM requests WHERE asset <> 'ZEUR'),
 before AS (
   SELECT r.refid, r.asset, r.time, r.timestamp, b.timestamp AS bts, b.close AS bclose
@@ -210,6 +219,7 @@ nearest_prices AS (
   FROM nearest
   UNION ALL
   SELECT refid, time, asset, 1.0, 0, time FROM requests WHERE asset = 'ZEUR')"""
+_NEAREST = _REQUESTS + "," + _BARS + "," + _NEAREST_STEPS
 
 LEDGER_SIDES = """
 SELECT account_id, txid, refid, time, type, asset, amount, fee,
@@ -324,17 +334,21 @@ WHERE make_timestamp(timestamp * 1000000) <> date_trunc('minute', time)"""
 
 EARLIEST_TICK_PER_MINUTE = "WITH " + _FIRST_TICKS + "\nSELECT * FROM first_ticks"
 
-PRICE_FORWARD_ASOF = "WITH " + _REQUESTS + "," + _FIRST_TICKS + """,
+_FORWARD_STEPS = """
 resolved AS (
   SELECT r.*, m.pair, m.asset IS NOT NULL AS known
   FROM requests r LEFT JOIN pair_map m ON m.asset = r.asset),
 fwd AS (
   SELECT r.refid, r.time, r.asset, r.pair, r.known, f.price AS found
-  FROM resolved r ASOF LEFT JOIN first_ticks f ON f.pair = r.pair AND f.minute >= r.timestamp)
-SELECT refid, time, asset,
-       CASE WHEN NOT known THEN NULL WHEN pair IS NULL THEN 1.0 ELSE found END AS price,
-       CAST(NULL AS BIGINT) AS time_delta, time AS time_nearest
-FROM fwd"""
+  FROM resolved r ASOF LEFT JOIN first_ticks f ON f.pair = r.pair AND f.minute >= r.timestamp),
+forward_prices AS (
+  SELECT refid, time, asset,
+         CASE WHEN NOT known THEN NULL WHEN pair IS NULL THEN 1.0 ELSE found END AS price,
+         CAST(NULL AS BIGINT) AS time_delta, time AS time_nearest
+  FROM fwd)"""
+_FORWARD = _REQUESTS + "," + _FIRST_TICKS + "," + _FORWARD_STEPS
+
+PRICE_FORWARD_ASOF = "WITH " + _FORWARD + "\nSELECT * FROM forward_prices"
 
 BARS_TAGGED = "WITH " + _BARS + "\nSELECT * FROM bars"
 
@@ -388,12 +402,24 @@ HOLDING_DATES = "WITH " + _REPORT + "\nSELECT * FROM dates"
 
 ASSET_TOTALS = "WITH " + _REPORT + "\nSELECT * FROM totals"
 
-DECLARABLES = "WITH " + _REPORT + """
+_DECLARABLES_SELECT = """
 SELECT t.account_id, t.asset_sell, t.buy_cost + t.buy_fee_cost AS buy_cost, t.buy_fee_cost,
        t.sell_cost_agg + t.sell_fee_cost_agg AS sell_cost, t.sell_fee_cost_agg AS sell_fee_cost,
        d.sell_time, d.buy_time,
        (t.buy_cost + t.buy_fee_cost) - (t.sell_cost_agg + t.sell_fee_cost_agg) AS gain
 FROM totals t JOIN dates d ON d.account_id = t.account_id AND d.asset_sell = t.asset_sell"""
+DECLARABLES = "WITH " + _REPORT + _DECLARABLES_SELECT
+
+# The whole run priced from market trades or from bars: the generated price
+# table replaces the saved one.
+TAX_REPORT_FROM_TICKS = (
+    "WITH " + _FORWARD + "," + _PAIRING + "," + _MATCHING + "," + _distinct_prices("forward_prices")
+    + "," + _VALUATION + _DECLARABLES_SELECT
+)
+TAX_REPORT_FROM_BARS = (
+    "WITH " + _NEAREST + "," + _PAIRING + "," + _MATCHING + "," + _distinct_prices("nearest_prices")
+    + "," + _VALUATION + _DECLARABLES_SELECT
+)
 
 DECLARABLES_CORRECTED = "WITH " + _REPORT + """,
 c AS (
@@ -525,6 +551,8 @@ REFERENCE_SQL = {
     "asset_totals": ASSET_TOTALS,
     "declarables": DECLARABLES,
     "tax_report_from_saved_prices": DECLARABLES,
+    "tax_report_from_ticks": TAX_REPORT_FROM_TICKS,
+    "tax_report_from_bars": TAX_REPORT_FROM_BARS,
     "declarables_corrected": DECLARABLES_CORRECTED,
     "gains_by_sale_year": GAINS_BY_SALE_YEAR,
     "swap_disposals": SWAP_DISPOSALS,
