@@ -174,3 +174,43 @@ def dropped_fees(settled: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum(_times(F.col("fee_dropped"), F.col("price"))).alias("fee_dropped_eur"),
         F.count_if(F.col("price").isNull()).alias("unpriced"),
     )
+
+
+def year_end_holdings(tx: DataFrame, alloc: DataFrame, prices: DataFrame) -> DataFrame:
+    """Unsold lots at each UTC year end, per account and asset, with their acquisition cost.
+
+    A lot counts from the year it was acquired to the last year of the ledger;
+    at the end of year Y its remainder is its amount minus what sales up to Y
+    took from it. Each allocation is expanded to the years from its sale to the
+    last year (a bounded number of calendar years, not pairs of rows), summed
+    per lot and year, and subtracted. ``cost_basis`` values remainders at the
+    lot's own price; ``unpriced`` counts lots without one.
+    """
+    lots = tx.where(F.col("amount_buy") > 0).select(
+        "account_id", "refid", F.col("asset_buy").alias("asset"), "time", "amount_buy", F.year("time").alias("y0")
+    )
+    # The last year of the ledger, as a scalar subquery evaluated once.
+    last_year = tx.agg(F.max(F.year("time"))).scalar()
+    lot_years = lots.select(
+        "account_id", "refid", "asset", "time", "amount_buy",
+        F.explode(F.sequence(F.col("y0"), last_year)).alias("year"),
+    )
+    used = (
+        alloc.select("account_id", F.col("refid_foundings").alias("refid"), "quantity", F.year("time").alias("y0"))
+        .select("account_id", "refid", "quantity", F.explode(F.sequence(F.col("y0"), last_year)).alias("year"))
+        .groupBy("account_id", "refid", "year")
+        .agg(F.sum("quantity").alias("used"))
+    )
+    lot_price = priced_transactions(tx, prices).select("account_id", "refid", F.col("price_buy").alias("price"))
+    held = (
+        lot_years.join(used, on=["account_id", "refid", "year"], how="left")
+        .withColumn("remaining", (F.col("amount_buy") - F.coalesce(F.col("used"), F.lit(0))).cast("decimal(28,10)"))
+        .where(F.col("remaining") > 0)
+        .join(lot_price, on=["account_id", "refid"], how="left")
+    )
+    return held.groupBy("account_id", "asset", F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.sum("remaining").cast("decimal(38,10)").alias("quantity"),
+        F.sum(_times(F.col("remaining"), F.col("price"))).alias("cost_basis"),
+        F.count_if(F.col("price").isNull()).alias("unpriced"),
+    )

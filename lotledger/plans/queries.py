@@ -246,6 +246,12 @@ def dropped_fees(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.dropped_fees(_model(spark, folder).settled, pricing.distinct_prices(_saved(spark, folder)))
 
 
+def year_end_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    prices = pricing.distinct_prices(_saved(spark, folder))
+    return valuation.year_end_holdings(m.transactions, m.allocations, prices)
+
+
 # Staking
 
 

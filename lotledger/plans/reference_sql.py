@@ -506,6 +506,25 @@ FROM fees f LEFT JOIN dp p ON p.asset = f.asset_buy AND p.time = f.time
 WHERE f.fee_sell > 0 AND f.fee_buy > 0
 GROUP BY f.account_id, f.asset_buy"""
 
+YEAR_END_HOLDINGS = "WITH " + _REPORT + """,
+ly AS (SELECT max(year(time)) AS last_year FROM tx),
+lot_years AS (
+  SELECT t.account_id, t.refid, t.asset_buy AS asset, t.amount_buy, pt.price_buy AS price, y.year
+  FROM tx t JOIN pt ON pt.account_id = t.account_id AND pt.refid = t.refid, ly,
+       LATERAL (SELECT unnest(range(year(t.time), ly.last_year + 1)) AS year) y
+  WHERE t.amount_buy > 0),
+held AS (
+  SELECT l.*, l.amount_buy - coalesce((
+           SELECT sum(a.quantity) FROM alloc a
+           WHERE a.account_id = l.account_id AND a.refid_foundings = l.refid AND year(a.time) <= l.year), 0)
+         AS remaining
+  FROM lot_years l)
+SELECT account_id, asset, CAST(year AS INTEGER) AS year, count(*) AS lots,
+       CAST(sum(remaining) AS DECIMAL(38,10)) AS quantity,
+       sum(CAST(remaining AS DOUBLE) * price) AS cost_basis,
+       count(*) FILTER (WHERE price IS NULL) AS unpriced
+FROM held WHERE remaining > 0 GROUP BY ALL"""
+
 # Query name -> reference SQL. Jobs that write tables return the rows of the
 # query they save, so they share that query's SQL.
 REFERENCE_SQL = {
@@ -565,4 +584,5 @@ REFERENCE_SQL = {
     "staking_income_by_month": STAKING_INCOME_BY_MONTH,
     "corrected_gains_by_year": CORRECTED_GAINS_BY_YEAR,
     "dropped_fees": DROPPED_FEES,
+    "year_end_holdings": YEAR_END_HOLDINGS,
 }
