@@ -7,7 +7,7 @@ the plan that made them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _CSV_OPTIONS = {
@@ -41,3 +41,10 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> Da
 def read_csv(spark, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv``: quoted empty strings stay empty, unquoted empty fields are null."""
     return spark.read.options(**_CSV_OPTIONS).option("nullValue", None).schema(schema).csv(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark's Hadoop configuration can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

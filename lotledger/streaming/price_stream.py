@@ -30,17 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lotledger import schemas
 from lotledger.functions import minute_key
 from lotledger.operators import pricing
+from lotledger.sources.sinks import path_exists
 from lotledger.streaming.tick_stream import minute_table
 
 _REQUEST_KEYS = ["refid", "asset", "time"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _events(legs: DataFrame, ticks: DataFrame) -> DataFrame:
     leg_rows = legs.where(F.col("amount").isNotNull() & F.col("fee").isNotNull()).select(
         F.lit("leg").alias("kind"), "refid", "asset", "time",
@@ -56,7 +51,7 @@ def _events(legs: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def _earlier_versions(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") != batch_id).drop("batch_id")
 
