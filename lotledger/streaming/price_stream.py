@@ -143,3 +143,10 @@ def price_table(spark: SparkSession, out: str) -> DataFrame:
         *["refid", "time", "asset"], "price",
         F.lit(None).cast("long").alias("time_delta"), F.col("time").alias("time_nearest"),
     )
+
+
+def publish_price_table(spark: SparkSession, out: str, target: str) -> DataFrame:
+    """Write the resolved streamed price table to ``target`` (a new folder) and return the saved rows."""
+    from lotledger.sources.sinks import write_table
+
+    return write_table(price_table(spark, out), target)

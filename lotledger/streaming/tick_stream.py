@@ -59,3 +59,10 @@ def minute_table(spark: SparkSession, out: str) -> DataFrame:
         .agg(F.min(F.struct("time", "id", "price")).alias("f"))
         .select("pair", "minute", F.col("f.time").alias("time"), F.col("f.id").alias("id"), F.col("f.price").alias("price"))
     )
+
+
+def publish_minute_table(spark: SparkSession, out: str, target: str) -> DataFrame:
+    """Write the current minute table to ``target`` (a new folder), compacting all batch versions."""
+    from lotledger.sources.sinks import write_table
+
+    return write_table(minute_table(spark, out), target)
