@@ -9,6 +9,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 
 from lotledger.operators import fifo, ledger, pricing, valuation
+from lotledger.session import checkpoint_root
 
 
 @dataclass
@@ -38,9 +39,16 @@ class LedgerModel:
     def transactions(self) -> DataFrame:
         return ledger.transactions(self.settled)
 
+    @cached_property
+    def saved_transactions(self) -> DataFrame:
+        """Transactions saved once (reliable checkpoint) for the steps that read them several times."""
+        checkpoint_root(self.raw.sparkSession)
+        return self.transactions.checkpoint(eager=True)
+
     @cached_property
     def allocations_detail(self) -> DataFrame:
-        return self.strategy(self.transactions, self.blocks)
+        checkpoint_root(self.raw.sparkSession)
+        return self.strategy(self.saved_transactions, self.blocks).checkpoint(eager=True)
 
     @cached_property
     def allocations(self) -> DataFrame:
@@ -48,7 +56,7 @@ class LedgerModel:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return fifo.inventory(self.transactions, self.allocations)
+        return fifo.inventory(self.saved_transactions, self.allocations)
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -56,7 +64,7 @@ class LedgerModel:
 
     def report_detail(self, price_table: DataFrame) -> DataFrame:
         prices = pricing.distinct_prices(price_table)
-        return valuation.report_detail(self.transactions, self.allocations_detail, prices)
+        return valuation.report_detail(self.saved_transactions, self.allocations_detail, prices)
 
     def priced_transactions(self, price_table: DataFrame) -> DataFrame:
-        return valuation.priced_transactions(self.transactions, pricing.distinct_prices(price_table))
+        return valuation.priced_transactions(self.saved_transactions, pricing.distinct_prices(price_table))

@@ -87,22 +87,22 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_lots(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return fifo.open_lots(m.transactions, m.allocations)
+    return fifo.open_lots(m.saved_transactions, m.allocations)
 
 
 def unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return fifo.unmatched_sales(m.transactions, m.allocations)
+    return fifo.unmatched_sales(m.saved_transactions, m.allocations)
 
 
 def sale_coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return fifo.sale_coverage_summary(m.transactions, m.allocations)
+    return fifo.sale_coverage_summary(m.saved_transactions, m.allocations)
 
 
 def audit_lot_usage(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return fifo.audit_lot_usage(m.transactions, m.allocations)
+    return fifo.audit_lot_usage(m.saved_transactions, m.allocations)
 
 
 def audit_lot_timing(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def audit_lot_timing(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return fifo.audit_shortfalls(m.transactions, m.allocations)
+    return fifo.audit_shortfalls(m.saved_transactions, m.allocations)
 
 
 def approx_holding_period_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +249,7 @@ def dropped_fees(spark: SparkSession, folder: str) -> DataFrame:
 def year_end_holdings(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     prices = pricing.distinct_prices(_saved(spark, folder))
-    return valuation.year_end_holdings(m.transactions, m.allocations, prices)
+    return valuation.year_end_holdings(m.saved_transactions, m.allocations, prices)
 
 
 # Staking
