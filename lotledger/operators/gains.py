@@ -35,6 +35,7 @@ def _zero_if_null(col):
 
 def per_sale(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
     """One row per declarable sale; per-sale values are equal on all of its report rows."""
+    extra = [F.max(c).alias(c) for c in ("lot_fee_share_agg",) if c in report.columns]
     return declarable(report, exempt).groupBy("account_id", "refid").agg(
         F.max("asset_sell").alias("asset_sell"),
         F.max("asset_buy").alias("asset_buy"),
@@ -43,7 +44,7 @@ def per_sale(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
         F.max("time").alias("time"),
         F.min("time_founding").alias("first_lot_time"),
         *[F.max(c).alias(c) for c in _VALUES],
-        F.max("lot_fee_share_agg").alias("lot_fee_share_agg"),
+        *extra,
     )
 
 
@@ -62,30 +63,51 @@ def holding_dates(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFram
     )
 
 
-def _deduplicated_totals(report: DataFrame, exempt: Sequence[str]) -> DataFrame:
-    """Sums of the distinct rounded value tuples per account and sold asset, with holding dates.
+def _value_tuples(report: DataFrame, fee_col: str, exempt: Sequence[str]) -> DataFrame:
+    """Per account and sold asset, sums over the distinct value tuples rounded to 6 decimals.
 
     Two grouped aggregates: the first collapses equal tuples (nulls equal) and
     carries the dates, the second sums; both aggregate partially before
-    shuffling.
+    shuffling. Two different sales with equal values therefore count once.
     """
+    values = ["buy_cost", "buy_fee_cost", "sell_cost_agg", fee_col]
     rows = declarable(report, exempt).select(
         "account_id", "asset_sell", "time", "time_founding",
-        *[to_micro_units(F.col(c)).alias(c) for c in _VALUES],
+        *[to_micro_units(F.col(c)).alias(c) for c in values],
     )
-    tuples = rows.groupBy("account_id", "asset_sell", *_VALUES).agg(
+    tuples = rows.groupBy("account_id", "asset_sell", *values).agg(
         F.max("time").alias("sell_time"), F.min("time_founding").alias("buy_time")
     )
     return tuples.groupBy("account_id", "asset_sell").agg(
-        *[_zero_if_null(F.sum(c)).alias(c) for c in _VALUES],
+        _zero_if_null(F.sum("buy_cost")).alias("proceeds"),
+        _zero_if_null(F.sum("buy_fee_cost")).alias("disposal_fee"),
+        _zero_if_null(F.sum("sell_cost_agg")).alias("basis"),
+        _zero_if_null(F.sum(fee_col)).alias("lot_fees"),
         F.max("sell_time").alias("sell_time"),
         F.min("buy_time").alias("buy_time"),
     )
 
 
+def _sale_sums(report: DataFrame, fee_col: str, exempt: Sequence[str]) -> DataFrame:
+    """Per account and sold asset, sums over declarable sales, each sale once."""
+    return per_sale(report, exempt).groupBy("account_id", "asset_sell").agg(
+        _zero_if_null(F.sum("buy_cost")).alias("proceeds"),
+        _zero_if_null(F.sum("buy_fee_cost")).alias("disposal_fee"),
+        _zero_if_null(F.sum("sell_cost_agg")).alias("basis"),
+        _zero_if_null(F.sum(fee_col)).alias("lot_fees"),
+        F.max("time").alias("sell_time"),
+        F.min("first_lot_time").alias("buy_time"),
+    )
+
+
 def asset_totals(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
     """Deduplicated proceeds, fees and costs of declarable sales per account and sold asset."""
-    return _deduplicated_totals(report, exempt).select("account_id", "asset_sell", *_VALUES)
+    t = _value_tuples(report, "sell_fee_cost_agg", exempt)
+    return t.select(
+        "account_id", "asset_sell", F.col("proceeds").alias("buy_cost"),
+        F.col("disposal_fee").alias("buy_fee_cost"), F.col("basis").alias("sell_cost_agg"),
+        F.col("lot_fees").alias("sell_fee_cost_agg"),
+    )
 
 
 DECLARABLE_COLUMNS = [
@@ -93,41 +115,55 @@ DECLARABLE_COLUMNS = [
     "sell_time", "buy_time", "gain",
 ]
 
-
-def declarables(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
-    """Declarable gain per account and sold asset under the established report rules."""
-    t = _deduplicated_totals(report, exempt)
-    buy_cost = F.col("buy_cost") + F.col("buy_fee_cost")
-    sell_cost = F.col("sell_cost_agg") + F.col("sell_fee_cost_agg")
+# Options of declarable_gains: the established rule first, the correction second.
+LOT_FEE = ("sale_share", "lot_share")
+DISPOSAL_FEE = ("add", "subtract")
+DEDUPE = ("values", "refid")
+
+
+def declarable_gains(
+    report: DataFrame,
+    lot_fee: str = "sale_share",
+    disposal_fee: str = "add",
+    dedupe: str = "values",
+    exempt: Sequence[str] = EXEMPT,
+) -> DataFrame:
+    """Declarable gain per account and sold asset, with each accounting rule as an option.
+
+    ``lot_fee``: a lot's acquisition fee is weighted by the share of the sale it
+    covers (``sale_share``, so it can be charged in full several times) or by the
+    share of the lot consumed (``lot_share``; needs ``report_detail`` rows).
+    ``disposal_fee``: the fee on the disposal is added to proceeds (``add``) or
+    subtracted from them (``subtract``). ``dedupe``: per-sale values are summed
+    over distinct rounded value tuples (``values``, so equal sales count once)
+    or over sales by refid (``refid``).
+    """
+    if lot_fee not in LOT_FEE or disposal_fee not in DISPOSAL_FEE or dedupe not in DEDUPE:
+        raise ValueError("unknown declarable_gains option")
+    fee_col = "sell_fee_cost_agg" if lot_fee == "sale_share" else "lot_fee_share_agg"
+    t = _value_tuples(report, fee_col, exempt) if dedupe == "values" else _sale_sums(report, fee_col, exempt)
+    sign = F.lit(1.0) if disposal_fee == "add" else F.lit(-1.0)
+    buy_cost = F.col("proceeds") + sign * F.col("disposal_fee")
+    sell_cost = F.col("basis") + F.col("lot_fees")
     return t.select(
         "account_id", "asset_sell",
         buy_cost.alias("buy_cost"),
-        "buy_fee_cost",
+        F.col("disposal_fee").alias("buy_fee_cost"),
         sell_cost.alias("sell_cost"),
-        F.col("sell_fee_cost_agg").alias("sell_fee_cost"),
+        F.col("lot_fees").alias("sell_fee_cost"),
         "sell_time", "buy_time",
         (buy_cost - sell_cost).alias("gain"),
     )
 
 
+def declarables(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
+    """Declarable gain per account and sold asset under the established report rules."""
+    return declarable_gains(report, exempt=exempt)
+
+
 def declarables_corrected(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
     """Declarable gain with lot-share fees, the disposal fee subtracted, and each sale once."""
-    sales = per_sale(report, exempt)
-    t = sales.groupBy("account_id", "asset_sell").agg(
-        _zero_if_null(F.sum("buy_cost")).alias("proceeds"),
-        _zero_if_null(F.sum("buy_fee_cost")).alias("buy_fee_cost"),
-        _zero_if_null(F.sum("sell_cost_agg")).alias("basis"),
-        _zero_if_null(F.sum("lot_fee_share_agg")).alias("sell_fee_cost"),
-        F.max("time").alias("sell_time"),
-        F.min("first_lot_time").alias("buy_time"),
-    )
-    buy_cost = F.col("proceeds") - F.col("buy_fee_cost")
-    sell_cost = F.col("basis") + F.col("sell_fee_cost")
-    return t.select(
-        "account_id", "asset_sell", buy_cost.alias("buy_cost"), "buy_fee_cost",
-        sell_cost.alias("sell_cost"), "sell_fee_cost", "sell_time", "buy_time",
-        (buy_cost - sell_cost).alias("gain"),
-    )
+    return declarable_gains(report, lot_fee="lot_share", disposal_fee="subtract", dedupe="refid", exempt=exempt)
 
 
 def gains_by_sale_year(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:

@@ -179,3 +179,17 @@ def test_multi_leg_refids_are_left_out(spark):
     assert ledger.transactions(settled).count() == 0
     (r,) = ledger.multi_leg_refids(settled).collect()
     assert (r.refid, r.operation, r.legs) == ("M", "buy", 2)
+
+
+@pytest.mark.parametrize(
+    "options,expected",
+    [
+        # Each correction alone: (buy_cost, buy_fee_cost, sell_cost, sell_fee_cost, gain).
+        ({"lot_fee": "lot_share"}, (11826.0, 26.0, 6460.0, 10.0, 5366.0)),
+        ({"disposal_fee": "subtract"}, (11774.0, 26.0, 6458.0, 8.0, 5316.0)),
+        ({"dedupe": "refid"}, (12726.0, 26.0, 7308.0, 8.0, 5418.0)),
+    ],
+)
+def test_declarable_gain_options(report, options, expected):
+    (d,) = gains.declarable_gains(report, **options).collect()
+    assert (d.buy_cost, d.buy_fee_cost, d.sell_cost, d.sell_fee_cost, d.gain) == pytest.approx(expected)
