@@ -65,7 +65,9 @@ def price_requests(usable: DataFrame) -> DataFrame:
 
 def audit_timestamps(requests: DataFrame) -> DataFrame:
     """Requests whose minute key, read back as a UTC time, differs from the floored ledger time."""
-    floored = F.date_trunc("minute", F.col("time").cast("timestamp")).cast("timestamp_ntz")
+    t = F.col("time")
+    # The floored minute rebuilt from the naive time's own fields: no time zone involved.
+    floored = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
     return requests.where(
         ~F.coalesce(epoch_to_time(F.col("timestamp")) == floored, F.lit(False))
     ).select("refid", "asset", "time", "timestamp")

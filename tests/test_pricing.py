@@ -59,3 +59,27 @@ def test_nearest_prices(spark, requests):
     assert (got["R2"].price, got["R2"].time_delta) == (1010.0, -50)
     assert (got["R3"].price, got["R3"].time_delta, got["R3"].time_nearest) == (1.0, 0, got["R3"].time)
     assert got["R4"].price is None and got["R4"].time_nearest is None
+
+
+def test_time_keys_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from lotledger.functions import epoch_to_time, seconds_between
+
+    times = ["2024-03-31 01:30:00", "2024-03-31 02:38:53.8986", "2024-10-27 02:30:00", "2021-01-01 00:00:00.5"]
+    expected = [int((dt.datetime.fromisoformat(t) - dt.datetime(1970, 1, 1)).total_seconds()) // 60 * 60 for t in times]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Europe/Paris", "America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(t,) for t in times], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+            rows = df.select(
+                minute_key(F.col("t")).alias("k"),
+                epoch_to_time(minute_key(F.col("t"))).alias("back"),
+                seconds_between(epoch_to_time(minute_key(F.col("t"))), F.col("t")).alias("gap"),
+            ).collect()
+            assert [r.k for r in rows] == expected, zone
+            assert [r.back for r in rows] == [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=k) for k in expected], zone
+            assert [r.gap for r in rows] == [0, 53, 0, 0], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
