@@ -53,6 +53,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "lotledger", job, uuid.uuid4().hex)
 
 
+SCAN_BLOCKS_CONF = "spark.lotledger.scanBlocks"
+
+
 def scan_blocks(spark: SparkSession) -> int:
-    """Number of range blocks for ordered scans: the shuffle partition count."""
+    """Number of range blocks for ordered scans.
+
+    ``spark.lotledger.scanBlocks`` when set, else the shuffle partition count.
+    Size it so one block (input rows / blocks) fits a task comfortably, about
+    1 GB; the carry tables stay at most 2 x blocks rows either way.
+    """
+    configured = spark.conf.get(SCAN_BLOCKS_CONF, None)
+    if configured:
+        return max(1, int(configured))
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
