@@ -60,7 +60,7 @@ def settled_legs(raw: DataFrame) -> DataFrame:
     )
 
 
-def _legs_by_refid(settled: DataFrame) -> DataFrame:
+def legs_by_refid(settled: DataFrame) -> DataFrame:
     """One row per (account_id, refid) with leg counts per side and the single legs.
 
     A plain aggregate (no self-join): counts and the per-side leg are partial
@@ -79,15 +79,29 @@ def _legs_by_refid(settled: DataFrame) -> DataFrame:
 
 def multi_leg_refids(settled: DataFrame) -> DataFrame:
     """(account_id, refid, operation) groups with two or more settled legs."""
+    return multi_legs_from_counts(legs_by_refid(settled))
+
+
+def multi_legs_from_counts(by_ref: DataFrame) -> DataFrame:
+    """Multi-leg groups from the per-refid leg counts of ``legs_by_refid``."""
+    sides = F.array(
+        F.struct(F.lit(BUY).alias("operation"), F.col("buy_legs").alias("legs")),
+        F.struct(F.lit(SELL).alias("operation"), F.col("sell_legs").alias("legs")),
+    )
     return (
-        settled.groupBy("account_id", "refid", "operation")
-        .agg(F.count(F.lit(1)).alias("legs"))
+        by_ref.where((F.col("buy_legs") >= 2) | (F.col("sell_legs") >= 2))
+        .select("account_id", "refid", F.explode(sides).alias("side"))
+        .select("account_id", "refid", "side.operation", "side.legs")
         .where(F.col("legs") >= 2)
     )
 
 
 def _paired(settled: DataFrame) -> DataFrame:
-    by_ref = _legs_by_refid(settled).where((F.col("buy_legs") == 1) & (F.col("sell_legs") <= 1))
+    return _paired_from_counts(legs_by_refid(settled))
+
+
+def _paired_from_counts(by_ref: DataFrame) -> DataFrame:
+    by_ref = by_ref.where((F.col("buy_legs") == 1) & (F.col("sell_legs") <= 1))
     fee_buy = F.col("b.fee")
     fee_sell = F.col("s.fee")
     sell_fee_charged = F.coalesce(fee_sell > 0, F.lit(False))
@@ -134,6 +148,11 @@ def transactions(settled: DataFrame) -> DataFrame:
     return _paired(settled).select(*TRANSACTION_COLUMNS)
 
 
+def transactions_from_counts(by_ref: DataFrame) -> DataFrame:
+    """Transactions from the per-refid aggregate of ``legs_by_refid`` (for jobs that save it)."""
+    return _paired_from_counts(by_ref).select(*TRANSACTION_COLUMNS)
+
+
 def fee_selection(settled: DataFrame) -> DataFrame:
     """Both legs' fees per transaction, the charged one, and the fee that is lost."""
     p = _paired(settled)
@@ -148,7 +167,7 @@ def fee_selection(settled: DataFrame) -> DataFrame:
 
 def audit_leg_times(settled: DataFrame) -> DataFrame:
     """Trades with one leg per side whose two leg times differ, with the gap in microseconds."""
-    both = _legs_by_refid(settled).where((F.col("buy_legs") == 1) & (F.col("sell_legs") == 1))
+    both = legs_by_refid(settled).where((F.col("buy_legs") == 1) & (F.col("sell_legs") == 1))
     return both.where(F.col("b.time") != F.col("s.time")).select(
         "account_id",
         "refid",

@@ -81,16 +81,16 @@ def tax_report(
     ``LedgerModel``).
     """
     usable = ledger.usable_ledger(raw)
-    _, settled, _, stake = in_parallel(
+    # One aggregate per (account, refid) holds the leg counts and the single
+    # legs; transactions and the multi-leg list both come from its saved rows.
+    _, by_ref, _, stake = in_parallel(
         lambda: sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects")),
-        lambda: sinks.write_table(ledger.settled_legs(raw), _path(out, "settled_legs")),
+        lambda: sinks.write_table(ledger.legs_by_refid(ledger.settled_legs(raw)), _path(out, "legs_by_refid")),
         lambda: sinks.write_table(pricing.conflicting_prices(price_table), _path(out, "conflicting_prices")),
         lambda: sinks.write_table(staking.staking_rewards(usable, price_table), _path(out, "staking_rewards")),
     )
-    tx, _ = in_parallel(
-        lambda: sinks.write_table(ledger.transactions(settled), _path(out, "transactions")),
-        lambda: sinks.write_table(ledger.multi_leg_refids(settled), _path(out, "multi_leg_refids")),
-    )
+    sinks.write_table(ledger.multi_legs_from_counts(by_ref), _path(out, "multi_leg_refids"))
+    tx = ledger.transactions_from_counts(by_ref)
     alloc = sinks.write_table(strategy(tx, blocks), _path(out, "allocations"))
     prices = pricing.distinct_prices(price_table)
     report = sinks.write_table(
