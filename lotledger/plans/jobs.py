@@ -26,10 +26,16 @@ def _path(out: str, name: str) -> str:
 
 
 def ingest_ledger(raw: DataFrame, out: str) -> DataFrame:
-    """Typed ledger table: distinct usable rows with their side; rejects and multi-leg refids aside."""
-    sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects"))
-    sinks.write_table(ledger.multi_leg_refids(ledger.settled_legs(raw)), _path(out, "multi_leg_refids"))
-    return sinks.write_table(ledger.usable_ledger(raw), _path(out, "ledger"))
+    """Typed ledger table: distinct usable rows with their side; rejects and multi-leg refids aside.
+
+    The three tables are written as concurrent jobs.
+    """
+    _, _, typed = in_parallel(
+        lambda: sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects")),
+        lambda: sinks.write_table(ledger.multi_leg_refids(ledger.settled_legs(raw)), _path(out, "multi_leg_refids")),
+        lambda: sinks.write_table(ledger.usable_ledger(raw), _path(out, "ledger")),
+    )
+    return typed
 
 
 def ingest_tick_payloads(payloads: DataFrame, out: str) -> DataFrame:
@@ -148,10 +154,11 @@ def export_reports(spark: SparkSession, raw: DataFrame, price_table: DataFrame,
         "declarables": results["declarables"],
         "staking_rewards": results["staking_rewards"],
     }
-    counts = []
-    for name in EXPORTS:
+
+    def export(name: str) -> list[tuple[str, str, int]]:
         table = named[name]
         csv_copy = sinks.write_csv(table, _path(out, f"csv/{name}"))
-        counts.append((name, "table", table.count()))
-        counts.append((name, "csv", csv_copy.count()))
+        return [(name, "table", table.count()), (name, "csv", csv_copy.count())]
+
+    counts = [row for rows in in_parallel(*[lambda n=n: export(n) for n in EXPORTS]) for row in rows]
     return spark.createDataFrame(counts, "output string, format string, rows bigint")

@@ -162,7 +162,7 @@ totals AS (
   FROM tuples GROUP BY account_id, asset_sell)"""
 _REPORT = _FIFO + "," + _PRICES + "," + _VALUATION
 
-_REWARDS = _LEDGER + """,
+_REWARD_STEPS = """
 leg_prices AS (
   SELECT refid, asset, time, min(price) AS price, min(time_nearest) AS time_nearest
   FROM (SELECT DISTINCT refid, asset, time, price, time_nearest FROM saved_prices WHERE price IS NOT NULL)
@@ -173,6 +173,7 @@ rewards AS (
   FROM usable u
   LEFT JOIN leg_prices p ON p.refid = u.refid AND p.asset = u.asset AND p.time = u.time
   WHERE u.asset LIKE '%.S' AND u.type = 'staking')"""
+_REWARDS = _LEDGER + "," + _REWARD_STEPS
 
 _REQUEST_KEYS = """
 requests AS (
@@ -525,6 +526,15 @@ SELECT account_id, asset, CAST(year AS INTEGER) AS year, count(*) AS lots,
        count(*) FILTER (WHERE price IS NULL) AS unpriced
 FROM held WHERE remaining > 0 GROUP BY ALL"""
 
+REPORT_EXPORT = "WITH " + _REPORT + "," + _REWARD_STEPS + """,
+declared AS (""" + _DECLARABLES_SELECT + """),
+counts AS (
+  SELECT 'report' AS output, count(*) AS n FROM report
+  UNION ALL SELECT 'declarables', count(*) FROM declared
+  UNION ALL SELECT 'staking_rewards', count(*) FROM rewards)
+SELECT c.output, f.format, c.n AS rows
+FROM counts c, (SELECT 'table' AS format UNION ALL SELECT 'csv') f"""
+
 # Query name -> reference SQL. Jobs that write tables return the rows of the
 # query they save, so they share that query's SQL.
 REFERENCE_SQL = {
@@ -585,4 +595,5 @@ REFERENCE_SQL = {
     "corrected_gains_by_year": CORRECTED_GAINS_BY_YEAR,
     "dropped_fees": DROPPED_FEES,
     "year_end_holdings": YEAR_END_HOLDINGS,
+    "report_export": REPORT_EXPORT,
 }
