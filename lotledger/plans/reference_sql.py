@@ -535,6 +535,31 @@ counts AS (
 SELECT c.output, f.format, c.n AS rows
 FROM counts c, (SELECT 'table' AS format UNION ALL SELECT 'csv') f"""
 
+# Trade-endpoint responses: bodies that parse, with an object 'result' holding a
+# key other than 'last'; one row per element of the first such key's list.
+TICK_DECODE = """
+WITH p AS (
+  SELECT request_id, pair, body FROM tick_payloads WHERE body <> '' AND json_valid(body)),
+r AS (
+  SELECT request_id, pair, json_extract(body, '$.result') AS res FROM p
+  WHERE json_type(json_extract(body, '$.result')) = 'OBJECT'),
+k AS (
+  SELECT request_id, pair, res, list_filter(json_keys(res), lambda x: x <> 'last')[1] AS key FROM r),
+t AS (
+  SELECT request_id, pair, json_extract(res, '$."' || key || '"') AS trades
+  FROM k WHERE key IS NOT NULL),
+e AS (
+  SELECT request_id, pair, trades, unnest(range(CAST(json_array_length(trades) AS BIGINT))) AS position FROM t)
+SELECT request_id, pair, CAST(position AS INTEGER) AS position,
+       TRY_CAST(json_extract_string(trades, '$[' || position || '][0]') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(trades, '$[' || position || '][1]') AS DOUBLE) AS volume,
+       TRY_CAST(json_extract_string(trades, '$[' || position || '][2]') AS DOUBLE) AS time,
+       json_extract_string(trades, '$[' || position || '][3]') AS buy_sell,
+       json_extract_string(trades, '$[' || position || '][4]') AS market_limit,
+       json_extract_string(trades, '$[' || position || '][5]') AS misc,
+       TRY_CAST(json_extract_string(trades, '$[' || position || '][6]') AS BIGINT) AS id
+FROM e"""
+
 # Query name -> reference SQL. Jobs that write tables return the rows of the
 # query they save, so they share that query's SQL.
 REFERENCE_SQL = {
@@ -596,4 +621,6 @@ REFERENCE_SQL = {
     "dropped_fees": DROPPED_FEES,
     "year_end_holdings": YEAR_END_HOLDINGS,
     "report_export": REPORT_EXPORT,
+    "tick_decode": TICK_DECODE,
+    "tick_payload_ingest": TICK_DECODE,
 }
