@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import schemas
-from lotledger.functions import epoch_to_time, minute_key, seconds_between
+from lotledger.functions import epoch_micros, epoch_to_time, minute_key
 from lotledger.operators.scan import RunningAgg, ordered_scan
 
 _TICK = "struct<minute:bigint,time:double,id:bigint,price:double>"
@@ -206,12 +206,14 @@ def nearest_prices(requests: DataFrame, bars: DataFrame, blocks: int | None = No
     )
     priced = requests.join(chosen, on=["asset", "timestamp"], how="left")
     is_fiat = F.col("asset") == FIAT
-    nearest = F.when(is_fiat, F.col("time")).otherwise(epoch_to_time(F.col("bar.ts")))
+    # Microseconds from the bar's minute to the ledger time, truncated toward zero to seconds.
+    gap_us = epoch_micros(F.col("time")) - F.col("bar.ts") * F.lit(1_000_000)
+    whole = F.when(gap_us >= 0, F.floor(gap_us / F.lit(1_000_000))).otherwise(-F.floor(-gap_us / F.lit(1_000_000)))
     return priced.select(
         "refid", "time", "asset",
         F.when(is_fiat, F.lit(1.0)).otherwise(F.col("bar.close")).alias("price"),
-        F.when(is_fiat, F.lit(0).cast("long")).otherwise(seconds_between(nearest, F.col("time"))).alias("time_delta"),
-        nearest.alias("time_nearest"),
+        F.when(is_fiat, F.lit(0)).otherwise(whole).cast("long").alias("time_delta"),
+        F.when(is_fiat, F.col("time")).otherwise(epoch_to_time(F.col("bar.ts"))).alias("time_nearest"),
     )
 
 
