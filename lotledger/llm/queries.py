@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import mixing, quality_rules, sharding
+from lotledger.llm import language_id, mixing, packing, quality_rules, sharding
+from lotledger.llm.text import id_remainder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +32,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it is kept among its language and source."""
     return quality_rules.judge_documents(_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Place of every piece of every document in sequences of 4096 tokens.
+
+    The tokenizer file defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_documents(spark, folder), path)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those that name one."""
+    docs = _documents(spark, folder)
+    held_out = id_remainder(F.col("doc_id"), 3) == 1
+    model = language_id.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

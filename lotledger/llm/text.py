@@ -30,3 +30,20 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, rows: int, seed: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(text, label) of at most ``rows`` labelled documents, for fitting a classifier.
+
+    The sample is the labelled ids that come first in seeded hash order, so it is
+    the same on every run. It is bounded by ``rows``, which makes broadcasting it
+    safe, and the texts are never shuffled. An id labelled twice takes the greater label.
+    """
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("labelled_id")).agg(F.max(label_col).cast("int").alias("label"))
+    chosen = known.orderBy(F.xxhash64(F.col("labelled_id").cast("string"), F.lit(seed)), "labelled_id").limit(rows)
+    texts = docs.select(F.col(id_col).alias("sampled_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    joined = texts.join(F.broadcast(chosen), F.col("sampled_id") == F.col("labelled_id"))
+    return joined.select(F.col("sampled_id").alias("id"), "text", "label")
