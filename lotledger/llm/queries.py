@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import language_id, mixing, packing, quality_rules, sharding
+from lotledger.llm import language_id, line_quality, mixing, packing, quality_rules, sharding, toxicity
 from lotledger.llm.text import id_remainder
 
 
@@ -50,3 +50,23 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = _documents(spark, folder), id_remainder(F.col("doc_id"), 5) == 0
+    model = toxicity.train(docs, _labels(spark, folder).where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    docs, held_out = _documents(spark, folder), id_remainder(F.col("doc_id"), 3) == 1
+    model = line_quality.train(docs, _labels(spark, folder).where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

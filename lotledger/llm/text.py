@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,13 @@ def labelled_sample(
     texts = docs.select(F.col(id_col).alias("sampled_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     joined = texts.join(F.broadcast(chosen), F.col("sampled_id") == F.col("labelled_id"))
     return joined.select(F.col("sampled_id").alias("id"), "text", "label")
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope (at least 0) and offset of a lightly penalised logistic regression, by Newton steps."""
+    w, features = np.zeros(2), np.stack([x, np.ones(len(x))], 1)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
+        hessian = features.T @ (features * (p * (1 - p))[:, None]) + np.diag([0.01, 0.01])
+        w = w - np.clip(np.linalg.solve(hessian, features.T @ (p - y) + 0.01 * w), -2, 2)
+    return max(float(w[0]), 0.0), float(w[1])
