@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import language_id, line_quality, mixing, packing, quality_rules, sharding, toxicity
+from lotledger.llm import language_id, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, toxicity
 from lotledger.llm.text import id_remainder
 
 
@@ -70,3 +70,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = line_quality.train(docs, _labels(spark, folder).where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder))
