@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import language_id, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, toxicity
+from lotledger.llm import language_id, language_model, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, toxicity
 from lotledger.llm.text import id_remainder
 
 
@@ -75,3 +75,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document by an n-gram model of six sevenths of them."""
+    docs, held_out = _documents(spark, folder), id_remainder(F.col("doc_id"), 7) == 2
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
