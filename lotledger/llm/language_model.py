@@ -105,6 +105,9 @@ class Level:
             values[done : done + len(value)] = value
             rests[np.frombuffer(row["contexts"], np.int64)] = np.frombuffer(row["rests"], np.uint8)
             done += len(value)
+        if values is None:
+            np.save(f"{folder}/values.npy", np.zeros(1, np.uint8))
+            np.save(f"{folder}/rests.npy", np.zeros(1, np.uint8))
 
 
 _open_levels: dict[tuple[str, int], Level] = {}

@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from lotledger.llm.text import saved
 
 #: Words whose token ids a worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 900_000
 
 
 class WordEncoder:
@@ -52,12 +53,27 @@ class WordEncoder:
             pass
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
+        parts = {w: _core(w) for w in set(words) if w not in self.known}
+        new = list({x for pair in parts.values() for x in pair if x not in self.known})
         for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        self.known.update((w, self.known[core] + self.known[stops]) for w, (core, stops) in parts.items())
         return b"".join(map(self.known.__getitem__, words))
 
 
+def _core(word: str) -> tuple[str, str]:
+    """The word in lower case without the full stops and commas at its end, and those.
+
+    The tokenizer ignores case and always cuts between a letter and a stop, so
+    both parts can be encoded alone. Words beyond Latin-1, whose lower case may
+    depend on the library, stay whole.
+    """
+    if max(word, default="") > "\u00ff":
+        return word, ""
+    core = word.rstrip(".,")
+    return (core.lower(), word[len(core) :]) if core[-1:].isalpha() else (word, "")
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 
