@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from lotledger.llm.text import saved
 
 #: Words whose token ids a worker remembers before it starts afresh.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -55,9 +55,9 @@ class WordEncoder:
             self.known.clear()
         parts = {w: _core(w) for w in set(words) if w not in self.known}
         new = list({x for pair in parts.values() for x in pair if x not in self.known})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        self.known.update((w, self.known[core] + self.known[stops]) for w, (core, stops) in parts.items())
+        ids = dict(zip(new, (np.array(c.ids, "<u4").tobytes() for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        found = {w: b"".join(ids.get(x) or self.known.get(x, b"") for x in pair) for w, pair in parts.items()}
+        self.known.update(found)
         return b"".join(map(self.known.__getitem__, words))
 
 
