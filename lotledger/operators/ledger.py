@@ -42,6 +42,12 @@ def usable_ledger(raw: DataFrame) -> DataFrame:
     return rows.select(*LEG_COLUMNS, side_of(F.col("amount")).alias("operation"))
 
 
+def rows_without_keys(raw: DataFrame) -> DataFrame:
+    """Distinct rows that no job can use because account, refid, asset or time is missing, each named in ``missing``."""
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in _FILLED_KEYS])
+    return distinct_rows(raw).select(*LEG_COLUMNS, missing.alias("missing")).where(F.col("missing") != "")
+
+
 def ledger_rejects(raw: DataFrame) -> DataFrame:
     """Distinct rows that cannot be used, with the reason: 'amount', 'fee' or 'both'."""
     rows = distinct_rows(raw).where(F.col("amount").isNull() | F.col("fee").isNull())

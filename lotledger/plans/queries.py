@@ -11,12 +11,13 @@ them under a new folder inside the shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.operators import fifo, gains, ledger, market, pricing, staking, valuation
 from lotledger.plans import jobs
 from lotledger.plans.model import LedgerModel
 from lotledger.session import run_folder
-from lotledger.sources import tables, ticks_json
+from lotledger.sources import sinks, tables, ticks_json
 
 
 def _model(spark: SparkSession, folder: str) -> LedgerModel:
@@ -349,6 +350,17 @@ def price_table_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_table_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: price every ledger leg from stored trade-endpoint responses, setting unusable responses aside."""
+    payloads, out = tables.read_payloads(spark, folder), run_folder(spark, "price_table_from_payloads")
+    sinks.write_table(ticks_json.payload_rejects(payloads), f"{out}/rejects")
+    trades = ticks_json.ticks_as_trades(ticks_json.decode_ticks(payloads)).where("price is not null and time is not null")
+    last = F.coalesce("id", F.lit(2**63 - 1))
+    return jobs.price_table_from_ticks(
+        tables.read_ledger(spark, folder), tables.read_pair_map(spark, folder), trades.withColumn("id", last), f"{out}/priced"
+    )
+
+
 def price_table_from_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Job: write the nearest-bar price table of every ledger leg."""
     return jobs.price_table_from_bars(

@@ -59,12 +59,20 @@ def read_bar_sources(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bar_sources")
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A ledger export as CSV with a header row, read with the fixed ledger schema."""
+def read_ledger_csv(spark: SparkSession, path: str, account_id: int | None = None) -> DataFrame:
+    """A ledger export as CSV with a header row, read with the fixed ledger schema.
+
+    An exchange's own export names no account, so its ``account_id`` is an
+    argument; it is required when the file has no such column. Blank ids
+    and quantities, quoted or not, are read as null, as on pending entries.
+    """
     raw = spark.read.option("header", True).option("nullValue", None).csv(path)
-    if "account_id" not in raw.columns:
-        raw = raw.withColumn("account_id", F.lit(None).cast("long"))
-    return _typed(raw, schemas.LEDGER)
+    if account_id is not None:
+        raw = raw.withColumn("account_id", F.lit(account_id).cast("long"))
+    elif "account_id" not in raw.columns:
+        raise ValueError("the ledger file names no account: pass account_id")
+    blank = {c: F.when(F.trim(c) != "", F.col(c)) for c in ("txid", "refid", "asset", "amount", "fee", "balance")}
+    return _typed(raw.withColumns(blank), schemas.LEDGER)
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -73,14 +81,15 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     return _typed(raw, schemas.PRICE_TABLE)
 
 
-def read_bar_files(spark: SparkSession, root: str, pattern: str = "**/*.csv") -> DataFrame:
-    """Headerless one-minute bar files under ``root``, with ``file_name`` relative to ``root``.
+def read_bar_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Headerless one-minute bar files at any depth under ``root``, with ``file_name`` relative to ``root``.
 
     All files are read in one scan; the file each row came from is taken from
     the scan's hidden ``_metadata.file_path`` column, so bars can be tagged by
     joining ``bar_sources`` on ``file_name``.
     """
-    raw = spark.read.schema(schemas.BAR_FILE).option("header", False).csv(os.path.join(root, pattern))
+    files = spark.read.schema(schemas.BAR_FILE).option("header", False)
+    raw = files.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).csv(root)
     prefix = "file:" + os.path.abspath(root).rstrip("/") + "/" if "://" not in root else root.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)

@@ -22,7 +22,9 @@ CURSOR_KEY = "last"
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    top = F.from_json(F.col("body"), "map<string,string>")
+    # Read as the only element of a list, so that text after the object makes the body unparseable.
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>")
+    top = F.when(F.size("_whole") == 1, F.col("_whole")[0])
     result = F.from_json(F.try_element_at(F.col("_top"), F.lit("result")), "map<string,string>")
     first_key = F.try_element_at(F.filter(F.map_keys(F.col("_res")), lambda k: k != CURSOR_KEY), F.lit(1))
     trades = F.from_json(F.try_element_at(F.col("_res"), F.col("_key")), "array<array<string>>")
@@ -35,6 +37,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
     )
     return (
         payloads.select("request_id", "pair", "body")
+        .withColumn("_whole", whole)
         .withColumn("_top", top)
         .withColumn("_res", result)
         .withColumn("_key", first_key)
@@ -45,8 +48,9 @@ def _parsed(payloads: DataFrame) -> DataFrame:
 
 def decode_ticks(payloads: DataFrame) -> DataFrame:
     """One row per trade of each usable body, numbered from 0 in document order."""
-    p = _parsed(payloads).where(F.col("reason").isNull())
-    e = p.select("request_id", "pair", F.posexplode("_trades").alias("position", "t"))
+    # Filtering on the position, not the reason, keeps Spark from parsing each body again for the filter.
+    p = _parsed(payloads).select("request_id", "pair", F.posexplode_outer("_trades").alias("position", "t"))
+    e = p.where(F.col("position").isNotNull())
 
     def field(i: int):
         return F.try_element_at(F.col("t"), F.lit(i + 1))

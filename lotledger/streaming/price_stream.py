@@ -86,8 +86,9 @@ class ForwardPricer:
         )
         fresh = spark.read.parquet(self._path("requests", batch_id))
 
+        # A first batch that stopped before writing prices has requests but no prices yet.
         affected = fresh
-        if earlier_requests is not None:
+        if earlier_requests is not None and path_exists(spark, self._path("prices")):
             span = new_minutes.groupBy("pair").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
             current = resolved_prices(spark, self.out, exclude_batch=batch_id)
             old = (
@@ -96,7 +97,7 @@ class ForwardPricer:
                 .join(current.select(*_REQUEST_KEYS, "tick"), on=_REQUEST_KEYS, how="left")
                 .where(
                     (F.col("timestamp") <= F.col("hi"))
-                    & (F.col("tick").isNull() | (F.col("tick.minute") > F.col("lo")))
+                    & (F.col("tick").isNull() | (F.col("tick.minute") >= F.col("lo")))
                 )
                 .select(*_REQUEST_KEYS, "timestamp")
             )

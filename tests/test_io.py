@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from lotledger.operators import pricing
+import pytest
+
+from lotledger.operators import ledger, pricing
 from lotledger.sources import sinks, tables
 from tests.golden import golden_ledger, golden_prices
 
@@ -24,16 +26,34 @@ def test_ledger_and_price_csv_round_trip(spark):
 
 def test_bar_files_are_tagged_per_file(spark):
     root = tempfile.mkdtemp(prefix="bars-test-")
-    rows = {"ohlcvt/eth.csv": [(60, 1.0, 2.0, 0.5, 1.5, 3.0, 2)], "ohlcvt/ada.csv": [(120, 0.3, 0.4, 0.2, 0.35, 10.0, 4)]}
+    rows = {"ohlcvt/eth.csv": [(60, 1.0, 2.0, 0.5, 1.5, 3.0, 2)], "ohlcvt/ada.csv": [(120, 0.3, 0.4, 0.2, 0.35, 10.0, 4)],
+            "flat.csv": [(180, 1.0, 1.0, 1.0, 1.0, 1.0, 1)], "a/b/deep.csv": [(240, 2.0, 2.0, 2.0, 2.0, 1.0, 1)]}
     for name, bars in rows.items():
         os.makedirs(os.path.join(root, os.path.dirname(name)), exist_ok=True)
         with open(os.path.join(root, name), "w") as fh:
             fh.writelines(",".join(str(v) for v in b) + "\n" for b in bars)
     bars = tables.read_bar_files(spark, root)
     assert sorted((r.file_name, r.timestamp, r.close) for r in bars.collect()) == [
-        ("ohlcvt/ada.csv", 120, 0.35), ("ohlcvt/eth.csv", 60, 1.5)]
+        ("a/b/deep.csv", 240, 2.0), ("flat.csv", 180, 1.0), ("ohlcvt/ada.csv", 120, 0.35), ("ohlcvt/eth.csv", 60, 1.5)]
     sources = spark.createDataFrame([("XETH", "ohlcvt/eth.csv"), ("ADA", "ohlcvt/ada.csv"), ("ADA.S", "ohlcvt/ada.csv")],
                                     "asset string, file_name string")
     tagged = pricing.tagged_bars(spark, bars, sources)
     assert sorted((r.asset, r.timestamp) for r in tagged.collect()) == [
         ("ADA", 120), ("ADA.S", 120), ("XETH", 60), ("ZEUR", 1000)]
+
+
+def test_exported_ledger_without_account_ids(spark, tmp_path):
+    """A made-up export: quoted fields, no account column, and a pending copy of the deposit."""
+    rows = [
+        '"txid","refid","time","type","subtype","aclass","asset","amount","fee","balance"',
+        '"","R1","2021-03-01 10:00:00","deposit","","currency","XETH","5.0","0.0",""',
+        '"T1","R1","2021-03-01 10:05:00","deposit","","currency","XETH","5.0","0.0","5.0"',
+        '"T2","","2021-03-01 10:06:00","deposit","","currency","XETH","1.0","0.0","6.0"',
+    ]
+    (tmp_path / "ledger.csv").write_text("\n".join(rows) + "\n")
+    raw = tables.read_ledger_csv(spark, str(tmp_path / "ledger.csv"), account_id=7)
+    legs = ledger.settled_legs(raw).collect()
+    assert [(r.account_id, r.txid, r.refid, float(r.amount)) for r in legs] == [(7, "T1", "R1", 5.0)]
+    assert [(r.txid, r.missing) for r in ledger.rows_without_keys(raw).collect()] == [("T2", "refid")]
+    with pytest.raises(ValueError):
+        tables.read_ledger_csv(spark, str(tmp_path / "ledger.csv"))

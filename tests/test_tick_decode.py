@@ -26,3 +26,11 @@ def test_decode_and_rejects(spark):
     assert ticks[(8, 0)].price is None and ticks[(8, 0)].id == 10
     rejects = {r.request_id: r.reason for r in ticks_json.payload_rejects(df).collect()}
     assert rejects == {4: "no_result", 5: "unparseable", 6: "empty", 7: "no_key"}
+
+
+def test_text_after_the_response_makes_it_unusable(spark):
+    """Made-up responses: one cleanly closed, one followed by a piece of a web page, one doubled."""
+    good = '{"error":[],"result":{"XXBTZEUR":[["100.0","1.0",60.5,"b","l","",1]],"last":"1"}}'
+    rows = spark.createDataFrame([(1, "xbteur", good), (2, "xbteur", good + " <html>"), (3, "xbteur", good + "," + good)], "request_id long, pair string, body string")
+    assert [r.request_id for r in ticks_json.decode_ticks(rows).collect()] == [1]
+    assert sorted((r.request_id, r.reason) for r in ticks_json.payload_rejects(rows).collect()) == [(2, "unparseable"), (3, "unparseable")]
