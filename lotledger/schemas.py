@@ -35,6 +35,33 @@ SAVED_PRICES = T.StructType(
 # A price table as the pricing jobs write it and the report reads it.
 PRICE_TABLE = T.StructType([f for f in SAVED_PRICES.fields if f.name != "row_index"])
 
+# The cost report as the jobs write it.
+COST_REPORT = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("refid", T.StringType()),
+        T.StructField("time", T.TimestampNTZType()),
+        T.StructField("asset_buy", T.StringType()),
+        T.StructField("amount_buy", QTY),
+        T.StructField("asset_sell", T.StringType()),
+        T.StructField("amount_sell", QTY),
+        T.StructField("refid_foundings", T.StringType()),
+        T.StructField("quantity", QTY),
+        T.StructField("time_founding", T.TimestampNTZType()),
+        T.StructField("quantity_pct", T.DoubleType()),
+        T.StructField("price_buy", T.DoubleType()),
+        T.StructField("fee_price_buy", T.DoubleType()),
+        T.StructField("fee_buy", QTY),
+        T.StructField("price_sell", T.DoubleType()),
+        T.StructField("fee_price_sell", T.DoubleType()),
+        T.StructField("fee_sell", QTY),
+        *[
+            T.StructField(name, T.DoubleType())
+            for name in ("buy_cost", "buy_fee_cost", "sell_cost", "sell_fee_cost", "sell_cost_agg", "sell_fee_cost_agg")
+        ],
+    ]
+)
+
 TRADE_TICKS = T.StructType(
     [
         T.StructField("pair", T.StringType()),

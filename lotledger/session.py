@@ -12,7 +12,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "lotledger", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE with skew handling, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE with skew handling, no UI, and checkpoints that go with their DataFrame."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", app_name: str = "lotledger", **conf:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
