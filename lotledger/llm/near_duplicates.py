@@ -7,9 +7,10 @@ with that bit left out: 64 keys per fingerprint, and linked fingerprints share o
 
 Large groups of near copies share many keys, and comparing all their pairs would
 grow with the square of the group. So each key first links its members to one
-leader only, which gathers most of a group into one component. What is left to
-find are links between components, and for those only members outside a key's
-largest component are compared with the rest. No link between components is lost.
+leader only, its most frequent fingerprint, which gathers most of a group into one
+component. What is left to find are links between components, and for those only
+members outside a key's largest component are compared with the rest, each pair
+under the first key it shares. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -59,16 +60,41 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text
     return docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).mapInArrow(hashed, schema)
 
 
-def _keys(distance: int) -> Column:
-    """One key per bit: its number, and the bits of its segment without it."""
+def _segments(distance: int) -> tuple[list[tuple[int, int]], int]:
+    """First bit and end of every segment, and the width of the widest."""
     segments = distance // 2 + 1
     edges = [64 * i // segments for i in range(segments + 1)]
     width = max(b - a for a, b in zip(edges, edges[1:]))
     if width > 57:
         raise ValueError("distances below 2 need no segments: compare fingerprints for equality instead")
+    return list(zip(edges, edges[1:])), width
+
+
+def _segment(bits: Column, low: int, high: int) -> Column:
+    return F.shiftrightunsigned(bits, low).bitwiseAND((1 << (high - low)) - 1)
+
+
+def _under_first_key(differing: Column, key: Column, distance: int) -> Column:
+    """Whether ``key`` is the first of the keys that two fingerprints share, given their differing bits.
+
+    That key leaves out a bit of the first segment with at most one differing
+    bit: this bit, or the segment's lowest if none differs.
+    """
+    segments, width = _segments(distance)
+    places = []
+    for low, high in segments:
+        segment = _segment(differing, low, high)
+        # A power of two less one has as many ones as the power's exponent.
+        places.append(F.when(F.bit_count(segment) <= 1, F.bit_count(F.greatest(segment, F.lit(1)) - 1) + low))
+    return F.shiftrightunsigned(key, width) == F.coalesce(*places)
+
+
+def _keys(distance: int) -> Column:
+    """One key per bit: its number, and the bits of its segment without it."""
+    segments, width = _segments(distance)
     keys = []
-    for low, high in zip(edges, edges[1:]):
-        segment = F.shiftrightunsigned("fp", low).bitwiseAND((1 << (high - low)) - 1)
+    for low, high in segments:
+        segment = _segment(F.col("fp"), low, high)
         for bit in range(high - low):
             keys.append(F.shiftleft(F.lit(low + bit).cast("long"), width).bitwiseOR(segment.bitwiseAND(~(1 << bit))))
     return F.explode(F.array(*keys)).alias("key")
@@ -76,11 +102,13 @@ def _keys(distance: int) -> Column:
 
 def link_fingerprints(found: DataFrame, distance: int = 4) -> DataFrame:
     """(fp, component) for the distinct ``fp`` of the input: fingerprints reachable over links share a component."""
-    nodes = saved(found.select("fp").distinct())
-    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("leader"))) <= distance
+    nodes = saved(found.groupBy("fp").agg(F.count("*").alias("rows")))
+    differing = F.col("fp").bitwiseXOR(F.col("leader"))
+    near = F.bit_count(differing) <= distance
 
-    index = nodes.select("fp", _keys(distance))
-    leaders = index.groupBy("key").agg(F.min("fp").alias("leader"), F.max("fp").alias("last")).where("leader <> last").drop("last")
+    index = nodes.select("fp", "rows", _keys(distance))
+    most = F.max(F.struct("rows", "fp"))["fp"].alias("leader")
+    leaders = index.groupBy("key").agg(most, F.count("*").alias("members")).where("members > 1").drop("members")
     stars = index.join(leaders, "key").where((F.col("fp") != F.col("leader")) & near)
     first = connected_components(stars.select(F.col("fp").alias("a"), F.col("leader").alias("b")).distinct())
     grouped = nodes.join(first, nodes["fp"] == first["node"], "left").select("fp", F.coalesce("component", "fp").alias("component"))
@@ -91,8 +119,9 @@ def link_fingerprints(found: DataFrame, distance: int = 4) -> DataFrame:
     largest = F.max_by("component", F.struct("size", "component")).alias("main")
     mixed = index.groupBy("key").agg(largest, F.min("component").alias("low"), F.max("component").alias("high"))
     members = index.drop("size").join(mixed.where("low <> high").select("key", "main"), "key")
-    others = members.where("component <> main").select("key", F.col("fp").alias("leader"), F.col("component").alias("b"))
-    links = members.join(others, (members["key"] == others["key"]) & (F.col("component") != F.col("b")) & near)
+    others = members.where("component <> main").select(F.col("key").alias("shared"), F.col("fp").alias("leader"), F.col("component").alias("b"))
+    first_key = _under_first_key(differing, F.col("key"), distance)
+    links = members.join(others, (F.col("key") == F.col("shared")) & (F.col("component") != F.col("b")) & near & first_key)
     second = connected_components(links.select(F.col("component").alias("a"), "b").distinct())
     joined = grouped.join(second, grouped["component"] == second["node"], "left")
     return joined.select("fp", F.coalesce(second["component"], grouped["component"]).alias("component"))
