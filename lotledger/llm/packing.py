@@ -17,8 +17,9 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from string import punctuation
+from struct import pack
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ from lotledger.llm.text import saved
 
 #: Words whose token ids a worker remembers before it starts afresh.
 CACHED_WORDS = 1_500_000
+#: Marks that the tokenizer cuts from a letter before them. The apostrophe is none: it may begin a suffix.
+ENDS = punctuation.replace("'", "")
 
 
 class WordEncoder:
@@ -36,6 +39,9 @@ class WordEncoder:
 
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are its words' ids in a row, and frequent words are encoded once.
+    Most new words are letters alone. Nothing in those needs normalising or
+    cutting, so the tokenizer's model encodes them directly, which is several
+    times faster.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -43,6 +49,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: Latin-1 letters as the model spells them, byte by byte.
+        self.letters = {i: spell(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -53,24 +63,38 @@ class WordEncoder:
             pass
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        parts = {w: _core(w) for w in set(words) if w not in self.known}
-        new = list({x for pair in parts.values() for x in pair if x not in self.known})
-        ids = dict(zip(new, (np.array(c.ids, "<u4").tobytes() for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        found = {w: b"".join(ids.get(x) or self.known.get(x, b"") for x in pair) for w, pair in parts.items()}
-        self.known.update(found)
+        for word in words:
+            if word not in self.known:
+                core, tail = _core(word)
+                self.known[word] = self._part(core) + self._part(tail) if tail else self._part(core)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _part(self, part: str) -> bytes:
+        found = self.known.get(part)
+        if found is not None:
+            return found
+        if part.isalpha() and _is_latin(part):
+            ids = [token.id for token in self.model.tokenize(part.lower().translate(self.letters))]
+            return pack(f"<{len(ids)}I", *ids)
+        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        found = self.known[part] = pack(f"<{len(ids)}I", *ids)
+        return found
+
+
+def _is_latin(word: str) -> bool:
+    return word.isascii() or max(word) <= "\u00ff"
+
 
 def _core(word: str) -> tuple[str, str]:
-    """The word in lower case without the full stops and commas at its end, and those.
+    """The word in lower case without the punctuation at its end, and that punctuation.
 
-    The tokenizer ignores case and always cuts between a letter and a stop, so
-    both parts can be encoded alone. Words beyond Latin-1, whose lower case may
-    depend on the library, stay whole.
+    The tokenizer ignores case and always cuts between a letter and such a mark,
+    so both parts can be encoded alone. Words beyond Latin-1, whose lower case
+    may depend on the library, stay whole.
     """
-    if max(word, default="") > "\u00ff":
+    if not _is_latin(word):
         return word, ""
-    core = word.rstrip(".,")
+    core = word.rstrip(ENDS)
     return (core.lower(), word[len(core) :]) if core[-1:].isalpha() else (word, "")
 
 
@@ -166,7 +190,7 @@ def pack_documents(
     dealt = pieces.withColumn("group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
     schema = T.StructType(dealt.schema.fields + [T.StructField(n, T.LongType()) for n in ("sequence_id", "offset", "step_group")])
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
+    def place(group: pd.DataFrame) -> pd.DataFrame:
         first = int(group["group"].iloc[0]) << 32
         lengths = group["length"].tolist()
         windows = fill_windows(lengths, window)
@@ -183,5 +207,5 @@ def pack_documents(
         placed = pd.DataFrame(places, columns=["sequence_id", "offset", "step_group"])
         return pd.concat([group.iloc[rows].reset_index(drop=True), placed], axis=1)
 
-    packed = dealt.groupBy("group").applyInPandas(pack, schema).drop("group")
+    packed = dealt.groupBy("group").applyInPandas(place, schema).drop("group")
     return packed.withColumnRenamed("doc", id_col)
