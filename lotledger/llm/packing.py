@@ -30,8 +30,9 @@ from lotledger.llm.text import saved
 
 #: Words whose token ids a worker remembers before it starts afresh.
 CACHED_WORDS = 1_500_000
-#: Marks that the tokenizer cuts from a letter before them. The apostrophe is none: it may begin a suffix.
-ENDS = punctuation.replace("'", "")
+#: Marks that the tokenizer cuts from a letter before them. Two are left out: the
+#: apostrophe may begin a suffix, and ">" may end a special token such as <|endoftext|>.
+ENDS = punctuation.replace("'", "").replace(">", "")
 
 
 class WordEncoder:
