@@ -20,16 +20,19 @@ from lotledger.llm.text import SPACE, saved
 
 #: Statistics in the vector, each with the least standard deviation it is given.
 #: The floor keeps a statistic that is constant among ordinary documents (say, no
-#: symbols at all) from turning one stray character into an outlier.
+#: symbols at all) from turning one stray character into an outlier. All floors are
+#: small enough for each statistic to reject a document alone.
 STATISTICS = {
     "length": 0.5,
     "word_length": 0.5,
-    "symbols": 0.08,
+    "symbols": 0.05,
     "repeats": 0.1,
     "same_lines": 0.12,
 }
 #: Median of the chi-square distribution with five degrees of freedom.
 CHI2_MEDIAN = 4.3515
+#: Its 99.9 % quantile: of ordinary documents, about one in a thousand lies farther out.
+CHI2_999 = 20.515
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -155,7 +158,7 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 3) -> Da
 
 def judge_documents(
     docs: DataFrame,
-    cutoff: float = 75.0,
+    cutoff: float = CHI2_999,
     min_rows: int = 50,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -171,7 +174,7 @@ def judge_documents(
     from the other documents. A language and source with under ``min_rows`` of
     them is judged together with the language's other small sources; if those
     are still too few there is nothing to compare with and the documents stay.
-    ``cutoff`` is a squared distance. Null languages and sources form groups of
+    ``cutoff`` is a squared distance, by default a chi-square quantile. Null languages and sources form groups of
     their own. An empty table gives no rows.
     """
     stats = text_statistics(docs, id_col, text_col, (lang_col, source_col))

@@ -102,6 +102,29 @@ def test_text_statistics_match_a_plain_count(spark, odd):
         )
 
 
+def _plain_texts(count, lang="en", source="s"):
+    """Made-up texts of 80 to 139 words in lines of ten, without symbols or repeats."""
+    words = [[f"{chr(97 + i % 26)}{'word'[: 2 + (i + k) % 3]}{k}" for k in range(80 + i % 60)] for i in range(count)]
+    return [(i, "\n".join(" ".join(w[k : k + 10]) for k in range(0, len(w), 10)), lang, source) for i, w in enumerate(words)]
+
+
+def test_each_statistic_rejects_alone(spark):
+    rows = _plain_texts(200)
+    plain = rows[20][1]
+    words = plain.split()
+    odd = {
+        1000: " ".join(f"{w}{k}" for k in range(100) for w in words),
+        1001: plain.replace(" ", "stretched "),
+        1002: plain.replace(" ", " | "),
+        1003: " ".join(words + words[:25]),
+        1004: "\n".join(x for w in words[::2] for x in (w, "-")),
+    }
+    docs = spark.createDataFrame(rows + [(i, t, "en", "s") for i, t in odd.items()], "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r for r in quality_rules.judge_documents(docs).collect()}
+    assert not any(got[i]["base_failed"] or got[i]["kept"] for i in odd)
+    assert all(got[i]["kept"] for i in range(200))
+
+
 def test_near_duplicate_links_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(0, 2**63, 40)]
