@@ -249,7 +249,7 @@ def _level_part(contexts: int, width: int, depth: int, least: int):
 _PART = "part long, keys binary, values binary, contexts binary, rests binary, n_contexts long"
 
 
-def train(docs: DataFrame, order: int = 3, least: int = 2, part_tokens: int = 4_000_000, text_col: str = "text") -> NgramModel:
+def train(docs: DataFrame, order: int = 3, least: int = 1, part_tokens: int = 4_000_000, text_col: str = "text") -> NgramModel:
     """Count all n-grams up to ``order`` words in the texts and keep those seen at least ``least`` times.
 
     Every word is kept. ``part_tokens`` sets how many tokens' n-grams one task

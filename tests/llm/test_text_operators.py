@@ -194,6 +194,15 @@ def test_model_prefers_seen_word_sequences(spark):
     assert got[0]["n_tokens"] == got[0]["n_known"] == 5 and model.tokens == 50
 
 
+def test_model_knows_sequences_seen_once(spark):
+    rows = [(i, " ".join(f"w{(i * 7 + k * k) % 50}" for k in range(20))) for i in range(5)]
+    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    copy, shuffled = rows[3][1], " ".join(sorted(rows[3][1].split()))
+    got = {r["doc_id"]: r for r in language_model.score(spark.createDataFrame([(1, copy), (2, shuffled)], "doc_id long, text string"), model).collect()}
+    assert got[1]["base_score"] == pytest.approx(got[2]["base_score"])
+    assert got[1]["score"] > got[2]["score"] + 5 and got[1]["score"] > got[1]["base_score"] / 2
+
+
 def test_passages_are_the_maximal_ones():
     assert toxicity.best_passages([3, 5, 100], [4.0, 4.0, 4.0], 0.5) == [(3, 5, 7.5), (100, 100, 4.0)]
 
