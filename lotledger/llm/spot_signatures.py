@@ -2,8 +2,11 @@
 
 Running text keeps placing common words (the, of, und, les) in front of its
 content, while menus and lists hardly use them. Each common word is an anchor,
-and the chain of up to three content words after it is one signature. A
-document's fingerprint is the sorted set of its signatures' hashes, and two
+and the chain of up to three content words after it is one signature. Texts in
+any language and of any kind also have landmarks: the first word, and every word
+whose hash is the lowest among its neighbours. A landmark and the three words
+after it are one signature, too. The same rule holds for every text, so a small
+edit changes only the signatures around it. A document's fingerprint is the sorted set of its signatures' hashes, and two
 documents are as alike as the Jaccard similarity of their sets.
 
 All steps are SQL functions on whole texts.
@@ -26,8 +29,10 @@ ANCHORS = (
     "el los las y del que una por con para es se no lo su"
 )
 _COMMON = "|".join(sorted(set(ANCHORS.split())))
-#: Texts with fewer signatures than one per so many characters also use words that begin with a vowel as anchors.
-SPARSE_CHARS = 300
+#: A landmark's hash is the lowest among so many words on either side, which makes about one word in seven a landmark.
+REACH = 3
+#: Characters of scripts without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _chains(plain: str, anchor: str, chain: int) -> Column:
@@ -36,21 +41,32 @@ def _chains(plain: str, anchor: str, chain: int) -> Column:
     return F.array_distinct(F.transform(F.filter(chains, lambda words: words != ""), lambda words: F.hash(words)))
 
 
+def _landmarks(words: str, chain: int) -> Column:
+    """Hashes of each landmark with the words after it, from the column of the words' hashes."""
+
+    def chained(word: Column, i: Column) -> Column:
+        lowest = F.lit(True)
+        for k in range(1, REACH + 1):
+            for beside in (i + k, i - k):
+                lowest = lowest & F.coalesce(word <= F.get(words, beside), F.lit(True))
+        return F.when((i == 0) | lowest, F.hash(word, *[F.get(words, i + k) for k in range(1, chain + 1)]))
+
+    return F.filter(F.transform(words, chained), lambda x: x.isNotNull())
+
+
 def with_signatures(docs: DataFrame, text_col: str, out: str, chain: int = 3) -> DataFrame:
     """Add ``out``, the sorted array of distinct signature hashes of the text.
 
-    Equal texts get equal arrays. A text with words but no anchor has one
-    signature, its words in a row; null texts and texts without letters or digits have none.
+    Equal texts get equal arrays. Every text with letters or digits has a
+    signature; null texts and all others have none.
     """
-    plain, common, chosen = f"{out}_plain", f"{out}_common", f"{out}_chosen"
-    words = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    plain, hashes = f"{out}_plain", f"{out}_hashes"
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), UNSPACED, " $0 ")
+    words = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
     found = docs.withColumn(plain, F.concat(F.lit(" "), words, F.lit(" ")))
-    found = found.withColumn(common, _chains(plain, _COMMON, chain))
-    few = F.size(common) * SPARSE_CHARS < F.length(plain)
-    found = found.withColumn(chosen, F.when(few, F.array_union(common, _chains(plain, r"[aeiou]\p{L}*", chain))).otherwise(F.col(common)))
-    whole = F.when(F.length(plain) > 2, F.array(F.hash(plain))).otherwise(F.array().cast("array<int>"))
-    signatures = F.when(F.size(chosen) > 0, F.sort_array(chosen)).otherwise(whole)
-    return found.withColumn(out, signatures).drop(plain, common, chosen)
+    found = found.withColumn(hashes, F.transform(F.array_remove(F.split(plain, " "), ""), lambda word: F.hash(word)))
+    signatures = F.sort_array(F.array_union(_chains(plain, _COMMON, chain), _landmarks(hashes, chain)))
+    return found.withColumn(out, signatures).drop(plain, hashes)
 
 
 def as_text(signatures: Column) -> Column:

@@ -222,3 +222,18 @@ def test_spot_signatures_find_edited_copies(spark):
     docs = spark.createDataFrame([(1, text), (2, text + " and more"), (3, text.upper()), (4, "the other text of a kind")], "doc_id long, text string")
     found = spot_signatures.similar_documents(docs, docs.where("doc_id = 1"))
     assert {r["id"] for r in found.collect()} == {1, 2, 3}
+
+
+def test_small_edits_keep_most_signatures_in_any_text(spark):
+    # Made-up texts: a list with few common words, Russian words and Chinese characters in no order.
+    entries = " ".join(f"{'aeiouk'[(i + k) % 6]}ntry{chr(97 + i)}{chr(97 + k)} line" for i in range(10) for k in range(26))
+    few = (" ".join(f"the thing{i} part{i}" for i in range(10)) + " " + entries)[:3100]
+    russian = " ".join(f"{'абвгдежзик'[i % 10]}{'лмнопрстуф'[i // 10 % 10]}ово{i % 7}" for i in range(200))
+    chinese = "".join(chr(0x4E00 + i * i % 997) for i in range(400))
+    rows = []
+    for name, text in {"few": few, "russian": russian, "chinese": chinese}.items():
+        rows += [(f"{name} {cut}", text, text[: len(text) * (100 - cut) // 100]) for cut in (1, 3, 5, 8)]
+    docs = spark.createDataFrame(rows, "name string, text string, cut string")
+    docs = spot_signatures.with_signatures(spot_signatures.with_signatures(docs, "text", "a"), "cut", "b")
+    got = {r["name"]: r["alike"] for r in docs.select("name", spot_signatures.likeness(docs["a"], docs["b"]).alias("alike")).collect()}
+    assert min(got.values()) > 0.8, got
