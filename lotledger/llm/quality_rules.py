@@ -156,6 +156,23 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 3) -> Da
     return saved(current.join(middle, "group").withColumns(wider).drop("mid"))
 
 
+def _groups(sound: DataFrame, min_rows: int) -> tuple[DataFrame, DataFrame]:
+    """(own, group) by which each language and source is judged, and (own, group) for all groups whose estimates it is part of."""
+    own = saved(sound.groupBy("own", "wide", "source").agg(F.count("*").alias("n")))
+    small = own.where(F.col("n") < min_rows).groupBy("wide").agg(F.sum("n").alias("small_n"))
+    sources = own.groupBy("source").agg(F.sum("n").alias("source_n"))
+    sizes = own.join(small, "wide", "left").join(sources, "source").crossJoin(own.agg(F.sum("n").alias("all_n")))
+    of_source, of_all = F.concat(F.lit("source "), "source"), F.lit("all")
+    near = F.when(F.col("n") >= min_rows, F.col("own")).when(F.col("small_n") >= min_rows, F.concat(F.lit("other "), "wide"))
+    far = F.when(F.col("source_n") >= min_rows, of_source).when(F.col("all_n") >= min_rows, of_all)
+    table = saved(sizes.select("own", near.alias("near"), F.coalesce(near, far).alias("group"), F.array(of_source, of_all).alias("wider")))
+    needed = table.where("near is null and group is not null").select("group").distinct()
+    references = table.where("near is not null").select("own", F.col("near").alias("group")).unionByName(
+        table.select("own", F.explode("wider").alias("group")).join(needed, "group").select("own", "group")
+    )
+    return table.where("group is not null").select("own", "group"), saved(references)
+
+
 def judge_documents(
     docs: DataFrame,
     cutoff: float = CHI2_999,
@@ -173,23 +190,20 @@ def judge_documents(
     ``max_repeat_percent`` of their words in repeated windows. Estimates come
     from the other documents. A language and source with under ``min_rows`` of
     them is judged together with the language's other small sources; if those
-    are still too few there is nothing to compare with and the documents stay.
+    are still too few, against its whole source, and else against all documents.
+    Only a table with under ``min_rows`` of them in all has nothing to compare
+    with, and they stay.
     ``cutoff`` is a squared distance, by default a chi-square quantile. Null languages and sources form groups of
     their own. An empty table gives no rows.
     """
     stats = text_statistics(docs, id_col, text_col, (lang_col, source_col))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    stats = saved(stats.withColumns({"base_failed": failed, "own": F.to_json(F.struct("by_0", "by_1")), "wide": F.to_json(F.struct("by_0"))}))
+    stats = saved(stats.withColumns({"base_failed": failed, "own": F.to_json(F.struct("by_0", "by_1")), "wide": F.to_json(F.struct("by_0")), "source": F.to_json(F.struct("by_1"))}))
 
     sound = stats.where("not base_failed")
-    own = sound.groupBy("own", "wide").agg(F.count("*").alias("n"))
-    small = own.where(F.col("n") < min_rows)
-    pooled = small.groupBy("wide").agg(F.sum("n").alias("all_n")).where(F.col("all_n") >= min_rows)
-    groups = own.where(F.col("n") >= min_rows).select("own", F.col("own").alias("group")).unionByName(
-        small.join(pooled, "wide").select("own", F.concat(F.lit("other "), "wide").alias("group"))
-    )
-    rows = stats.join(saved(groups), "own", "left").withColumns(_vector())
-    estimates = robust_estimates(rows.where("not base_failed and group is not null").select("group", *STATISTICS))
+    groups, references = _groups(sound, min_rows)
+    rows = stats.join(groups, "own", "left").withColumns(_vector())
+    estimates = robust_estimates(sound.join(references, "own").withColumns(_vector()).select("group", *STATISTICS))
     judged = _distance(rows, estimates, "left")
     kept = ~F.col("base_failed") & F.coalesce(F.col("d2") <= cutoff, F.lit(True))
     return judged.select(

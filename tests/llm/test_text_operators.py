@@ -125,6 +125,16 @@ def test_each_statistic_rejects_alone(spark):
     assert all(got[i]["kept"] for i in range(200))
 
 
+def test_rare_languages_are_judged_against_wider_groups(spark):
+    rows = _plain_texts(120)
+    plain = rows[20][1]
+    rare = [(1000, plain, "it", "s"), (1001, plain.replace(" ", " | "), "it", "s"), (1002, plain, "pt", "t"), (1003, plain.replace(" ", " | "), "pt", "t")]
+    docs = spark.createDataFrame(rows + rare, "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r for r in quality_rules.judge_documents(docs).collect()}
+    assert len(got) == 124 and all(got[i]["distance"] is not None for i in got)
+    assert [got[i]["kept"] for i in range(1000, 1004)] == [True, False, True, False]
+
+
 def test_near_duplicate_links_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(0, 2**63, 40)]
