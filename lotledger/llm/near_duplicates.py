@@ -143,13 +143,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that name their group: one document of each, with its own columns. Rows need an id to stay."""
-    groups = near_duplicate_groups(docs, shingle, distance, id_col, text_col)
-    names = groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("_name")).agg(F.count("*").alias("_rows"))
-    names = saved(names)
-    kept = docs.join(names, docs[id_col] == names["_name"], "left_semi")
+    """One row of each group, with its own columns: the least by id, then by the text's hash.
+
+    Ids may be null or shared by different texts; rows with an id go before rows without.
+    """
+    text_hash = F.xxhash64(F.col(text_col).cast("string"))
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), text_hash.alias("hash"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), F.col(text_col).alias("text")), shingle, distance, "row", "text")
+    names = groups.where(F.col("row") == F.col("component_id")).groupBy(F.col("row.id").alias("_id"), F.col("row.hash").alias("_hash"))
+    names = saved(names.agg(F.count("*").alias("_rows")))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
     repeated = names.where("_rows > 1")
     if repeated.isEmpty():
-        return kept
-    once = docs.join(names.where("_rows = 1"), docs[id_col] == names["_name"], "left_semi")
-    return once.unionByName(docs.join(repeated, docs[id_col] == F.col("_name"), "left_semi").dropDuplicates([id_col]))
+        return docs.join(names, same, "left_semi")
+    once = docs.join(names.where("_rows = 1"), same, "left_semi")
+    again = docs.join(repeated, same, "left_semi").withColumn("_hash", text_hash).dropDuplicates([id_col, "_hash"])
+    return once.unionByName(again.drop("_hash"))

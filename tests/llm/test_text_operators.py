@@ -165,6 +165,13 @@ def test_one_document_of_each_group_stays(odd):
     assert kept.columns == odd.columns and len(ids) == len(set(ids)) and ids.count(0) == 1 and not {1, 2} & set(ids)
 
 
+def test_groups_keep_one_row_with_null_and_shared_ids(spark):
+    texts = [" ".join(f"{x}{k}" for k in range(30)) for x in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([rows[0], rows[1], rows[3], rows[4]])
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
