@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import language_id, language_model, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, toxicity
+from lotledger.llm import (
+    decontamination, language_id, language_model, lexical_search, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, toxicity,
+)
 from lotledger.llm.text import id_remainder
 
 
@@ -85,3 +87,22 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def _benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and which items those are."""
+    rows = decontamination.benchmark_passages(_documents(spark, folder).select("doc_id", "text"), _benchmark(spark, folder))
+    n_hit, items = decontamination.words_in(F.col("found.spans")), F.col("found.items")
+    return rows.select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_documents(spark, folder), _benchmark(spark, folder))

@@ -58,3 +58,12 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         hessian = features.T @ (features * (p * (1 - p))[:, None]) + np.diag([0.01, 0.01])
         w = w - np.clip(np.linalg.solve(hessian, features.T @ (p - y) + 0.01 * w), -2, 2)
     return max(float(w[0]), 0.0), float(w[1])
+
+
+#: Bytes of UTF-8 text with A-Z in lower case and every ASCII character but letters and digits as a space.
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+
+
+def terms(text: bytes | None) -> list[bytes]:
+    """The text's terms in order: runs of ASCII letters, digits and characters beyond ASCII; only A-Z are lower-cased."""
+    return text.translate(_TERM_BYTES).split() if text else []
