@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.text import saved, terms
+from lotledger.llm.text import free_name, saved, terms
 
 _FOUND = "struct<n_words: long, spans: array<struct<first: long, last: long>>, items: array<string>>"
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -239,9 +239,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, mos
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([without_spans(t, [(s["first"], s["last"]) for s in found]) if found else t for t, found in pairs], pa.string())
 
-    out = "found"
-    while out in docs.columns:
-        out += "_"
+    out = free_name(docs, "found")
     rows = benchmark_passages(docs, benchmark, window, text_col=text_col, out=out, **options)
     rows = rows.where(words_in(F.col(f"{out}.spans")) <= most_share * F.col(f"{out}.n_words"))
     return rows.withColumn(text_col, cut(F.col(text_col), F.col(f"{out}.spans"))).drop(out)

@@ -1,22 +1,25 @@
 """Group near-duplicate documents by the Hamming distance of their SimHash fingerprints.
 
 Fingerprints that differ in at most ``distance`` of 64 bits are linked. Cut into
-``distance // 2 + 1`` segments, two such fingerprints differ by at most one bit
-in some segment. Every segment is therefore indexed once for each of its bits,
-with that bit left out: 64 keys per fingerprint, and linked fingerprints share one.
+twice as many segments, two such fingerprints are equal in at least half of them.
+Every choice of half the segments is therefore a key: 70 keys of 32 bits at the
+usual distance of 4, and linked fingerprints share at least one. Keys this long
+hardly ever meet by chance, so the work grows with the input.
 
 Large groups of near copies share many keys, and comparing all their pairs would
 grow with the square of the group. So each key first links its members to one
 leader only, its most frequent fingerprint, which gathers most of a group into one
-component. What is left to find are links between components, and for those only
-members outside a key's largest component are compared with the rest, each pair
-under the first key it shares. No link between components is lost.
+component. Links between components can only hide under keys with a member that is
+neither near its leader nor in its component. For those few keys, members outside
+the largest component are compared with the rest, each pair under the first key it
+shares. No link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotledger.llm.components import connected_components
-from lotledger.llm.text import saved
+from lotledger.llm.text import free_name, saved
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -60,71 +63,73 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text
     return docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).mapInArrow(hashed, schema)
 
 
-def _segments(distance: int) -> tuple[list[tuple[int, int]], int]:
-    """First bit and end of every segment, and the width of the widest."""
-    segments = distance // 2 + 1
-    edges = [64 * i // segments for i in range(segments + 1)]
-    width = max(b - a for a, b in zip(edges, edges[1:]))
-    if width > 57:
-        raise ValueError("distances below 2 need no segments: compare fingerprints for equality instead")
-    return list(zip(edges, edges[1:])), width
+def _segments(distance: int) -> list[int]:
+    """Masks of the segments that fingerprints are cut into."""
+    edges = [64 * i // (2 * distance) for i in range(2 * distance + 1)]
+    return [_signed((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
 
 
-def _segment(bits: Column, low: int, high: int) -> Column:
-    return F.shiftrightunsigned(bits, low).bitwiseAND((1 << (high - low)) - 1)
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _under_first_key(differing: Column, key: Column, distance: int) -> Column:
-    """Whether ``key`` is the first of the keys that two fingerprints share, given their differing bits.
+def _key(bits: Column, mask: Column) -> Column:
+    return F.xxhash64(mask, bits.bitwiseAND(mask))
 
-    That key leaves out a bit of the first segment with at most one differing
-    bit: this bit, or the segment's lowest if none differs.
+
+def _index(nodes: DataFrame, distance: int) -> DataFrame:
+    """The rows of ``nodes``, once for each choice of half the segments: their ``mask``, and the ``key`` of their bits."""
+    masks = [_signed(sum(m % (1 << 64) for m in chosen)) for chosen in combinations(_segments(distance), distance)]
+    spread = nodes.select("*", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
+    return spread.withColumn("key", _key(F.col("fp"), F.col("mask")))
+
+
+def _first_mask(differing: Column, distance: int) -> Column:
+    """The first ``distance`` segments without a differing bit."""
+    mask, taken = F.lit(0).cast("long"), F.lit(0)
+    for segment in _segments(distance):
+        chosen = (differing.bitwiseAND(segment) == 0) & (taken < distance)
+        mask, taken = mask.bitwiseOR(F.when(chosen, segment).otherwise(0)), taken + chosen.cast("int")
+    return mask
+
+
+def link_fingerprints(nodes: DataFrame, distance: int = 4) -> DataFrame:
+    """(fp, component) of every fingerprint with a link; those reachable over links share a component.
+
+    ``nodes`` has every ``fp`` once, with the number of its ``rows``.
     """
-    segments, width = _segments(distance)
-    places = []
-    for low, high in segments:
-        segment = _segment(differing, low, high)
-        # A power of two less one has as many ones as the power's exponent.
-        places.append(F.when(F.bit_count(segment) <= 1, F.bit_count(F.greatest(segment, F.lit(1)) - 1) + low))
-    return F.shiftrightunsigned(key, width) == F.coalesce(*places)
-
-
-def _keys(distance: int) -> Column:
-    """One key per bit: its number, and the bits of its segment without it."""
-    segments, width = _segments(distance)
-    keys = []
-    for low, high in segments:
-        segment = _segment(F.col("fp"), low, high)
-        for bit in range(high - low):
-            keys.append(F.shiftleft(F.lit(low + bit).cast("long"), width).bitwiseOR(segment.bitwiseAND(~(1 << bit))))
-    return F.explode(F.array(*keys)).alias("key")
-
-
-def link_fingerprints(found: DataFrame, distance: int = 4) -> DataFrame:
-    """(fp, component) for the distinct ``fp`` of the input: fingerprints reachable over links share a component."""
-    nodes = saved(found.groupBy("fp").agg(F.count("*").alias("rows")))
     differing = F.col("fp").bitwiseXOR(F.col("leader"))
     near = F.bit_count(differing) <= distance
+    if distance < 1:
+        return nodes.select("fp", F.col("fp").alias("component")).limit(0)
 
-    index = nodes.select("fp", "rows", _keys(distance))
+    index = _index(nodes, distance)
     most = F.max(F.struct("rows", "fp"))["fp"].alias("leader")
     leaders = index.groupBy("key").agg(most, F.count("*").alias("members")).where("members > 1").drop("members")
-    stars = index.join(leaders, "key").where((F.col("fp") != F.col("leader")) & near)
-    first = connected_components(stars.select(F.col("fp").alias("a"), F.col("leader").alias("b")).distinct())
-    grouped = nodes.join(first, nodes["fp"] == first["node"], "left").select("fp", F.coalesce("component", "fp").alias("component"))
-    sizes = grouped.groupBy("component").agg(F.count("*").alias("size"))
-    grouped = saved(grouped.join(sizes, "component"))
-
-    index = grouped.select("fp", "component", "size", _keys(distance))
-    largest = F.max_by("component", F.struct("size", "component")).alias("main")
-    mixed = index.groupBy("key").agg(largest, F.min("component").alias("low"), F.max("component").alias("high"))
-    members = index.drop("size").join(mixed.where("low <> high").select("key", "main"), "key")
-    others = members.where("component <> main").select(F.col("key").alias("shared"), F.col("fp").alias("leader"), F.col("component").alias("b"))
-    first_key = _under_first_key(differing, F.col("key"), distance)
-    links = members.join(others, (F.col("key") == F.col("shared")) & (F.col("component") != F.col("b")) & near & first_key)
+    stars = saved(index.select("fp", "key").join(leaders, "key").where("fp <> leader").select("fp", "leader").distinct())
+    first = saved(connected_components(stars.where(near).select(F.col("fp").alias("a"), F.col("leader").alias("b"))))
+
+    own, others = first.toDF("fp", "own"), first.toDF("leader", "other")
+    apart = F.coalesce("own", "fp") != F.coalesce("other", "leader")
+    unsure = saved(stars.where(~near).join(own, "fp", "left").join(others, "leader", "left").where(apart).select("fp", "leader"))
+    if unsure.isEmpty():
+        return first.toDF("fp", "component")
+
+    keys = _index(unsure, distance).where(differing.bitwiseAND(F.col("mask")) == 0).select("key").distinct()
+    members = index.select("fp", "key").join(keys, "key").join(first.toDF("fp", "component"), "fp", "left")
+    members = saved(members.select("key", "fp", F.coalesce("component", "fp").alias("component")))
+    largest = members.groupBy("key", "component").agg(F.count("*").alias("size"))
+    largest = largest.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
+    rest = members.join(largest, "key").where("component <> main")
+    rest = rest.select(F.col("key").alias("shared"), F.col("fp").alias("leader"), F.col("component").alias("b"))
+    mask = _first_mask(differing, distance)
+    once = _key(F.col("fp"), mask) == F.col("key")
+    links = members.join(rest, (F.col("key") == F.col("shared")) & (F.col("component") != F.col("b")) & near & once)
     second = connected_components(links.select(F.col("component").alias("a"), "b").distinct())
-    joined = grouped.join(second, grouped["component"] == second["node"], "left")
-    return joined.select("fp", F.coalesce(second["component"], grouped["component"]).alias("component"))
+    lone = second.join(first, second["node"] == first["component"], "left_anti").select("node", F.col("node").alias("component"))
+    grouped = first.unionByName(lone).withColumnRenamed("node", "fp")
+    joined = grouped.join(second.toDF("component", "merged"), "component", "left")
+    return joined.select("fp", F.coalesce("merged", "component").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,10 +139,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
     linked like any other. An empty table gives no rows.
     """
     found = saved(fingerprints(docs, shingle, id_col, text_col))
-    linked = link_fingerprints(found, distance)
-    firsts = found.groupBy("fp").agg(F.min("doc").alias("first")).join(linked, "fp")
-    names = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = firsts.select("fp", "component").join(names, "component").select("fp", "component_id")
+    nodes = saved(found.groupBy("fp").agg(F.count("*").alias("rows"), F.min("doc").alias("first")))
+    linked = saved(link_fingerprints(nodes.select("fp", "rows"), distance))
+    names = nodes.join(linked, "fp").groupBy("component").agg(F.min("first").alias("name"))
+    named = nodes.join(linked.join(names, "component"), "fp", "left")
+    groups = named.select("fp", F.coalesce("name", "first").alias("component_id"))
     hexed = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
     return found.join(groups, "fp").select(F.col("doc").alias(id_col), hexed, "component_id")
 
@@ -145,17 +151,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group, with its own columns: the least by id, then by the text's hash.
 
-    Ids may be null or shared by different texts; rows with an id go before rows without.
+    Ids may be null or shared by different texts; rows with an id go before rows
+    without. Null and empty texts form one group. An empty table stays empty.
     """
-    text_hash = F.xxhash64(F.col(text_col).cast("string"))
-    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), text_hash.alias("hash"))
-    groups = near_duplicate_groups(docs.select(row.alias("row"), F.col(text_col).alias("text")), shingle, distance, "row", "text")
-    names = groups.where(F.col("row") == F.col("component_id")).groupBy(F.col("row.id").alias("_id"), F.col("row.hash").alias("_hash"))
-    names = saved(names.agg(F.count("*").alias("_rows")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
-    repeated = names.where("_rows > 1")
+    text_hash = F.xxhash64(docs[text_col].cast("string"))
+    row = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), text_hash.alias("hash"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), docs[text_col].alias("text")), shingle, distance, "row", "text")
+    firsts = groups.where(F.col("row") == F.col("component_id")).groupBy("row.id", "row.hash")
+    firsts = saved(firsts.agg(F.count("*").alias("copies")))
+    repeated = firsts.where("copies > 1")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, docs[id_col].eqNullSafe(chosen["id"]) & (text_hash == chosen["hash"]), "left_semi")
+
     if repeated.isEmpty():
-        return docs.join(names, same, "left_semi")
-    once = docs.join(names.where("_rows = 1"), same, "left_semi")
-    again = docs.join(repeated, same, "left_semi").withColumn("_hash", text_hash).dropDuplicates([id_col, "_hash"])
-    return once.unionByName(again.drop("_hash"))
+        return rows_of(firsts)
+    mark = free_name(docs, "hash")
+    again = rows_of(repeated).withColumn(mark, F.xxhash64(F.col(text_col).cast("string"))).dropDuplicates([id_col, mark])
+    return rows_of(firsts.where("copies = 1")).unionByName(again.drop(mark))

@@ -23,6 +23,14 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder.
 

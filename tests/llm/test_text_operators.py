@@ -135,7 +135,8 @@ def test_rare_languages_are_judged_against_wider_groups(spark):
     assert [got[i]["kept"] for i in range(1000, 1004)] == [True, False, True, False]
 
 
-def test_near_duplicate_links_match_all_pairs(spark):
+@pytest.mark.parametrize("distance", [1, 3, 4])
+def test_near_duplicate_links_match_all_pairs(spark, distance):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(0, 2**63, 40)]
     fps = {0, *base}
@@ -144,21 +145,48 @@ def test_near_duplicate_links_match_all_pairs(spark):
             for bit in rng.integers(0, 63, 3):
                 x ^= 1 << int(bit)
             fps.add(x)
-    frame = spark.createDataFrame([(x,) for x in fps], "fp long")
+    frame = spark.createDataFrame([(x, 1 + x % 3) for x in fps], "fp long, rows long")
     got = {}
-    for r in near_duplicates.link_fingerprints(frame).collect():
+    for r in near_duplicates.link_fingerprints(frame, distance).collect():
         got.setdefault(r["component"], set()).add(r["fp"])
     left, expected = set(fps), set()
     while left:
         group, edge = set(), {left.pop()}
         while edge:
             group |= edge
-            edge = {y for x in edge for y in left if (x ^ y).bit_count() <= 4}
+            edge = {y for x in edge for y in left if (x ^ y).bit_count() <= distance}
             left -= edge
-        expected.add(frozenset(group))
+        if len(group) > 1:
+            expected.add(frozenset(group))
     assert {frozenset(g) for g in got.values()} == expected
 
 
+def test_groups_equal_fingerprints_counted_bit_by_bit(spark, odd):
+    from xxhash import xxh64_intdigest
+
+    def plain(text):
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()
+        words = re.findall(rb"[^\x20\x09-\x0D]+", words)
+        shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxh64_intdigest(s, 42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    rows = odd.select("doc_id", "text").collect()
+    prints = {r["doc_id"]: plain(r["text"]) for r in rows}
+    for r in near_duplicates.near_duplicate_groups(odd).collect():
+        group, edge = set(), {r["doc_id"]}
+        while edge:
+            group |= edge
+            edge = {y for x in edge for y in prints if (prints[x] ^ prints[y]).bit_count() <= 4} - group
+        assert (r["fingerprint"], r["component_id"]) == (f"{prints[r['doc_id']]:016x}", min(group))
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", 3, 4), (1, "a b", 3, 4), (2, None, 5, 6)], "doc_id long, text string, hash int, id int")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(kept.select("hash", "id").collect()) == [(3, 4), (5, 6)]
+
+
 def test_one_document_of_each_group_stays(odd):
     kept = near_duplicates.drop_near_duplicates(odd)
     ids = [r["doc_id"] for r in kept.collect()]
