@@ -31,17 +31,18 @@ from lotledger.operators.scan import RunningAgg, ordered_scan
 # Running quantities: 22 integer digits, 10 decimals; sums of these never lose scale.
 RUN_QTY = "decimal(32,10)"
 QTY = "decimal(28,10)"
-_SALE, _LOT = 0, 1
+SALE, LOT = 0, 1
 
 ALLOCATION_COLUMNS = ["account_id", "asset", "refid", "refid_foundings", "quantity", "time", "time_founding"]
 
 
-def _events(tx: DataFrame) -> DataFrame:
+def lot_events(tx: DataFrame) -> DataFrame:
+    """Lots and sales of every account and asset as rows with a quantity; ``kind`` sorts sales before lots."""
     lots = tx.where(F.col("amount_buy") > 0).select(
         "account_id",
         F.col("asset_buy").alias("asset"),
         "time",
-        F.lit(_LOT).alias("kind"),
+        F.lit(LOT).alias("kind"),
         "refid",
         F.col("amount_buy").alias("qty"),
         F.lit(None).cast(QTY).alias("amount_sell"),
@@ -50,7 +51,7 @@ def _events(tx: DataFrame) -> DataFrame:
         "account_id",
         F.col("asset_sell").alias("asset"),
         "time",
-        F.lit(_SALE).alias("kind"),
+        F.lit(SALE).alias("kind"),
         "refid",
         (-F.col("amount_sell")).cast(QTY).alias("qty"),
         "amount_sell",
@@ -61,8 +62,8 @@ def _events(tx: DataFrame) -> DataFrame:
 def allocations_detail(tx: DataFrame, blocks: int | None = None) -> DataFrame:
     """Allocation rows with the sale's ``amount_sell`` kept for share computations."""
     keys = ["account_id", "asset"]
-    ev = _events(tx)
-    is_lot = F.col("kind") == _LOT
+    ev = lot_events(tx)
+    is_lot = F.col("kind") == LOT
     supply = F.when(is_lot, F.col("qty")).otherwise(F.lit(0)).cast(QTY)
     demand = F.when(is_lot, F.lit(0)).otherwise(F.col("qty")).cast(QTY)
     net = (supply - demand).cast(RUN_QTY)
@@ -84,13 +85,13 @@ def allocations_detail(tx: DataFrame, blocks: int | None = None) -> DataFrame:
         F.col("demanded") - F.col("qty") + F.least(zero, F.coalesce(F.col("low_before"), zero))
     ).cast(RUN_QTY)
     sale_ends = (
-        scanned.where(F.col("kind") == _SALE)
+        scanned.where(F.col("kind") == SALE)
         .select(*keys, consumed_from.alias("start"), consumed_to.alias("pos"), "refid", "time", "amount_sell")
         .where(F.col("pos") > F.col("start"))
         .select(
             *keys,
             "pos",
-            F.lit(_SALE).alias("kind"),
+            F.lit(SALE).alias("kind"),
             F.lit(None).cast("struct<refid:string,time:timestamp_ntz>").alias("lot"),
             F.struct("refid", "time", "amount_sell").alias("sale"),
         )
@@ -98,7 +99,7 @@ def allocations_detail(tx: DataFrame, blocks: int | None = None) -> DataFrame:
     lot_ends = scanned.where(is_lot).select(
         *keys,
         F.col("supplied").alias("pos"),
-        F.lit(_LOT).alias("kind"),
+        F.lit(LOT).alias("kind"),
         F.struct("refid", "time").alias("lot"),
         F.lit(None).cast(f"struct<refid:string,time:timestamp_ntz,amount_sell:{QTY}>").alias("sale"),
     )

@@ -214,3 +214,46 @@ def corrected_gains_by_year(report: DataFrame, exempt: Sequence[str] = EXEMPT) -
         "lot_fees",
         (F.col("proceeds") - F.col("disposal_fees") - F.col("basis") - F.col("lot_fees")).alias("gain"),
     )
+
+
+def gains_by_holding_period(report: DataFrame, exempt: Sequence[str] = EXEMPT) -> DataFrame:
+    """Proceeds, basis and gain per account, sold asset, year of the sale and holding term, without fees.
+
+    Every sale is split into one part per lot and, if its lots fall short, a part
+    for the rest. ``term`` is 'long' for lots held for more than one calendar year,
+    'short' for other lots and 'unmatched' for the rest, which has no basis. A year
+    from 29 February ends on 28 February. Sales without a value only add quantity.
+    """
+    rows = declarable(report, exempt)
+    long = F.col("time") > F.col("time_founding") + F.expr("interval 1 year")
+    keys = ["account_id", "refid", "asset_sell", "time", "amount_sell", "buy_cost"]
+    lots = rows.where("refid_foundings is not null").select(*keys, "quantity", F.when(long, "long").otherwise("short").alias("term"), "sell_cost")
+    short = F.col("amount_sell") + F.coalesce(F.sum("quantity"), F.lit(0))
+    rest = rows.groupBy(*keys).agg((-short).cast("decimal(28,10)").alias("quantity")).where("quantity > 0")
+    parts = lots.unionByName(rest.withColumns({"term": F.lit("unmatched"), "sell_cost": F.lit(None).cast("double")}))
+
+    share = F.try_divide(F.col("quantity").cast("double"), -F.col("amount_sell").cast("double"))
+    valued = F.col("buy_cost").isNotNull()
+    totals = parts.groupBy("account_id", "asset_sell", F.year("time").alias("year"), "term").agg(
+        F.sum("quantity").cast("decimal(38,10)").alias("quantity"),
+        _zero_if_null(F.sum(F.col("buy_cost") * share)).alias("proceeds"),
+        _zero_if_null(F.sum(F.when(valued, F.col("sell_cost")))).alias("basis"),
+    )
+    return totals.withColumn("gain", F.col("proceeds") - F.col("basis"))
+
+
+def compare_methods(reports: dict[str, DataFrame], exempt: Sequence[str] = EXEMPT) -> DataFrame:
+    """Declarable sales and their gain under each lot-matching method, per account, sold asset and year of the sale.
+
+    ``reports`` has the cost report of the same sales for each method's name; the
+    gains are in columns ``<name>_gain``, 0 where no sale has a gain.
+    """
+    named = [disposal_gains(r, exempt).select("account_id", "asset_sell", "time", "gain", F.lit(n).alias("method")) for n, r in reports.items()]
+    sales = named[0]
+    for more in named[1:]:
+        sales = sales.unionByName(more)
+    of = {n: F.col("method") == n for n in reports}
+    return sales.groupBy("account_id", "asset_sell", F.year("time").alias("year")).agg(
+        F.count_if(next(iter(of.values()))).alias("sales"),
+        *[_zero_if_null(F.sum(F.when(is_method, F.col("gain")))).alias(f"{n}_gain") for n, is_method in of.items()],
+    )

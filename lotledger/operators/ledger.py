@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import epoch_micros, pct, side_of
 from lotledger.functions.money import BUY, SELL
+from lotledger.operators.scan import RunningAgg, ordered_scan
+from lotledger.session import checkpoint_root
 
 LEG_COLUMNS = ["account_id", "txid", "refid", "time", "type", "asset", "amount", "fee"]
 
@@ -211,3 +213,33 @@ def pending_entries(usable: DataFrame) -> DataFrame:
         "account_id", "refid", "time", "type", "asset", "amount",
         F.col("settled_time").isNotNull().alias("settled"), "settled_time",
     )
+
+
+def missing_history(raw: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Legs whose opening balance no earlier or simultaneous leg of the account and asset leaves behind.
+
+    A leg opens with ``balance - amount + fee``. It is explained when another leg at
+    the same time, or one at the latest earlier time, has that balance; several legs
+    may share a time, and any of them will do. What is left shows where an export
+    lacks a movement, or, with ``first``, holdings from before its start. Openings
+    of 0 at the start are complete and left out.
+    """
+    checkpoint_root(raw.sparkSession)
+    keys = ["account_id", "asset"]
+    legs = distinct_rows(raw).where("txid is not null and balance is not null")
+    opening = (F.col("balance") - F.col("amount") + F.col("fee")).cast("decimal(38,10)")
+    legs = legs.select(*keys, "txid", "refid", "time", F.col("balance").cast("decimal(38,10)").alias("balance"), opening.alias("opening"))
+    legs = legs.checkpoint(eager=True)
+
+    times = legs.select(*keys, "time").distinct()
+    times = ordered_scan(times, keys, ["time"], [RunningAgg("before", "last", F.col("time"), inclusive=False)], blocks)
+    left = legs.groupBy(*keys, "time", "balance").agg(F.count("*").alias("legs"))
+    tested = legs.where("opening is not null").join(times, [*keys, "time"])
+    at_once = left.select(*keys, "time", F.col("balance").alias("opening"), F.col("legs").alias("at_once"))
+    earlier = left.select(*keys, F.col("time").alias("before"), F.col("balance").alias("opening"), F.lit(True).alias("earlier"))
+    checked = tested.join(at_once, [*keys, "time", "opening"], "left").join(earlier, [*keys, "before", "opening"], "left")
+    itself = F.when(F.col("balance") == F.col("opening"), 1).otherwise(0)
+    unexplained = F.col("earlier").isNull() & (F.coalesce("at_once", F.lit(0)) - itself <= 0)
+    first = F.col("before").isNull()
+    rows = checked.where(unexplained & ~(first & (F.col("opening") == 0)))
+    return rows.select("account_id", "asset", "txid", "refid", "time", "opening", first.alias("first"))

@@ -15,6 +15,8 @@ input is bounded by pairs x minutes, not by ledger size.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +80,9 @@ def tick_minute(time_seconds) -> F.Column:
     return (F.floor(time_seconds / F.lit(60)) * F.lit(60)).cast("long")
 
 
-def earliest_tick_per_minute(ticks: DataFrame) -> DataFrame:
-    """First trade of each pair and minute (smallest time, then smallest id)."""
-    first = F.min(F.struct("time", "id", "price"))
+def earliest_tick_per_minute(ticks: DataFrame, ties: Sequence[str] = ("id",)) -> DataFrame:
+    """First trade of each pair and minute: smallest time, then smallest by the columns of ``ties``, the id among them."""
+    first = F.min(F.struct("time", *ties, "price"))
     return (
         ticks.groupBy("pair", tick_minute(F.col("time")).alias("minute"))
         .agg(first.alias("f"))
@@ -168,6 +170,12 @@ def tagged_bars(spark: SparkSession, bars: DataFrame, bar_sources: DataFrame) ->
     return tagged.unionByName(fiat)
 
 
+def _seconds_from_bar(time: Column, bar: Column) -> Column:
+    """Seconds from the bar's minute to the ledger time, truncated toward zero."""
+    gap_us = epoch_micros(time) - bar * F.lit(1_000_000)
+    return F.when(gap_us >= 0, F.floor(gap_us / F.lit(1_000_000))).otherwise(-F.floor(-gap_us / F.lit(1_000_000)))
+
+
 def nearest_prices(requests: DataFrame, bars: DataFrame, blocks: int | None = None) -> DataFrame:
     """Price each request with the close of its asset's bar nearest the request minute.
 
@@ -206,9 +214,7 @@ def nearest_prices(requests: DataFrame, bars: DataFrame, blocks: int | None = No
     )
     priced = requests.join(chosen, on=["asset", "timestamp"], how="left")
     is_fiat = F.col("asset") == FIAT
-    # Microseconds from the bar's minute to the ledger time, truncated toward zero to seconds.
-    gap_us = epoch_micros(F.col("time")) - F.col("bar.ts") * F.lit(1_000_000)
-    whole = F.when(gap_us >= 0, F.floor(gap_us / F.lit(1_000_000))).otherwise(-F.floor(-gap_us / F.lit(1_000_000)))
+    whole = _seconds_from_bar(F.col("time"), F.col("bar.ts"))
     return priced.select(
         "refid", "time", "asset",
         F.when(is_fiat, F.lit(1.0)).otherwise(F.col("bar.close")).alias("price"),
@@ -217,6 +223,68 @@ def nearest_prices(requests: DataFrame, bars: DataFrame, blocks: int | None = No
     )
 
 
+def completed_prices(
+    requests: DataFrame, saved: DataFrame, pair_map: DataFrame, ticks: DataFrame, bars: DataFrame, blocks: int | None = None
+) -> DataFrame:
+    """A price for every request, with the ``source`` it comes from, so that equal assets and times get equal prices.
+
+    Fiat codes cost 1.0 ('fiat'), and saved prices without a conflict stay
+    ('saved'). Each gap takes the nearer of two market records: the first trade
+    from its minute on ('trade') and the nearest bar's close ('bar'); a tie goes to
+    the trade. Both feeds are brought to asset codes and laid on one time axis with
+    the open minutes, so a single ordered pass finds all three candidates.
+    """
+    pairs = F.broadcast(pair_map.select("asset", "pair", F.lit(True).alias("known")))
+    known = distinct_prices(saved).withColumnRenamed("price", "saved_price")
+    asked = requests.join(pairs, "asset", "left").join(known, ["asset", "time"], "left")
+    fiat = F.coalesce(F.col("known") & F.col("pair").isNull(), F.lit(False))
+    minutes = asked.where(~fiat & F.col("saved_price").isNull()).select("asset", F.col("timestamp").alias("ts")).distinct()
+
+    trade_type, bar_type = "struct<time: double, price: double>", "struct<ts: bigint, close: double>"
+    no_trade, no_bar = F.lit(None).cast(trade_type).alias("trade"), F.lit(None).cast(bar_type).alias("bar")
+    trades = earliest_tick_per_minute(ticks).join(F.broadcast(pair_map.where("pair is not null").select("asset", "pair")), "pair")
+    # Bars of a minute come before its requests and trades after them, so each pass meets its own records in time.
+    axis = (
+        bars.where(F.col("asset") != FIAT)
+        .select("asset", F.col("timestamp").alias("ts"), F.lit(0).alias("kind"), no_trade, F.struct(F.col("timestamp").alias("ts"), "close").alias("bar"))
+        .unionByName(minutes.select("asset", "ts", F.lit(1).alias("kind"), no_trade, no_bar))
+        .unionByName(trades.select("asset", F.col("minute").alias("ts"), F.lit(2).alias("kind"), F.struct("time", "price").alias("trade"), no_bar))
+    )
+    aggs = [
+        RunningAgg("before", "last", F.col("bar")),
+        RunningAgg("after", "last", F.col("bar"), reverse=True),
+        RunningAgg("next_trade", "last", F.col("trade"), reverse=True),
+    ]
+    scanned = ordered_scan(axis, ["asset"], ["ts", "kind"], aggs, blocks).where("kind = 1")
+    earlier = F.col("after").isNull() | (F.col("ts") - F.col("before.ts") <= F.col("after.ts") - F.col("ts"))
+    bar = F.when(earlier & F.col("before").isNotNull(), F.col("before")).otherwise(F.col("after"))
+    found = scanned.select("asset", F.col("ts").alias("timestamp"), bar.alias("bar"), F.col("next_trade").alias("trade"))
+
+    rows = asked.join(found, ["asset", "timestamp"], "left")
+    bar_gap = F.abs(F.col("bar.ts") - F.col("timestamp"))
+    trade_wins = F.col("trade").isNotNull() & (F.col("bar").isNull() | (F.col("trade.time") - F.col("timestamp") <= bar_gap))
+    source = (
+        F.when(fiat, "fiat").when(F.col("saved_price").isNotNull(), "saved").when(trade_wins, "trade").when(F.col("bar").isNotNull(), "bar")
+    )
+    price = (
+        F.when(fiat, 1.0).when(F.col("saved_price").isNotNull(), F.col("saved_price")).when(trade_wins, F.col("trade.price")).otherwise(F.col("bar.close"))
+    )
+    from_bar = F.col("source") == "bar"
+    return rows.withColumns({"source": source, "price": price}).select(
+        "refid", "time", "asset", "price",
+        F.when(from_bar, _seconds_from_bar(F.col("time"), F.col("bar.ts"))).cast("long").alias("time_delta"),
+        F.when(from_bar, epoch_to_time(F.col("bar.ts"))).otherwise(F.col("time")).alias("time_nearest"),
+        "source",
+    )
+
+
+def unpriced_minutes(requests: DataFrame, saved: DataFrame, pair_map: DataFrame) -> DataFrame:
+    """Each (pair, since) whose trades could price requests without a saved price, with the number of those requests."""
+    pairs = F.broadcast(pair_map.where("pair is not null").select("asset", "pair"))
+    unpriced = requests.join(pairs, "asset").join(distinct_prices(saved), ["asset", "time"], "left_anti")
+    return unpriced.groupBy("pair", F.col("timestamp").alias("since")).agg(F.count("*").alias("requests"))
+
+
 def distinct_prices(price_table: DataFrame) -> DataFrame:
     """One price per (asset, exact time) whose rows carry exactly one distinct non-null price."""
     return (

@@ -95,11 +95,14 @@ def ordered_scan(
     order: Sequence[str],
     aggs: Sequence[RunningAgg],
     blocks: int | None = None,
+    block_name: str | None = None,
 ) -> DataFrame:
     """Add one column per running aggregate, computed along ``order`` within ``keys``.
 
     ``order`` columns are ascending and must make the order total within a
-    group (ties would make "current row" ambiguous).
+    group (ties would make "current row" ambiguous). ``block_name`` adds the
+    number of each row's block; blocks follow the order, and each is small
+    enough for one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -219,4 +222,6 @@ def ordered_scan(
             outs.append(_typed(_combine("sum", c, lv, a.cast), a.cast).alias(a.name))
         else:
             outs.append(_combine(a.kind, c, lv, a.cast).alias(a.name))
+    if block_name:
+        outs.append(F.col("_blk").alias(block_name))
     return joined.select(*[F.col(c) for c in cols], *outs)

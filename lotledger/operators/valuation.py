@@ -9,9 +9,10 @@ report row is the lot's acquisition price, not the price at the sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.functions import epoch_to_time
 from lotledger.operators.fifo import share_of_sale
 from lotledger.operators.ledger import TRANSACTION_COLUMNS
 
@@ -214,3 +215,74 @@ def year_end_holdings(tx: DataFrame, alloc: DataFrame, prices: DataFrame) -> Dat
         F.sum(_times(F.col("remaining"), F.col("price"))).alias("cost_basis"),
         F.count_if(F.col("price").isNull()).alias("unpriced"),
     )
+
+
+def year_end_closes(bars: DataFrame) -> DataFrame:
+    """(asset, year, close) of the latest bar up to the end of each UTC year that has a bar of the asset."""
+    year = F.year(epoch_to_time(F.col("timestamp")))
+    return bars.groupBy("asset", year.alias("year")).agg(F.max_by("close", "timestamp").alias("close"))
+
+
+def realised_vs_unrealised(tx: DataFrame, alloc: DataFrame, prices: DataFrame, bars: DataFrame, yearly_gains: DataFrame, fiat: str = "ZEUR") -> DataFrame:
+    """Per account and year: the realised gain, and the unrealised gain of what is held at the year's end.
+
+    Holdings are kept as changes in the years in which lots are bought and used up,
+    and summed along the calendar, so a lot costs a few rows however long it is
+    held. Lots are valued at their own price at acquisition and at the asset's
+    latest bar close of the year's end; lots without either count in
+    ``unpriced_lots`` alone. Years without trades are included, from an account's
+    first to the ledger's last.
+    """
+    keys = ["account_id", "asset"]
+    tx = tx.select("account_id", "refid", "time", "asset_buy", "amount_buy")
+    lots = tx.where((F.col("amount_buy") > 0) & (F.col("asset_buy") != fiat)).withColumnRenamed("asset_buy", "asset")
+    lots = lots.join(prices, ["asset", "time"], "left").select("account_id", "refid", "asset", "time", "amount_buy", "price")
+    used = alloc.where(F.col("asset") != fiat).groupBy("account_id", F.col("refid_foundings").alias("refid"), F.year("time").alias("year"))
+    used = used.agg(F.sum("quantity").alias("used"))
+    totals = used.groupBy("account_id", "refid").agg(F.sum("used").alias("all_used"), F.max("year").alias("last_used"))
+
+    # A lot is held from the year it was bought to the year before its last part is sold.
+    gone = F.col("all_used") == F.col("amount_buy")
+    bought = lots.join(totals, ["account_id", "refid"], "left").select(
+        *keys, "price",
+        F.explode(F.array_compact(F.array(
+            F.struct(F.year("time").alias("year"), F.col("amount_buy").alias("quantity"), F.lit(1).alias("lots")),
+            F.when(gone, F.struct(F.col("last_used").alias("year"), F.lit(0).cast("decimal(28,10)").alias("quantity"), F.lit(-1).alias("lots"))),
+        ))).alias("change"),
+    ).select(*keys, "price", "change.*")
+    sold = lots.join(used, ["account_id", "refid"]).select(*keys, "price", "year", (-F.col("used")).cast("decimal(28,10)").alias("quantity"), F.lit(0).alias("lots"))
+    priced = F.col("price").isNotNull()
+    changes = bought.unionByName(sold).groupBy(*keys, "year").agg(
+        F.sum(F.when(priced, F.col("quantity"))).cast("decimal(38,10)").alias("quantity"),
+        F.sum(F.col("quantity").cast("double") * F.col("price")).alias("cost"),
+        F.sum(F.when(priced, F.col("lots"))).alias("priced_lots"),
+        F.sum(F.when(~priced, F.col("lots"))).alias("other_lots"),
+    )
+
+    last_year = tx.agg(F.max(F.year("time"))).scalar()
+    calendar = changes.groupBy(*keys).agg(F.min("year").alias("first")).select(*keys, F.explode(F.sequence("first", last_year)).alias("year"))
+    so_far = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    held = calendar.join(changes, [*keys, "year"], "left")
+    held = held.select(*keys, "year", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("quantity", "cost", "priced_lots", "other_lots")])
+
+    # The latest close at each year's end, also for years without a bar; one row per asset and year.
+    closes = year_end_closes(bars)
+    ends = calendar.select("asset", "year").distinct().join(closes, ["asset", "year"], "full")
+    close = F.last("close", ignorenulls=True).over(Window.partitionBy("asset").orderBy("year").rowsBetween(Window.unboundedPreceding, 0))
+    valued = held.join(ends.select("asset", "year", close.alias("close")), ["asset", "year"], "left")
+    known = F.col("close").isNotNull() & (F.col("quantity") != 0)
+    holdings = valued.groupBy("account_id", "year").agg(
+        F.sum(F.when(known, F.col("cost"))).alias("holdings_cost"),
+        F.sum(F.when(known, F.col("quantity").cast("double") * F.col("close"))).alias("holdings_value"),
+        F.sum(F.col("other_lots") + F.when(F.col("close").isNull(), F.col("priced_lots")).otherwise(0)).alias("unpriced_lots"),
+    )
+
+    years = tx.groupBy("account_id").agg(F.min(F.year("time")).alias("first")).select("account_id", F.explode(F.sequence("first", last_year)).alias("year"))
+    realised = yearly_gains.groupBy("account_id", "year").agg(F.sum("gain").alias("realised"))
+    rows = years.join(realised, ["account_id", "year"], "left").join(holdings, ["account_id", "year"], "left")
+    rows = rows.fillna(0.0, ["realised", "holdings_cost", "holdings_value"]).withColumn("unrealised", F.col("holdings_value") - F.col("holdings_cost"))
+    before = F.lag("unrealised", 1, 0.0).over(Window.partitionBy("account_id").orderBy("year"))
+    return rows.select(
+        "account_id", "year", "realised", "holdings_cost", "holdings_value", "unrealised",
+        (F.col("unrealised") - before).alias("unrealised_change"), F.coalesce("unpriced_lots", F.lit(0)).cast("long").alias("unpriced_lots"),
+    )

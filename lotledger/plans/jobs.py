@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import fifo, gains, ledger, pricing, staking, valuation
-from lotledger.sources import sinks, ticks_json
+from lotledger.sources import sinks, tables, ticks_json
 
 
 class AuditFailure(RuntimeError):
@@ -114,12 +115,15 @@ def check_minute_keys(requests: DataFrame) -> None:
 
 
 def price_table_from_ticks(
-    raw: DataFrame, pair_map: DataFrame, ticks: DataFrame, out: str, blocks: int | None = None
+    raw: DataFrame, pair_map: DataFrame, ticks: DataFrame, out: str, blocks: int | None = None, ties: Sequence[str] = ("id",)
 ) -> DataFrame:
-    """Forward as-of price table for every usable ledger leg, written to ``out/prices``."""
+    """Forward as-of price table for every usable ledger leg, written to ``out/prices``.
+
+    Of trades at the same time, the first by the columns of ``ties`` counts.
+    """
     requests = pricing.price_requests(ledger.usable_ledger(raw))
     check_minute_keys(requests)
-    table = pricing.forward_prices(requests, pair_map, ticks, blocks)
+    table = pricing.forward_prices(requests, pair_map, blocks=blocks, firsts=pricing.earliest_tick_per_minute(ticks, ties))
     return sinks.write_table(table, _path(out, "prices"))
 
 
@@ -133,6 +137,35 @@ def price_table_from_bars(
     return sinks.write_table(table, _path(out, "prices"))
 
 
+def tax_report_from_files(
+    spark: SparkSession, ledger_root: str, bar_root: str, bar_sources: DataFrame, out: str, blocks: int | None = None, **ledger_options: str
+) -> dict[str, DataFrame]:
+    """The whole run from raw files: ledger exports of all accounts and one-minute bar files.
+
+    Each export's account is read from its path (see ``tables.read_ledger_exports``
+    for ``ledger_options``). The typed ledger is saved first, and rows that lack a
+    key are set aside in ``out/keyless_rows``; the rest is ``tax_report``.
+    """
+    exports = tables.read_ledger_exports(spark, ledger_root, **ledger_options)
+    bars = tables.with_source_names(tables.read_bar_files(spark, bar_root), bar_sources)
+    raw, bars = in_parallel(
+        lambda: sinks.write_table(ledger.distinct_rows(exports), _path(out, "exports")),
+        lambda: sinks.write_table(bars, _path(out, "bar_files")),
+    )
+    sinks.write_table(ledger.rows_without_keys(raw), _path(out, "keyless_rows"))
+    prices = price_table_from_bars(spark, raw, bars, bar_sources, out, blocks)
+    return tax_report(raw, prices, _path(out, "report"), blocks)
+
+
+def complete_price_table(
+    raw: DataFrame, saved: DataFrame, pair_map: DataFrame, ticks: DataFrame, bars: DataFrame, out: str, blocks: int | None = None
+) -> DataFrame:
+    """Saved prices with every gap filled from the nearest market record, written to ``out/prices``."""
+    requests = pricing.price_requests(ledger.usable_ledger(raw))
+    check_minute_keys(requests)
+    return sinks.write_table(pricing.completed_prices(requests, saved, pair_map, ticks, bars, blocks), _path(out, "prices"))
+
+
 def staking_income_report(raw: DataFrame, price_table: DataFrame, out: str) -> DataFrame:
     """Staking rewards valued in EUR with per-asset totals, written to ``out/staking_rewards``."""
     usable = ledger.usable_ledger(raw)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import fifo, gains, ledger, market, pricing, staking, valuation
+from lotledger.operators import average_cost, fifo, gains, ledger, lifo, market, pricing, staking, valuation
 from lotledger.plans import jobs
 from lotledger.plans.model import LedgerModel
 from lotledger.session import run_folder
@@ -85,6 +85,11 @@ def pending_entries(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.pending_entries(_model(spark, folder).usable)
 
 
+def missing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs whose opening balance nothing before them explains: holdings or movements that the exports leave out."""
+    return ledger.missing_history(tables.read_ledger(spark, folder))
+
+
 # Lot matching
 
 
@@ -208,6 +213,14 @@ def price_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.price_staleness(price_nearest_asof(spark, folder))
 
 
+def price_fetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs and minutes whose trades still have to be fetched to price the ledger, with the requests each serves."""
+    wanted = pricing.unpriced_minutes(_model(spark, folder).requests, _saved(spark, folder), tables.read_pair_map(spark, folder))
+    # Only responses that could answer a wanted minute are parsed.
+    responses = tables.read_payloads(spark, folder).join(wanted.select("pair", "since"), ["pair", "since"], "left_semi")
+    return wanted.join(ticks_json.answered_requests(responses), ["pair", "since"], "left_anti")
+
+
 def minute_bars_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute OHLCVT bars per pair built from archived trades."""
     return market.minute_bars_from_ticks(tables.read_ticks(spark, folder))
@@ -303,6 +316,33 @@ def year_end_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.year_end_holdings(m.saved_transactions, m.allocations, prices)
 
 
+def gains_by_holding_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Gains per account, sold asset and year, split by whether the lots sold were held for more than a year."""
+    return gains.gains_by_holding_period(_report_detail(spark, folder))
+
+
+def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Declarable gains per account, sold asset and year under first-in-first-out and last-in-first-out matching."""
+    m, prices = _model(spark, folder), pricing.distinct_prices(_saved(spark, folder))
+    methods = {"fifo": m.allocations_detail, "lifo": lifo.allocations_detail(m.saved_transactions).checkpoint(eager=True)}
+    return gains.compare_methods({n: valuation.report_detail(m.saved_transactions, a, prices) for n, a in methods.items()})
+
+
+def average_cost_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Each taxable disposal's gain when every account's holdings of an asset form one pool at average cost."""
+    prices = pricing.distinct_prices(_saved(spark, folder))
+    return average_cost.average_cost_gains(_model(spark, folder).saved_transactions, prices)
+
+
+def realised_vs_unrealised(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and year, the realised gain next to the change in unrealised gain of the year-end holdings."""
+    m, prices = _model(spark, folder), pricing.distinct_prices(_saved(spark, folder))
+    report = valuation.report_detail(m.saved_transactions, m.allocations_detail, prices)
+    return valuation.realised_vs_unrealised(
+        m.saved_transactions, m.allocations, prices, bars_tagged(spark, folder), gains.gains_by_sale_year(report)
+    )
+
+
 # Staking
 
 
@@ -354,10 +394,19 @@ def price_table_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Job: price every ledger leg from stored trade-endpoint responses, setting unusable responses aside."""
     payloads, out = tables.read_payloads(spark, folder), run_folder(spark, "price_table_from_payloads")
     sinks.write_table(ticks_json.payload_rejects(payloads), f"{out}/rejects")
-    trades = ticks_json.ticks_as_trades(ticks_json.decode_ticks(payloads)).where("price is not null and time is not null")
+    trades = ticks_json.decode_ticks(payloads).where("price is not null and time is not null")
     last = F.coalesce("id", F.lit(2**63 - 1))
     return jobs.price_table_from_ticks(
-        tables.read_ledger(spark, folder), tables.read_pair_map(spark, folder), trades.withColumn("id", last), f"{out}/priced"
+        tables.read_ledger(spark, folder), tables.read_pair_map(spark, folder), trades.withColumn("id", last), f"{out}/priced",
+        ties=("id", "request_id", "position"),
+    )
+
+
+def price_table_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: write a price for every ledger leg, keeping saved prices and filling gaps from the nearest trade or bar."""
+    return jobs.complete_price_table(
+        tables.read_ledger(spark, folder), _saved(spark, folder), tables.read_pair_map(spark, folder), tables.read_ticks(spark, folder),
+        bars_tagged(spark, folder), run_folder(spark, "price_table_completed"),
     )
 
 

@@ -560,6 +560,145 @@ SELECT request_id, pair, CAST(position AS INTEGER) AS position,
        TRY_CAST(json_extract_string(trades, '$[' || position || '][6]') AS BIGINT) AS id
 FROM e"""
 
+# Last in, first out: the stock of an asset cut at every height where a lot or sale
+# begins or ends; in each slice, a sale takes the latest lot before it.
+_NEWEST_FIRST = """
+stock AS (
+  SELECT *, row_number() OVER w AS n, supplied - demanded - least(0, low) AS after
+  FROM run2 WINDOW w AS (PARTITION BY account_id, asset ORDER BY time, kind, refid)),
+layer AS (
+  SELECT account_id, asset, kind, refid, n, least(before, after) AS low, greatest(before, after) AS high
+  FROM (SELECT *, coalesce(lag(after) OVER (PARTITION BY account_id, asset ORDER BY n), 0) AS before FROM stock)),
+cut AS (
+  SELECT account_id, asset, h, lead(h) OVER (PARTITION BY account_id, asset ORDER BY h) AS next
+  FROM (SELECT account_id, asset, low AS h FROM layer UNION SELECT account_id, asset, high FROM layer)),
+slice AS (
+  SELECT l.*, c.h, c.next - c.h AS size FROM layer l
+  JOIN cut c ON c.account_id = l.account_id AND c.asset = l.asset AND c.h >= l.low AND c.h < l.high),
+newest AS (
+  SELECT s.account_id, s.refid, l.refid AS lot, sum(s.size) AS quantity
+  FROM (SELECT * FROM slice WHERE kind = 0) s
+  ASOF JOIN (SELECT * FROM slice WHERE kind = 1) l
+    ON l.account_id = s.account_id AND l.asset = s.asset AND l.h = s.h AND l.n < s.n
+  GROUP BY ALL),
+newest_basis AS (
+  SELECT n.account_id, n.refid, sum(CAST(n.quantity AS DOUBLE) * pt.price_buy) AS basis
+  FROM newest n JOIN pt ON pt.account_id = n.account_id AND pt.refid = n.lot GROUP BY ALL)"""
+
+STRATEGY_COMPARISON = "WITH " + _REPORT + "," + _NEWEST_FIRST + """
+SELECT s.account_id, s.asset_sell, CAST(year(s.time) AS INTEGER) AS year, count(*) AS sales,
+       coalesce(sum(s.buy_cost - s.sell_cost_agg), 0) AS fifo_gain,
+       coalesce(sum(CASE WHEN s.buy_fee_cost IS NOT NULL THEN s.buy_cost - coalesce(b.basis, 0) END), 0) AS lifo_gain
+FROM sales s LEFT JOIN newest_basis b ON b.account_id = s.account_id AND b.refid = s.refid
+GROUP BY ALL"""
+
+# Average cost: each pool followed event by event.
+AVERAGE_COST_GAINS = "WITH RECURSIVE " + _FIFO + "," + _PRICES + """,
+event AS (
+  SELECT e.account_id, e.asset, e.time, e.kind, e.refid, e.qty, CAST(t.amount_buy AS DOUBLE) * dp.price AS worth,
+         row_number() OVER (PARTITION BY e.account_id, e.asset ORDER BY e.time, e.kind, e.refid) AS n
+  FROM ev e JOIN tx t ON t.account_id = e.account_id AND t.refid = e.refid
+  LEFT JOIN dp ON dp.asset = t.asset_buy AND dp.time = t.time),
+pool AS (
+  SELECT account_id, asset, CAST(0 AS BIGINT) AS n, CAST(0 AS DECIMAL(38,10)) AS held, CAST(0 AS DOUBLE) AS cost,
+         CAST(0 AS DECIMAL(38,10)) AS taken, CAST(0 AS DOUBLE) AS basis
+  FROM event GROUP BY account_id, asset
+  UNION ALL
+  SELECT account_id, asset, n, held + CASE WHEN kind = 1 THEN qty ELSE -taken END,
+         CASE WHEN kind = 1 THEN cost + coalesce(worth, 0) WHEN taken = held THEN 0 ELSE cost - basis END, taken, basis
+  FROM (SELECT e.account_id, e.asset, e.n, e.kind, e.qty, e.worth, p.held, p.cost, CAST(least(e.qty, p.held) AS DECIMAL(38,10)) AS taken,
+               CASE WHEN p.held > 0 THEN p.cost * CAST(least(e.qty, p.held) AS DOUBLE) / CAST(p.held AS DOUBLE) ELSE 0 END AS basis
+        FROM pool p JOIN event e ON e.account_id = p.account_id AND e.asset = p.asset AND e.n = p.n + 1))
+SELECT e.account_id, e.refid, e.asset AS asset_sell, e.time, CAST(p.taken AS DECIMAL(28,10)) AS quantity, e.worth AS proceeds,
+       p.basis, e.worth - p.basis AS gain
+FROM event e JOIN pool p ON p.account_id = e.account_id AND p.asset = e.asset AND p.n = e.n
+WHERE e.kind = 0 AND e.asset <> 'ZEUR'"""
+
+GAINS_BY_HOLDING_PERIOD = "WITH " + _REPORT + """,
+part AS (
+  SELECT account_id, refid, asset_sell, time, amount_sell, buy_cost, quantity, sell_cost,
+         CASE WHEN time > time_founding + INTERVAL 1 YEAR THEN 'long' ELSE 'short' END AS term
+  FROM decl WHERE refid_foundings IS NOT NULL
+  UNION ALL
+  SELECT account_id, refid, asset_sell, time, amount_sell, buy_cost, -amount_sell - coalesce(sum(quantity), 0), NULL, 'unmatched'
+  FROM decl GROUP BY account_id, refid, asset_sell, time, amount_sell, buy_cost HAVING -amount_sell - coalesce(sum(quantity), 0) > 0),
+total AS (
+  SELECT account_id, asset_sell, CAST(year(time) AS INTEGER) AS year, term, CAST(sum(quantity) AS DECIMAL(38,10)) AS quantity,
+         coalesce(sum(buy_cost * CAST(quantity AS DOUBLE) / CAST(-amount_sell AS DOUBLE)), 0) AS proceeds,
+         coalesce(sum(sell_cost) FILTER (WHERE buy_cost IS NOT NULL), 0) AS basis
+  FROM part GROUP BY ALL)
+SELECT *, proceeds - basis AS gain FROM total"""
+
+# Every lot looked at on every year's end.
+REALISED_VS_UNREALISED = "WITH " + _REPORT + "," + _BARS + """,
+years AS (
+  SELECT account_id, unnest(range(min(year(time)), (SELECT max(year(time)) + 1 FROM tx))) AS year FROM tx GROUP BY account_id),
+held AS (
+  SELECT y.account_id, y.year, t.asset_buy AS asset, dp.price, make_timestamp(y.year + 1, 1, 1, 0, 0, 0) AS year_end,
+         CAST(t.amount_buy - coalesce((
+           SELECT sum(a.quantity) FROM alloc a
+           WHERE a.account_id = t.account_id AND a.refid_foundings = t.refid AND year(a.time) <= y.year), 0) AS DOUBLE) AS remaining
+  FROM years y JOIN tx t ON t.account_id = y.account_id AND year(t.time) <= y.year AND t.amount_buy > 0 AND t.asset_buy <> 'ZEUR'
+  LEFT JOIN dp ON dp.asset = t.asset_buy AND dp.time = t.time),
+valued AS (
+  SELECT h.*, b.close FROM (SELECT * FROM held WHERE remaining > 0) h
+  ASOF LEFT JOIN (SELECT *, make_timestamp(timestamp * 1000000) AS at FROM bars) b ON b.asset = h.asset AND b.at < h.year_end),
+holdings AS (
+  SELECT account_id, year, sum(remaining * price) FILTER (WHERE close IS NOT NULL) AS cost,
+         sum(remaining * close) FILTER (WHERE price IS NOT NULL) AS value,
+         count(*) FILTER (WHERE price IS NULL OR close IS NULL) AS unpriced
+  FROM valued GROUP BY ALL),
+realised AS (
+  SELECT account_id, year(time) AS year, sum(coalesce(buy_cost, 0) + coalesce(buy_fee_cost, 0) - coalesce(sell_cost_agg, 0) - coalesce(sell_fee_cost_agg, 0)) AS gain
+  FROM sales GROUP BY ALL),
+joined AS (
+  SELECT y.account_id, CAST(y.year AS INTEGER) AS year, coalesce(r.gain, 0) AS realised, coalesce(h.cost, 0) AS holdings_cost,
+         coalesce(h.value, 0) AS holdings_value, coalesce(h.value, 0) - coalesce(h.cost, 0) AS unrealised, coalesce(h.unpriced, 0) AS unpriced_lots
+  FROM years y LEFT JOIN realised r USING (account_id, year) LEFT JOIN holdings h USING (account_id, year))
+SELECT account_id, year, realised, holdings_cost, holdings_value, unrealised,
+       unrealised - coalesce(lag(unrealised) OVER (PARTITION BY account_id ORDER BY year), 0) AS unrealised_change, unpriced_lots
+FROM joined"""
+
+MISSING_HISTORY = """
+WITH leg AS (
+  SELECT *, CAST(balance - amount + fee AS DECIMAL(38,10)) AS opening, row_number() OVER () AS n
+  FROM (SELECT DISTINCT * FROM ledger_entries) WHERE txid IS NOT NULL AND balance IS NOT NULL),
+dated AS (
+  SELECT l.*, (SELECT max(e.time) FROM leg e WHERE e.account_id = l.account_id AND e.asset = l.asset AND e.time < l.time) AS before
+  FROM leg l WHERE opening IS NOT NULL)
+SELECT account_id, asset, txid, refid, time, opening, before IS NULL AS first FROM dated d
+WHERE NOT EXISTS (
+    SELECT 1 FROM leg e WHERE e.account_id = d.account_id AND e.asset = d.asset AND e.n <> d.n
+      AND e.time IN (d.time, d.before) AND e.balance = d.opening)
+  AND NOT (before IS NULL AND opening = 0)"""
+
+PRICE_TABLE_COMPLETED = "WITH " + _NEAREST + "," + _FIRST_TICKS + "," + _PRICES + """,
+asked AS (
+  SELECT r.*, m.pair, m.asset IS NOT NULL AND m.pair IS NULL AS fiat, dp.price AS saved, n.price AS close, n.time_delta AS gap,
+         n.time_nearest AS bar_time
+  FROM requests r LEFT JOIN pair_map m ON m.asset = r.asset LEFT JOIN dp ON dp.asset = r.asset AND dp.time = r.time
+  LEFT JOIN nearest_prices n ON n.refid = r.refid AND n.asset = r.asset AND n.time = r.time),
+found AS (
+  SELECT a.*, f.price AS traded, f.time - a.timestamp AS trade_gap, abs(epoch(a.bar_time) - a.timestamp) AS bar_gap
+  FROM asked a ASOF LEFT JOIN first_ticks f ON f.pair = a.pair AND f.minute >= a.timestamp),
+chosen AS (
+  SELECT *, CASE WHEN fiat THEN 'fiat' WHEN saved IS NOT NULL THEN 'saved'
+                 WHEN traded IS NOT NULL AND (close IS NULL OR trade_gap <= bar_gap) THEN 'trade'
+                 WHEN close IS NOT NULL THEN 'bar' END AS source
+  FROM found)
+SELECT refid, time, asset,
+       CASE source WHEN 'fiat' THEN 1.0 WHEN 'saved' THEN saved WHEN 'trade' THEN traded WHEN 'bar' THEN close END AS price,
+       CASE WHEN source = 'bar' THEN gap END AS time_delta, CASE WHEN source = 'bar' THEN bar_time ELSE time END AS time_nearest, source
+FROM chosen"""
+
+PRICE_FETCH_LIST = "WITH " + _REQUESTS + "," + _PRICES + ", decoded AS (" + TICK_DECODE + """)
+SELECT m.pair, r.timestamp AS since, count(*) AS requests
+FROM requests r JOIN pair_map m ON m.asset = r.asset AND m.pair IS NOT NULL
+WHERE NOT EXISTS (SELECT 1 FROM dp WHERE dp.asset = r.asset AND dp.time = r.time)
+  AND NOT EXISTS (SELECT 1 FROM tick_payloads p JOIN decoded d ON d.request_id = p.request_id
+                  WHERE p.pair = m.pair AND p.since = r.timestamp AND d.price IS NOT NULL)
+GROUP BY ALL"""
+
 # Query name -> reference SQL. Jobs that write tables return the rows of the
 # query they save, so they share that query's SQL.
 REFERENCE_SQL = {
@@ -621,6 +760,13 @@ REFERENCE_SQL = {
     "dropped_fees": DROPPED_FEES,
     "year_end_holdings": YEAR_END_HOLDINGS,
     "report_export": REPORT_EXPORT,
+    "strategy_comparison": STRATEGY_COMPARISON,
+    "average_cost_gains": AVERAGE_COST_GAINS,
+    "gains_by_holding_period": GAINS_BY_HOLDING_PERIOD,
+    "realised_vs_unrealised": REALISED_VS_UNREALISED,
+    "missing_history": MISSING_HISTORY,
+    "price_table_completed": PRICE_TABLE_COMPLETED,
+    "price_fetch_list": PRICE_FETCH_LIST,
     "tick_decode": TICK_DECODE,
     "tick_payload_ingest": TICK_DECODE,
 }

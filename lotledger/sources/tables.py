@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,26 +59,56 @@ def read_bar_sources(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bar_sources")
 
 
+def _read_csv(spark: SparkSession, path: str, texts: tuple[str, ...] = ()) -> DataFrame:
+    """CSV files with a header at any depth under ``path``, as text; empty fields, quoted or not, are null.
+
+    Quoted empty fields of the columns ``texts`` are empty text instead. All files must have the same header, or the read fails. Quotes inside a
+    quoted field are doubled, as in the exchange's exports.
+    """
+    options = {"header": True, "escape": '"', "nullValue": None, "recursiveFileLookup": True, "enforceSchema": False}
+    raw = spark.read.options(**options).csv(path)
+    filled = [F.col(f"`{c}`") if c in texts else F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in raw.columns]
+    return raw.select(*filled, F.col("_metadata.file_path").alias("_file"))
+
+
+def _below(root: str, path: Column) -> Column:
+    """The path of a scanned file relative to ``root``, with its name's own characters."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    prefix = "file:" + os.path.abspath(root).rstrip("/") + "/" if "://" not in root else root.rstrip("/") + "/"
+    return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 20)).otherwise(plain)
+
+
 def read_ledger_csv(spark: SparkSession, path: str, account_id: int | None = None) -> DataFrame:
-    """A ledger export as CSV with a header row, read with the fixed ledger schema.
+    """Ledger exports as CSV with a header row, read with the fixed ledger schema.
 
     An exchange's own export names no account, so its ``account_id`` is an
-    argument; it is required when the file has no such column. Blank ids
-    and quantities, quoted or not, are read as null, as on pending entries.
+    argument; it is required when the file has no such column. Empty fields,
+    quoted or not, are read as null, as on pending entries; only the type, subtype
+    and class of an entry may be empty text.
     """
-    raw = spark.read.option("header", True).option("nullValue", None).csv(path)
+    raw = _read_csv(spark, path, texts=("type", "subtype", "aclass"))
     if account_id is not None:
         raw = raw.withColumn("account_id", F.lit(account_id).cast("long"))
     elif "account_id" not in raw.columns:
         raise ValueError("the ledger file names no account: pass account_id")
-    blank = {c: F.when(F.trim(c) != "", F.col(c)) for c in ("txid", "refid", "asset", "amount", "fee", "balance")}
-    return _typed(raw.withColumns(blank), schemas.LEDGER)
+    return _typed(raw, schemas.LEDGER)
+
+
+def read_ledger_exports(spark: SparkSession, root: str, account_pattern: str = r"account_id=(\d+)") -> DataFrame:
+    """All accounts' ledger exports at any depth under ``root``, in one scan.
+
+    An account may have any number of files. Its id is the first group of
+    ``account_pattern`` in the file's path below ``root``; rows of files without a
+    match get a null ``account_id``.
+    """
+    raw = _read_csv(spark, root)
+    account = F.regexp_extract(_below(root, F.col("_file")), account_pattern, 1).try_cast("long")
+    return _typed(raw.withColumn("account_id", account), schemas.LEDGER)
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """A saved price CSV; an unnamed leading index column, if present, is dropped."""
-    raw = spark.read.option("header", True).option("nullValue", None).csv(path)
-    return _typed(raw, schemas.PRICE_TABLE)
+    return _typed(_read_csv(spark, path), schemas.PRICE_TABLE)
 
 
 def read_bar_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
@@ -90,10 +120,23 @@ def read_bar_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     """
     files = spark.read.schema(schemas.BAR_FILE).option("header", False)
     raw = files.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).csv(root)
-    prefix = "file:" + os.path.abspath(root).rstrip("/") + "/" if "://" not in root else root.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
-    return raw.select(name.alias("file_name"), *[f.name for f in schemas.BAR_FILE.fields])
+    return raw.select(_below(root, F.col("_metadata.file_path")).alias("file_name"), *[f.name for f in schemas.BAR_FILE.fields])
+
+
+def with_source_names(bars: DataFrame, bar_sources: DataFrame) -> DataFrame:
+    """Bars read from files, with ``file_name`` as ``bar_sources`` has it, wherever the files lie.
+
+    A file belongs to the source whose name its path ends with. Where no other
+    source has the same last part, that part alone decides, so files may also have
+    been moved out of their folders. Files of no source are left out.
+    """
+    last = F.element_at(F.split("file_name", "/"), -1)
+    names = bar_sources.select("file_name").distinct().select(F.col("file_name").alias("known"), last.alias("last"))
+    alone = names.groupBy("last").agg(F.count("*").alias("sharing"))
+    names = names.join(alone, "last")
+    ends = F.concat(F.lit("/"), "file_name").endswith(F.concat(F.lit("/"), "known"))
+    found = bars.withColumn("last", last).join(F.broadcast(names), "last").where((F.col("sharing") == 1) | ends)
+    return found.select(F.col("known").alias("file_name"), *[c for c in bars.columns if c != "file_name"])
 
 
 def saved_price_table(saved_prices: DataFrame) -> DataFrame:

@@ -19,15 +19,17 @@ TICK_COLUMNS = [
 ]
 REJECT_COLUMNS = ["request_id", "pair", "reason"]
 CURSOR_KEY = "last"
+#: Spark also reads single quotes and NaN, which are not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
     # Read as the only element of a list, so that text after the object makes the body unparseable.
-    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>")
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>", _STRICT)
     top = F.when(F.size("_whole") == 1, F.col("_whole")[0])
-    result = F.from_json(F.try_element_at(F.col("_top"), F.lit("result")), "map<string,string>")
+    result = F.from_json(F.try_element_at(F.col("_top"), F.lit("result")), "map<string,string>", _STRICT)
     first_key = F.try_element_at(F.filter(F.map_keys(F.col("_res")), lambda k: k != CURSOR_KEY), F.lit(1))
-    trades = F.from_json(F.try_element_at(F.col("_res"), F.col("_key")), "array<array<string>>")
+    trades = F.from_json(F.try_element_at(F.col("_res"), F.col("_key")), "array<array<string>>", _STRICT)
     reason = (
         F.when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), "empty")
         .when(F.col("_top").isNull(), "unparseable")
@@ -74,6 +76,7 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     return _parsed(payloads).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def ticks_as_trades(decoded: DataFrame) -> DataFrame:
-    """Decoded ticks in the shape of the archived trade table."""
-    return decoded.select("pair", "id", "price", "volume", "time", "buy_sell", "market_limit", "misc")
+def answered_requests(payloads: DataFrame) -> DataFrame:
+    """The distinct (pair, since) whose responses hold at least one price."""
+    asked = payloads.select("request_id", F.struct("pair", "since").alias("pair"), "body")
+    return decode_ticks(asked).where("price is not null").select("pair.pair", "pair.since").distinct()

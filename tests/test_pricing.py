@@ -83,3 +83,22 @@ def test_time_keys_ignore_the_session_time_zone(spark):
             assert [r.gap for r in rows] == [0, 53, 0, 0], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_trades_of_one_time_are_taken_in_the_order_of_their_ties(spark):
+    rows = [("etheur", 60.0, 5, 2, 0, 7.0), ("etheur", 60.0, 5, 1, 3, 9.0), ("etheur", 60.0, 6, 0, 0, 1.0)]
+    ticks = spark.createDataFrame(rows, "pair string, time double, id long, request_id long, position int, price double")
+    assert pricing.earliest_tick_per_minute(ticks, ("id", "request_id", "position")).first().price == 9.0
+
+
+def test_gaps_are_filled_from_the_nearer_market_record(spark, requests, pair_map):
+    start = int(_epoch(DAY.replace(hour=10)))
+    bars = spark.createDataFrame([("XETH", start - 60, 5.0), ("XETH", start + 120, 6.0), ("DOT", start + 600, 7.0)], "asset string, timestamp long, close double")
+    ticks = spark.createDataFrame([("etheur", start + 60.0, 1, 8.0)], "pair string, time double, id long, price double")
+    saved = spark.createDataFrame([("EUR.HOLD", DAY, 3.0)], "asset string, time timestamp_ntz, price double")
+    rows = pricing.completed_prices(requests, saved, pair_map, ticks, bars, blocks=2).collect()
+    got = {r.refid: (r.source, r.price, r.time_delta) for r in rows}
+    assert got == {"R1": ("trade", 8.0, None), "R2": ("trade", 8.0, None), "R3": ("fiat", 1.0, None), "R4": ("bar", 7.0, -600), "R5": ("fiat", 1.0, None)}
+    late = ticks.withColumn("time", ticks.time + 60)
+    got = {r.refid: (r.source, r.price, r.time_delta) for r in pricing.completed_prices(requests, saved.limit(0), pair_map, late, bars).collect()}
+    assert got["R1"] == ("bar", 5.0, 90) and got["R2"] == ("trade", 8.0, None)

@@ -34,3 +34,19 @@ def test_text_after_the_response_makes_it_unusable(spark):
     rows = spark.createDataFrame([(1, "xbteur", good), (2, "xbteur", good + " <html>"), (3, "xbteur", good + "," + good)], "request_id long, pair string, body string")
     assert [r.request_id for r in ticks_json.decode_ticks(rows).collect()] == [1]
     assert sorted((r.request_id, r.reason) for r in ticks_json.payload_rejects(rows).collect()) == [(2, "unparseable"), (3, "unparseable")]
+
+
+def test_only_strict_json_is_usable(spark):
+    """Made-up responses: single quotes and a bare NaN are not JSON."""
+    good = '{"error":[],"result":{"K":[["100.0","1.0",60.5,"b","l","",1]],"last":"1"}}'
+    bodies = [(1, good), (2, good.replace('"', "'")), (3, good.replace("60.5", "NaN")), (4, good.replace('"K"', "'K'"))]
+    rows = spark.createDataFrame([(i, "xbteur", b) for i, b in bodies], "request_id long, pair string, body string")
+    assert [r.request_id for r in ticks_json.decode_ticks(rows).collect()] == [1]
+    assert sorted(r.request_id for r in ticks_json.payload_rejects(rows).collect()) == [2, 3, 4]
+
+
+def test_minutes_are_answered_only_by_responses_with_a_price(spark):
+    good = '{"error":[],"result":{"K":[["100.0","1.0",60.5,"b","l","",1]],"last":"1"}}'
+    bodies = [(1, 60, good), (2, 120, EMPTY_LIST), (3, 180, BAD_FIELD), (4, 240, ERROR), (5, 120, good), (6, 60, TRUNCATED)]
+    rows = spark.createDataFrame([(i, "etheur", s, b) for i, s, b in bodies], "request_id long, pair string, since long, body string")
+    assert sorted(map(tuple, ticks_json.answered_requests(rows).collect())) == [("etheur", 60), ("etheur", 120)]
