@@ -61,8 +61,12 @@ def lot_events(tx: DataFrame) -> DataFrame:
 
 def allocations_detail(tx: DataFrame, blocks: int | None = None) -> DataFrame:
     """Allocation rows with the sale's ``amount_sell`` kept for share computations."""
+    return match_events(lot_events(tx), blocks)
+
+
+def match_events(ev: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Allocation rows of lots and sales given as ``lot_events``."""
     keys = ["account_id", "asset"]
-    ev = lot_events(tx)
     is_lot = F.col("kind") == LOT
     supply = F.when(is_lot, F.col("qty")).otherwise(F.lit(0)).cast(QTY)
     demand = F.when(is_lot, F.lit(0)).otherwise(F.col("qty")).cast(QTY)
