@@ -69,7 +69,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def fit(model: LanguageModel, rows: list, epochs: int = 3, alpha: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> LanguageModel:
     """FTRL-proximal over (features, values, language number); every fifth row sets the temperature."""
-    z = np.zeros((FEATURES, len(model.languages)))
+    z = np.zeros((FEATURES, len(model.languages)), np.float32)
     n = np.zeros_like(z)
     train, check = [r for i, r in enumerate(rows) if i % 5], rows[::5]
     for _ in range(epochs):
@@ -83,7 +83,9 @@ def fit(model: LanguageModel, rows: list, epochs: int = 3, alpha: float = 1.0, l
             z[at] = za + g - (grown - np.sqrt(na)) / alpha * w
             n[at] = na + g * g
             model.bias -= 0.01 * p
-    model.weights = np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / alpha + l2), 0.0)
+    for rows_of in np.array_split(np.arange(FEATURES), 64):
+        za, na = z[rows_of], n[rows_of]
+        model.weights[rows_of] = np.where(np.abs(za) > l1, (np.sign(za) * l1 - za) / ((1 + np.sqrt(na)) / alpha + l2), 0.0)
     scored = [(model.logits(at, values), language) for at, values, language in check]
     loss = {t: -sum(np.log(softmax(s / t)[y] + 1e-12) for s, y in scored) for t in np.geomspace(0.05, 5, 25)}
     model.temperature = float(min(loss, key=loss.get)) if scored else 1.0
@@ -91,18 +93,19 @@ def fit(model: LanguageModel, rows: list, epochs: int = 3, alpha: float = 1.0, l
 
 
 def train(
-    docs: DataFrame, sample_rows: int = 6000, max_languages: int = 200, seed: int = 3, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, sample_rows: int = 6000, least_rows: int = 20, seed: int = 3, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
     """Fit on the given documents; rows without text or language teach nothing.
 
     Document frequencies cover all rows. The weights come from about
-    ``sample_rows`` rows, spread evenly over the ``max_languages`` commonest languages.
+    ``sample_rows`` rows, spread evenly over all languages, but from ``least_rows``
+    of each at least, if there are as many. The model takes 128 KB per language.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     known = known.where("text is not null and lang is not null")
-    per_lang = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    per_lang = known.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in per_lang)
-    model = LanguageModel(languages, np.ones(FEATURES), np.zeros((FEATURES, len(languages))), np.zeros(len(languages)))
+    model = LanguageModel(languages, np.ones(FEATURES), np.zeros((FEATURES, len(languages)), np.float32), np.zeros(len(languages)))
     if not languages:
         return model
 
@@ -128,14 +131,15 @@ def train(
             parts = [pa.array([x.astype(k).tobytes() for x in xs], pa.binary()) for xs, k in zip(zip(*pairs), ("i4", "f4"))] if pairs else [pa.array([], pa.binary())] * 2
             yield pa.RecordBatch.from_arrays([*parts, batch.column(1)], names=["at", "x", "lang"])
 
-    share = {r["lang"]: sample_rows / len(languages) / r["count"] for r in per_lang}
+    each = max(sample_rows / len(languages), least_rows)
+    share = {r["lang"]: each / r["count"] for r in per_lang}
     place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    wanted = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    chosen = known.where(place < F.coalesce(wanted[F.col("lang")], F.lit(0.0))).select("text", "lang")
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(list(share.items()), "lang string, share double"))
+    chosen = known.withColumn("place", place).join(wanted, "lang").where("place < share").select("text", "lang")
     number = {x: i for i, x in enumerate(languages)}
     rows = [
         (np.frombuffer(r["at"], "i4"), np.frombuffer(r["x"], "f4").astype(float), number[r["lang"]])
-        for r in chosen.mapInArrow(features, "at binary, x binary, lang string").limit(2 * sample_rows).collect()
+        for r in chosen.mapInArrow(features, "at binary, x binary, lang string").limit(int(2 * each * len(languages))).collect()
     ]
     return fit(model, [rows[i] for i in np.random.default_rng(seed).permutation(len(rows))])
 

@@ -1,11 +1,12 @@
-"""Pack tokenised documents into training sequences of one context size.
+"""Pack tokenised documents into training sequences of several context sizes.
 
 Documents are cut into full windows and a rest. Rests are routed by length to
-tiers of context sizes (more than half a window, more than a quarter, and so
-on). The longest tier opens windows first, and each window's gap is filled with
-the longest rest that still fits, so shorter tiers serve as filling for longer
-ones and then fill windows of their own. Windows are dealt to step groups so
-that every group carries nearly the same number of tokens.
+tiers of context sizes: the window, half of it, and so on. Each tier is packed
+into sequences of its size, the longest tier first, and shorter rests fill the
+gaps of longer sequences. A sequence of a shorter context needs no padding,
+because only exactly full ones stay; the others are joined to whole windows.
+Sequences are dealt to step groups so that every group carries nearly the same
+number of tokens.
 
 Only lengths travel: texts are tokenised where they are read, and the packing
 itself works on groups of a fixed number of pieces.
@@ -141,14 +142,18 @@ def cut_documents(
 
 
 def fill_windows(lengths: list[int], window: int = 4096, tiers: int = 4) -> list[list[int]]:
-    """Place pieces (given by length) into windows; returns the piece numbers of each window.
+    """Place pieces (given by length) into sequences; returns the piece numbers of each.
 
-    Tiers go from the longest to the shortest, and gaps take the longest piece that fits.
+    A piece belongs to the smallest context that holds it, of ``window``, half of
+    it, and so on for ``tiers`` sizes. Tiers are packed from the longest on, each
+    into sequences of its own size, whose gaps take the longest shorter piece that
+    fits. Sequences of a shorter context stay only if they are exactly full. The
+    others are joined to sequences of ``window``, so padding arises at that size alone.
     """
     waiting: dict[int, list[int]] = {}
     for piece, length in enumerate(lengths):
         waiting.setdefault(length, []).append(piece)
-    sizes, windows = sorted(waiting), []
+    sizes, done, partly = sorted(waiting), [], []
 
     def take(at: int) -> int:
         length = sizes[at]
@@ -158,14 +163,16 @@ def fill_windows(lengths: list[int], window: int = 4096, tiers: int = 4) -> list
         return piece
 
     for tier in range(tiers):
-        least = window >> (tier + 1) if tier < tiers - 1 else 0
+        context = window >> tier
+        least = context // 2 if tier < tiers - 1 else 0
         while sizes and sizes[-1] > least:
-            gap = window - sizes[-1]
-            windows.append([take(len(sizes) - 1)])
+            gap, sequence = context - sizes[-1], [take(len(sizes) - 1)]
             while gap and (at := bisect_right(sizes, gap)):
                 gap -= sizes[at - 1]
-                windows[-1].append(take(at - 1))
-    return windows
+                sequence.append(take(at - 1))
+            (partly if tier and gap else done).append(sequence)
+    joined = fill_windows([sum(lengths[i] for i in part) for part in partly], window, 1) if partly else []
+    return done + [[i for part in sequence for i in partly[part]] for sequence in joined]
 
 
 def pack_documents(
@@ -175,6 +182,7 @@ def pack_documents(
     end_id: int = 2,
     group_pieces: int = 20_000,
     windows_per_step: int = 64,
+    tiers: int = 4,
     keep_ids: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -194,7 +202,7 @@ def pack_documents(
     def place(group: pd.DataFrame) -> pd.DataFrame:
         first = int(group["group"].iloc[0]) << 32
         lengths = group["length"].tolist()
-        windows = fill_windows(lengths, window)
+        windows = fill_windows(lengths, window, tiers)
         steps = -(-len(windows) // windows_per_step)
         fullest = sorted(windows, key=lambda w: -sum(lengths[i] for i in w))
         rows, places = [], []

@@ -34,24 +34,27 @@ def best_passages(places: list[int], gains: list[float], cost: float) -> list[tu
     ``places`` are the positions of words with positive ``gains``; each word in
     between costs ``cost``. Passages are kept as a list with the running total
     before and after each; a new one joins earlier ones while that raises its score.
+    Each passage also names the last one that started from a lower total. A search
+    for such a passage follows these links and passes over any passage only once,
+    so the time grows in proportion to the words.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, gain in zip(places, gains):
         total -= cost * (place - last - 1)
         start, before = place, total
         total += gain
-        last = place
+        last, at = place, len(found) - 1
         while True:
-            at = len(found) - 1
             while at >= 0 and found[at][2] >= before:
-                at -= 1
+                at = found[at][4]
             if at < 0 or found[at][3] >= total:
                 break
-            start, before = found[at][0], found[at][2]
+            start, before, lower = found[at][0], found[at][2], found[at][4]
             del found[at:]
-        found.append((start, place, before, total))
-    return [(a, b, after - before) for a, b, before, after in found]
+            at = lower
+        found.append((start, place, before, total, at))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _plain(word: str) -> str:

@@ -282,3 +282,69 @@ def test_small_edits_keep_most_signatures_in_any_text(spark):
     docs = spot_signatures.with_signatures(spot_signatures.with_signatures(docs, "text", "a"), "cut", "b")
     got = {r["name"]: r["alike"] for r in docs.select("name", spot_signatures.likeness(docs["a"], docs["b"]).alias("alike")).collect()}
     assert min(got.values()) > 0.8, got
+
+
+def _best_by_definition(scores):
+    """Maximal passages: the best-scoring run of words, then those of the rest on either side."""
+    totals = [0.0]
+    for x in scores:
+        totals.append(totals[-1] + x)
+    best = max(((totals[b] - totals[a], a - b, -a, a, b) for b in range(len(totals)) for a in range(b)), default=(0,))
+    if best[0] <= 1e-9:
+        return []
+    a, b = best[3:]
+    return _best_by_definition(scores[:a]) + [(a, b - 1, best[0])] + [(b + i, b + j, s) for i, j, s in _best_by_definition(scores[b:])]
+
+
+def test_passages_equal_those_found_by_definition():
+    rng = np.random.default_rng(8)
+    for _ in range(150):
+        gains = np.where(rng.random(40) < 0.4, rng.random(40) * 3, 0.0)
+        places = np.flatnonzero(gains)
+        found = toxicity.best_passages(places.tolist(), gains[places].tolist(), 0.7)
+        expected = _best_by_definition(np.where(gains > 0, gains, -0.7).tolist())
+        assert [p[:2] for p in found] == [p[:2] for p in expected]
+        assert [p[2] for p in found] == pytest.approx([p[2] for p in expected])
+
+
+def test_passage_search_takes_time_in_proportion_to_the_words():
+    from time import process_time
+
+    def seconds(count):
+        start = process_time()
+        toxicity.best_passages(list(range(0, 900 * count, 900)), [3.0] * count, 0.02)
+        return process_time() - start
+
+    assert seconds(200_000) < 60 * max(seconds(20_000), 0.01)
+
+
+def test_tiers_give_full_sequences_of_shorter_contexts():
+    lengths = np.random.default_rng(4).integers(1, 4097, 6000).tolist() + np.random.default_rng(5).integers(1, 300, 6000).tolist()
+    for tiers in (1, 3, 4):
+        packed = packing.fill_windows(lengths, 4096, tiers)
+        assert sorted(i for s in packed for i in s) == list(range(len(lengths)))
+        totals = [sum(lengths[i] for i in s) for s in packed]
+        shorter = [t for t in totals if t in (2048, 1024, 512)]
+        assert max(totals) <= 4096 and (len(shorter) > 100) == (tiers > 1)
+        assert sum(4096 - t for t in totals if t & (t - 1)) < 0.01 * sum(lengths)
+
+
+def test_rare_languages_are_learned_among_many(spark):
+    # Made-up languages, each with letters of its own; the last has two documents.
+    def text(language, n):
+        return " ".join("".join(chr(0x4E00 + 20 * language + (n + i * j) % 20) for j in range(5)) for i in range(30))
+
+    rows = [(language * 10 + n, text(language, n), f"l{language}") for language in range(201) for n in range(2 if language == 200 else 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs)
+    assert len(model.languages) == 201
+    assert model.predict(text(200, 7))[0] == "l200" and model.predict(text(3, 7))[0] == "l3"
+
+
+def test_written_shards_hold_every_row_once(spark, odd, tmp_path):
+    docs = odd.withColumnsRenamed({"size": "slot", "words": "shard"})
+    sharding.write_shards(docs, str(tmp_path / "shards"), shards=3)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert back.columns == [*(c if c != "shard" else "shard_" for c in docs.columns), "shard"]
+    assert Counter(map(tuple, back.drop("shard").collect())) == Counter(map(tuple, docs.collect()))
+    assert {r["count"] for r in back.groupBy("shard").count().collect()} == {4}
