@@ -243,3 +243,31 @@ def missing_history(raw: DataFrame, blocks: int | None = None) -> DataFrame:
     first = F.col("before").isNull()
     rows = checked.where(unexplained & ~(first & (F.col("opening") == 0)))
     return rows.select("account_id", "asset", "txid", "refid", "time", "opening", first.alias("first"))
+
+
+def stock_reconciliation(settled: DataFrame, tx: DataFrame, alloc: DataFrame) -> DataFrame:
+    """Per account and asset, what sets the unsold lots apart from the ledger's own balance of its legs.
+
+    ``lots - net = fees + unpaired_out - unpaired_in + shortfall`` holds exactly in
+    every row. Lots ignore fees, and legs outside any transaction (withdrawals, and
+    refids that cannot be paired); sales beyond the lots at hand take nothing. All
+    parts are plain sums, so legs, transactions and allocations are stacked and
+    added up in one aggregate.
+    """
+    buy, amount = F.col("operation") == BUY, F.col("amount")
+    legs = settled.select(
+        "account_id", "asset", (amount - F.col("fee")).alias("net"), F.col("fee").alias("fees"),
+        F.when(~buy, -amount).alias("out"), F.when(buy, amount).alias("in"),
+    )
+    bought = tx.select("account_id", F.col("asset_buy").alias("asset"), F.col("amount_buy").alias("bought"))
+    sold = tx.where("asset_sell is not null").select("account_id", F.col("asset_sell").alias("asset"), (-F.col("amount_sell")).alias("sold"))
+    rows = legs
+    for part in (bought, sold, alloc.select("account_id", "asset", F.col("quantity").alias("matched"))):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    names = ("net", "fees", "out", "in", "bought", "sold", "matched")
+    sums = rows.groupBy("account_id", "asset").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(36,10)").alias(c) for c in names])
+    results = {
+        "lots": F.col("bought") - F.col("matched"), "net": F.col("net"), "fees": F.col("fees"), "unpaired_out": F.col("out") - F.col("sold"),
+        "unpaired_in": F.col("in") - F.col("bought"), "shortfall": F.col("sold") - F.col("matched"),
+    }
+    return sums.select("account_id", "asset", *[c.cast("decimal(38,10)").alias(n) for n, c in results.items()])

@@ -278,6 +278,36 @@ def completed_prices(
     )
 
 
+def prices_from_own_trades(usable: DataFrame, tx: DataFrame, pair_map: DataFrame, fiat: str = FIAT, blocks: int | None = None) -> DataFrame:
+    """Prices of assets without a market pair, from the accounts' own trades against euros.
+
+    Each asset and ledger time takes the asset's euro trades at the nearest time, of
+    any account and however far away; a tie goes to the earlier time. The price is
+    all their euros over all their units. Staked codes share the trades of the
+    asset itself. Assets without such trades get a null price.
+    """
+    plain = F.regexp_replace("asset", r"\.S$", "")
+    asked = usable.select("asset", "time").distinct().join(F.broadcast(pair_map.select("asset")), "asset", "left_anti").withColumn("plain", plain)
+    bought = F.col("asset_sell") == fiat
+    euro = tx.where((bought != (F.col("asset_buy") == fiat)) & (F.col("amount_buy") != 0) & (F.col("amount_sell") != 0))
+    euro = euro.select(
+        F.when(bought, F.col("asset_buy")).otherwise(F.col("asset_sell")).alias("asset"), "time",
+        F.abs(F.when(bought, F.col("amount_sell")).otherwise(F.col("amount_buy"))).alias("euros"),
+        F.abs(F.when(bought, F.col("amount_buy")).otherwise(F.col("amount_sell"))).alias("units"),
+    )
+    sums = euro.groupBy(plain.alias("plain"), "time").agg(F.sum("euros").alias("euros"), F.sum("units").alias("units"), F.count("*").alias("trades"))
+    price = F.col("euros").cast("double") / F.col("units").cast("double")
+    trade = F.struct("time", price.alias("price"), "trades").alias("trade")
+    times = asked.select("plain", "time").distinct().select("plain", "time", F.lit(1).alias("kind"))
+    axis = sums.select("plain", "time", F.lit(0).alias("kind"), trade).unionByName(times, allowMissingColumns=True)
+    aggs = [RunningAgg("before", "last", F.col("trade")), RunningAgg("after", "last", F.col("trade"), reverse=True)]
+    found = ordered_scan(axis, ["plain"], ["time", "kind"], aggs, blocks).where("kind = 1")
+    at, before, after = (epoch_micros(F.col(c)) for c in ("time", "before.time", "after.time"))
+    nearest = F.when(F.col("after").isNull() | (at - before <= after - at), F.col("before")).otherwise(F.col("after"))
+    rows = asked.join(found.select("plain", "time", nearest.alias("near")), ["plain", "time"])
+    return rows.select("asset", "time", "near.price", F.col("near.time").alias("time_nearest"), F.coalesce("near.trades", F.lit(0)).alias("trades"))
+
+
 def unpriced_minutes(requests: DataFrame, saved: DataFrame, pair_map: DataFrame) -> DataFrame:
     """Each (pair, since) whose trades could price requests without a saved price, with the number of those requests."""
     pairs = F.broadcast(pair_map.where("pair is not null").select("asset", "pair"))

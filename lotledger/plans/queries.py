@@ -213,6 +213,13 @@ def price_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.price_staleness(price_nearest_asof(spark, folder))
 
 
+def unlisted_asset_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: write prices of assets without a market pair, taken from the accounts' own trades against euros."""
+    m = _model(spark, folder)
+    table = pricing.prices_from_own_trades(m.usable, m.saved_transactions, tables.read_pair_map(spark, folder))
+    return sinks.write_table(table, f"{run_folder(spark, 'unlisted_asset_prices')}/prices")
+
+
 def price_fetch_list(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs and minutes whose trades still have to be fetched to price the ledger, with the requests each serves."""
     wanted = pricing.unpriced_minutes(_model(spark, folder).requests, _saved(spark, folder), tables.read_pair_map(spark, folder))
@@ -343,6 +350,17 @@ def realised_vs_unrealised(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and asset, why the unsold lots differ from what the ledger says is held."""
+    m = _model(spark, folder)
+    return ledger.stock_reconciliation(m.settled, m.saved_transactions, m.allocations)
+
+
+def portfolio_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, what each account was worth, next to what had been paid into it."""
+    return market.portfolio_history(_model(spark, folder).usable, tables.read_pair_map(spark, folder), bars_tagged(spark, folder))
+
+
 # Staking
 
 

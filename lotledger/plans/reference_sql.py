@@ -699,6 +699,63 @@ WHERE NOT EXISTS (SELECT 1 FROM dp WHERE dp.asset = r.asset AND dp.time = r.time
                   WHERE p.pair = m.pair AND p.since = r.timestamp AND d.price IS NOT NULL)
 GROUP BY ALL"""
 
+STOCK_RECONCILIATION = "WITH " + _FIFO + """,
+lot AS (
+  SELECT t.account_id, t.asset_buy AS asset, t.amount_buy - coalesce(sum(a.quantity), 0) AS remaining
+  FROM tx t LEFT JOIN alloc a ON a.account_id = t.account_id AND a.refid_foundings = t.refid
+  WHERE t.amount_buy > 0 GROUP BY t.account_id, t.refid, t.asset_buy, t.amount_buy),
+gap AS (
+  SELECT t.account_id, t.asset_sell AS asset, -t.amount_sell - coalesce(sum(a.quantity), 0) AS missing
+  FROM tx t LEFT JOIN alloc a ON a.account_id = t.account_id AND a.refid = t.refid
+  WHERE t.asset_sell IS NOT NULL GROUP BY t.account_id, t.refid, t.asset_sell, t.amount_sell),
+leg AS (
+  SELECT s.account_id, s.asset, sum(s.amount - s.fee) AS net, sum(s.fee) AS fees,
+         sum(-s.amount) FILTER (WHERE s.operation = 'sell' AND t.refid IS NULL) AS unpaired_out,
+         sum(s.amount) FILTER (WHERE s.operation = 'buy' AND t.refid IS NULL) AS unpaired_in
+  FROM settled s LEFT JOIN tx t ON t.account_id = s.account_id AND t.refid = s.refid GROUP BY ALL)
+SELECT account_id, asset, coalesce((SELECT sum(remaining) FROM lot WHERE lot.account_id = leg.account_id AND lot.asset = leg.asset), 0) AS lots,
+       net, fees, coalesce(unpaired_out, 0) AS unpaired_out, coalesce(unpaired_in, 0) AS unpaired_in,
+       coalesce((SELECT sum(missing) FROM gap WHERE gap.account_id = leg.account_id AND gap.asset = leg.asset), 0) AS shortfall
+FROM leg"""
+
+UNLISTED_ASSET_PRICES = "WITH " + _TX + """,
+asked AS (
+  SELECT DISTINCT asset, time, regexp_replace(asset, '\\.S$', '') AS plain FROM usable WHERE asset NOT IN (SELECT asset FROM pair_map)),
+euro AS (
+  SELECT regexp_replace(asset_buy, '\\.S$', '') AS plain, time, abs(amount_sell) AS euros, abs(amount_buy) AS units FROM tx
+  WHERE asset_sell = 'ZEUR' AND asset_buy <> 'ZEUR' AND amount_buy <> 0 AND amount_sell <> 0
+  UNION ALL
+  SELECT regexp_replace(asset_sell, '\\.S$', ''), time, abs(amount_buy), abs(amount_sell) FROM tx
+  WHERE asset_buy = 'ZEUR' AND asset_sell <> 'ZEUR' AND amount_buy <> 0 AND amount_sell <> 0),
+traded AS (
+  SELECT plain, time, CAST(sum(euros) AS DOUBLE) / CAST(sum(units) AS DOUBLE) AS price, count(*) AS trades FROM euro GROUP BY plain, time),
+ranked AS (
+  SELECT a.asset, a.time, t.price, t.time AS time_nearest, coalesce(t.trades, 0) AS trades,
+         row_number() OVER (PARTITION BY a.asset, a.time ORDER BY abs(epoch_us(t.time) - epoch_us(a.time)), t.time) AS n
+  FROM asked a LEFT JOIN traded t ON t.plain = a.plain)
+SELECT asset, time, price, time_nearest, trades FROM ranked WHERE n = 1"""
+
+# Holdings and payments added up anew for every month.
+PORTFOLIO_HISTORY = "WITH " + _LEDGER + "," + _BARS + """,
+leg AS (SELECT u.*, p.asset IS NOT NULL AND p.pair IS NULL AS fiat FROM usable u LEFT JOIN pair_map p ON p.asset = u.asset WHERE txid IS NOT NULL),
+close AS (SELECT asset, make_timestamp(timestamp * 1000000) AS at, close FROM bars),
+months AS (
+  SELECT account_id, unnest(generate_series(date_trunc('month', min(time)), (SELECT max(time) FROM leg), INTERVAL 1 MONTH)) AS month
+  FROM leg GROUP BY account_id),
+held AS (
+  SELECT m.account_id, m.month, m.month + INTERVAL 1 MONTH AS month_end, l.asset, l.fiat, sum(l.amount - l.fee) AS quantity
+  FROM months m JOIN leg l ON l.account_id = m.account_id AND l.time < m.month + INTERVAL 1 MONTH GROUP BY ALL),
+valued AS (
+  SELECT h.*, CASE WHEN h.fiat THEN 1.0 ELSE c.close END AS worth
+  FROM held h ASOF LEFT JOIN close c ON c.asset = h.asset AND c.at < h.month_end),
+payment AS (
+  SELECT l.account_id, l.time, CAST(l.amount AS DOUBLE) * CASE WHEN l.fiat THEN 1.0 ELSE c.close END AS paid
+  FROM (SELECT * FROM leg WHERE type IN ('deposit', 'withdrawal')) l ASOF LEFT JOIN close c ON c.asset = l.asset AND c.at < l.time)
+SELECT v.account_id, CAST(v.month AS DATE) AS month, coalesce(sum(CAST(quantity AS DOUBLE) * worth), 0) AS value,
+       coalesce((SELECT sum(paid) FROM payment p WHERE p.account_id = v.account_id AND p.time < v.month + INTERVAL 1 MONTH), 0) AS paid_in,
+       count(*) FILTER (WHERE quantity <> 0 AND worth IS NULL) AS unpriced_assets
+FROM valued v GROUP BY v.account_id, v.month"""
+
 # Query name -> reference SQL. Jobs that write tables return the rows of the
 # query they save, so they share that query's SQL.
 REFERENCE_SQL = {
@@ -760,6 +817,9 @@ REFERENCE_SQL = {
     "dropped_fees": DROPPED_FEES,
     "year_end_holdings": YEAR_END_HOLDINGS,
     "report_export": REPORT_EXPORT,
+    "stock_reconciliation": STOCK_RECONCILIATION,
+    "portfolio_history": PORTFOLIO_HISTORY,
+    "unlisted_asset_prices": UNLISTED_ASSET_PRICES,
     "strategy_comparison": STRATEGY_COMPARISON,
     "average_cost_gains": AVERAGE_COST_GAINS,
     "gains_by_holding_period": GAINS_BY_HOLDING_PERIOD,
