@@ -1,34 +1,39 @@
-"""Train an n-gram language model on all documents and score texts with it.
-
-The model is a trie in levels. Level 1 holds the words, numbered in the order of
-their hashes. An entry of a deeper level is a context (an entry of the level
-above) with the word that follows it; the word is given by its rank among the
-successors of the context's last word, which is a small number. Each level is an
-ascending list of integers in Elias-Fano form with one byte for the smoothed
-probability of each entry and one for each context's share of unseen successors.
-
-Counting runs in Spark, level by level: tasks count their own texts, and the
-counts meet in ranges of contexts. Level files go to the shared folder, every
-executor fetches them once, and its tasks map them into memory, so a model may
-be larger than any task's memory.
+"""Score texts with an n-gram model learned from a part of the same documents.
+
+The model is a trie of three levels: words, word pairs, and triples. The words,
+numbered in the order of their hashes, are copied to every executor, since they
+grow far more slowly than the text. The deeper levels are never gathered. They
+are cut into shards by a triple's middle word: such a shard holds everything
+that follows the word, and everything that follows a pair ending in it. Texts are
+read once for the words and once to send their triples to the shards. Each shard
+builds its part of the trie from the triples to learn from, looks up all of them,
+and sends back one sum per document. Words that are too frequent for one
+shard are split by the word before them, and each split gets the word's pair counts.
+
+A level is an ascending list of integers in Elias-Fano form, mapped from files,
+with one byte for the smoothed probability of each entry. A triple is stored as
+its pair's entry and the last word's rank among the successors of the middle
+word, which is a small number.
 
 Probabilities use absolute discounting: an entry seen c times after a context
-seen t times gets (c - 1/2) / t, and what is left over is spread by the next
-shorter context. Words alone get (c + 1) / (tokens + words + 1).
+seen t times gets (c - d) / t, and what is left over is spread by the next
+shorter context. Each middle word has its own d, estimated from how many of its
+entries were seen once and twice. Words alone get (c + 1) / (tokens + words + 1).
 """
 
 from __future__ import annotations
 
 import fcntl
 import os
+import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +44,9 @@ from lotledger.session import run_folder
 #: Hashes keep 62 bits, so that they fit a signed integer with room to spare.
 HASHES = 1 << 62
 END = 1
-CHUNK_TOKENS = 300_000
+CHUNK_TOKENS = 1_000_000
 CACHED_WORDS = 400_000
-DISCOUNT = 0.5
+LOOKUPS = 1 << 16
 
 
 def _word_hash(word: bytes) -> int:
@@ -59,129 +64,102 @@ _VALUES = 10.0 ** (-np.arange(256) / 30)
 
 
 @dataclass
-class NgramModel:
-    """Names of each level's files, and the totals of the training texts."""
+class Words:
+    """The first level's files, the totals of the texts to learn from, and how frequent words are split."""
 
     run: str
-    tokens: int = 0
-    words: int = 0
-    levels: list[tuple[list[str], int, int]] = field(default_factory=list)
+    files: list[str]
+    count: int
+    tokens: int
+    parts: int
+    frequent: dict[int, int]
 
 
-class Level:
-    """One level, mapped from files that the executor's first task lays out."""
+class Vocabulary:
+    """A worker's view of the words: their numbers and counts, mapped from files that the executor's first task lays out."""
 
-    def __init__(self, run: str, number: int, files: list[str], count: int, universe: int) -> None:
-        folder = os.path.join(SparkFiles.getRootDirectory(), f"{run}-{number}")
+    def __init__(self, words: Words) -> None:
+        folder = os.path.join(SparkFiles.getRootDirectory(), words.run)
         os.makedirs(folder, exist_ok=True)
         with open(f"{folder}/lock", "w") as lock:
             fcntl.flock(lock, fcntl.LOCK_EX)
             if not os.path.exists(f"{folder}/ready"):
-                self._lay_out(folder, files, count, universe)
+                self._lay_out(folder, words)
                 open(f"{folder}/ready", "w").close()
         self.entries = elias_fano.SortedInts(folder)
-        self.values = np.load(f"{folder}/values.npy", mmap_mode="r")
-        self.rests = np.load(f"{folder}/rests.npy", mmap_mode="r")
+        self.counts = np.load(f"{folder}/counts.npy", mmap_mode="r")
+        self.words, self.known = words, {}
+        self.end = int(self.entries.find(np.array([END]))[0])
+        numbers = self.entries.find(np.array(list(words.frequent), np.int64))
+        order = np.argsort(numbers)
+        self.frequent, self.splits = numbers[order], np.array(list(words.frequent.values()), np.int64)[order]
 
     @staticmethod
-    def _lay_out(folder: str, files: list[str], count: int, universe: int) -> None:
-        def rows(columns: list[str]) -> Iterator[dict]:
-            places = []
-            for name in files:
-                parts = pq.ParquetFile(SparkFiles.get(name))
-                for group in range(parts.num_row_groups):
-                    places += [(p, parts, group, i) for i, p in enumerate(parts.read_row_group(group, ["part"])["part"].to_pylist())]
-            for _, parts, group, i in sorted(places, key=lambda x: x[0]):
-                yield parts.read_row_group(group, columns).slice(i, 1).to_pylist()[0]
-
-        elias_fano.write(folder, (np.frombuffer(r["keys"], np.int64) for r in rows(["keys"])), count, universe)
-        values = rests = None
-        done = 0
-        for row in rows(["values", "contexts", "rests", "n_contexts"]):
-            value = np.frombuffer(row["values"], np.uint32 if row["n_contexts"] == 0 else np.uint8)
-            if values is None:
-                values = np.lib.format.open_memmap(f"{folder}/values.npy", "w+", value.dtype, (max(count, 1),))
-                rests = np.lib.format.open_memmap(f"{folder}/rests.npy", "w+", np.uint8, (max(row["n_contexts"], 1),))
-            values[done : done + len(value)] = value
-            rests[np.frombuffer(row["contexts"], np.int64)] = np.frombuffer(row["rests"], np.uint8)
-            done += len(value)
-        if values is None:
-            np.save(f"{folder}/values.npy", np.zeros(1, np.uint8))
-            np.save(f"{folder}/rests.npy", np.zeros(1, np.uint8))
-
-
-_open_levels: dict[tuple[str, int], Level] = {}
-
-
-class Reader:
-    """A worker's view of the model: texts to word numbers, entries and probabilities."""
-
-    def __init__(self, model: NgramModel) -> None:
-        self.model = model
-        self.known: dict[bytes, int] = {}
-        self.levels = []
-        for number, (files, count, universe) in enumerate(model.levels):
-            key = (model.run, number)
-            if key not in _open_levels:
-                _open_levels[key] = Level(model.run, number, files, count, universe)
-            self.levels.append(_open_levels[key])
+    def _lay_out(folder: str, words: Words) -> None:
+        places = []
+        for name in words.files:
+            table = pq.ParquetFile(SparkFiles.get(name))
+            for group in range(table.num_row_groups):
+                places += [(p, table, group, i) for i, p in enumerate(table.read_row_group(group, ["part"])["part"].to_pylist())]
+        places.sort(key=lambda x: x[0])
+
+        def parts(column: str) -> Iterator[np.ndarray]:
+            for _, table, group, i in places:
+                yield np.frombuffer(table.read_row_group(group, [column])[column][i].as_py(), np.int64)
+
+        elias_fano.write(folder, parts("hashes"), words.count, HASHES)
+        kind = np.uint32 if words.tokens < 1 << 32 else np.uint64
+        counts, done = np.lib.format.open_memmap(f"{folder}/counts.npy", "w+", kind, (max(words.count, 1),)), 0
+        for part in parts("counts"):
+            counts[done : done + len(part)] = part
+            done += len(part)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Each word's number; -1 for words that training never saw."""
+        """Each word's number; words that were never learned share the number after the last."""
         try:
             return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             new = [w for w in set(words) if w not in self.known]
-            hashes = np.fromiter(map(_word_hash, new), np.int64, len(new))
-            self.known.update(zip(new, self.levels[0].entries.find(hashes).tolist()))
+            found = _find(self.entries, np.fromiter(map(_word_hash, new), np.int64, len(new)))
+            self.known.update(zip(new, np.where(found < 0, self.words.count, found).tolist()))
             return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts in a row, each text closed by the end mark, and each token's place in its text."""
-        end = int(self.levels[0].entries.find(np.array([END]))[0])
-        parts, places = [], []
-        for text in texts:
-            words = split(text)
-            parts += [self.numbers(words), [end]]
-            places.append(np.arange(len(words) + 1))
-        return np.concatenate(parts).astype(np.int64), np.concatenate(places)
-
-    def entries(self, tokens: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-        """For each level, the entry that ends at each token (-1: none), and the keys of the level after the last."""
-        found, keys = [tokens], None
-        for depth in range(1, len(self.levels) + 1):
-            context = np.concatenate([[-1], found[-1][:-1]])
-            context = np.where(places >= depth, context, -1)
-            if depth == 1:
-                successor = tokens
-            else:
-                # Rank among the successors of the previous word; 0 stands for all successors that were too rare to keep.
-                before = np.concatenate([[-1], tokens[:-1]])
-                first = self.levels[1].entries.lower_bound(np.maximum(before, 0) * self.width)
-                successor = np.where(found[1] >= 0, found[1] - first + 1, 0)
-            keys = np.where((context >= 0) & (successor >= 0), context * self.width + successor, -1)
-            if depth < len(self.levels):
-                known = keys if depth == 1 else np.where(successor > 0, keys, -1)
-                found.append(self.levels[depth].entries.find(known))
-        return [*found, keys]
-
-    @property
-    def width(self) -> int:
-        return self.model.words + 1
-
-    def log_probability(self, found: list[np.ndarray], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability by the whole model, and by its word count alone."""
-        counts = np.where(found[0] >= 0, self.levels[0].values[np.maximum(found[0], 0)], 0)
-        alone = (counts + 1) / (self.model.tokens + self.model.words + 1)
-        p = alone
-        for depth in range(1, len(self.levels)):
-            level, entry = self.levels[depth], found[depth]
-            context = np.where(places >= depth, np.concatenate([[-1], found[depth - 1][:-1]]), -1)
-            rest = np.where(context >= 0, _VALUES[level.rests[np.maximum(context, 0)]], 1.0)
-            p = np.where(entry >= 0, _VALUES[level.values[np.maximum(entry, 0)]], 0.0) + rest * p
-        return np.log10(np.minimum(p, 1.0)), np.log10(alone)
+        """Word numbers of all texts in a row, each text closed by the end mark, and each text's number of tokens."""
+        end = np.array([self.end if self.end >= 0 else self.words.count])
+        parts = [x for text in texts for x in (self.numbers(split(text)), end)]
+        return np.concatenate(parts), np.array([len(p) + 1 for p in parts[::2]])
+
+    def alone(self, numbers: np.ndarray) -> np.ndarray:
+        """Probability of each word by its count."""
+        if not self.words.count:
+            return np.ones(len(numbers))
+        counts = np.where(numbers < self.words.count, self.counts[np.minimum(numbers, self.words.count - 1)], 0)
+        return (counts + 1.0) / (self.words.tokens + self.words.count + 1)
+
+    def home(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each middle word, and over how many shards it is split."""
+        first, splits = middle * self.words.parts // self.words.count, np.ones(len(middle), np.int64)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, middle), len(self.frequent) - 1)
+            splits = np.where(self.frequent[at] == middle, self.splits[at], 1)
+        return first, splits
+
+
+_open: dict[str, Vocabulary] = {}
+
+
+def _vocabulary(words: Words) -> Vocabulary:
+    if words.run not in _open:
+        _open[words.run] = Vocabulary(words)
+    return _open[words.run]
+
+
+def _find(level: elias_fano.SortedInts, keys: np.ndarray) -> np.ndarray:
+    """Look keys up in blocks that stay in the processor's cache."""
+    return np.concatenate([level.find(keys[i : i + LOOKUPS]) for i in range(0, max(len(keys), 1), LOOKUPS)])
 
 
 def split(text: str | None) -> list[bytes]:
@@ -189,37 +167,31 @@ def split(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[str | None]]:
-    """Runs of texts that together hold a bounded number of words, or one text."""
-    chunk, size = [], 0
-    for text in texts:
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """Runs of texts that together hold a bounded number of words, or one text, each with its first row."""
+    chunk, size, first = [], 0, 0
+    for row, text in enumerate(texts):
         chunk.append(text.as_py())
         size += len(chunk[-1] or "") // 5
         if size > CHUNK_TOKENS:
-            yield chunk
-            chunk, size = [], 0
+            yield first, chunk
+            chunk, size, first = [], 0, row + 1
     if chunk:
-        yield chunk
-
-
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+        yield first, chunk
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """Gaps between ascending integers, byte by byte, which the shuffle's compression shrinks to the bytes in use."""
-    return np.ascontiguousarray(np.diff(x, prepend=0).view(np.uint8).reshape(-1, 8).T).tobytes()
+def _pack(x: np.ndarray) -> bytes:
+    """Integers byte by byte, so that compression shrinks them to the bytes in use."""
+    return pa.compress(np.ascontiguousarray(x.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
 
 
 def _publish(spark: SparkSession, rows: DataFrame, path: str) -> list[str]:
-    """Write a level's parts to the shared folder and offer the files to all executors."""
+    """Write the words to the shared folder and offer the files to all executors."""
     rows.write.option("compression", "zstd").option("parquet.block.size", 32 << 20).parquet(path)
     files = spark.read.parquet(path).inputFiles()
     for file in files:
@@ -227,39 +199,12 @@ def _publish(spark: SparkSession, rows: DataFrame, path: str) -> list[str]:
     return [os.path.basename(f) for f in files]
 
 
-def _level_part(contexts: int, width: int, depth: int, least: int):
-    """The function that turns one range of contexts' counts into a part of a level."""
-
-    def merge(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([_from_planes(k.as_py()) for k in rows["keys"]])
-        keys, n = _merge(keys, np.concatenate([np.diff(_from_planes(c.as_py()), prepend=0) for c in rows["counts"]]))
-        context, first, index = np.unique(keys // width, return_index=True, return_inverse=True)
-        total = np.add.reduceat(n, first)
-        kept = (n >= least) & ((depth == 1) | (keys % width > 0))
-        codes = _code((n - DISCOUNT) / total[index])
-        rest = 1 - np.bincount(index[kept], _VALUES[codes[kept]], len(context))
-        return pa.table({
-            "part": [rows["part"][0].as_py()], "keys": [keys[kept].tobytes()], "values": [codes[kept].tobytes()],
-            "contexts": [context.tobytes()], "rests": [_code(np.maximum(rest, 1e-4)).tobytes()], "n_contexts": [contexts],
-        })
-
-    return merge
-
-
-_PART = "part long, keys binary, values binary, contexts binary, rests binary, n_contexts long"
-
-
-def train(docs: DataFrame, order: int = 3, least: int = 1, part_tokens: int = 4_000_000, text_col: str = "text") -> NgramModel:
-    """Count all n-grams up to ``order`` words in the texts and keep those seen at least ``least`` times.
-
-    Every word is kept. ``part_tokens`` sets how many tokens' n-grams one task
-    merges. Null texts count as empty: an end mark alone.
-    """
-    spark, texts = docs.sparkSession, docs.select(F.col(text_col).cast("string").alias("text"))
+def count_words(texts: DataFrame, part_tokens: int) -> Words:
+    """Count the words of a one-column table of texts and number them."""
+    spark = texts.sparkSession
     folder = run_folder(spark, "language-model")
-    model = NgramModel(os.path.basename(folder))
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from collections import Counter
 
         seen: Counter = Counter()
@@ -277,77 +222,198 @@ def train(docs: DataFrame, order: int = 3, least: int = 1, part_tokens: int = 4_
                     seen.clear()
         yield flush()
 
-    counted = saved(texts.mapInArrow(words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
-    model.words, tokens = counted.agg(F.count("*"), F.sum("n")).first()
-    model.tokens = tokens or 0
-    parts = max(1, -(-model.tokens // part_tokens))
+    counted = saved(texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
+    words, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    parts, share = max(1, -(-tokens // part_tokens)), max(1, part_tokens // 4)
+    # At most four words for each shard can be this frequent.
+    frequent = {r["hash"]: min(parts, -(-r["n"] // share)) for r in counted.where(F.col("n") > share).collect()} if parts > 1 else {}
 
-    def word_part(rows: pa.Table) -> pa.Table:
-        hashes, n = rows["hash"].to_numpy(), rows["n"].to_numpy()
-        order_ = np.argsort(hashes)
-        values = np.minimum(n[order_], 2**32 - 1).astype(np.uint32)
-        return pa.table({"part": [rows["part"][0].as_py()], "keys": [hashes[order_].tobytes()], "values": [values.tobytes()], "contexts": [b""], "rests": [b""], "n_contexts": [0]})
+    def number(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("hash")
+        return pa.table({"part": [rows["part"][0].as_py()], "hashes": [rows["hash"].to_numpy().tobytes()], "counts": [rows["n"].to_numpy().tobytes()]})
 
     placed = counted.withColumn("part", F.floor(F.col("hash") / (HASHES / parts)).cast("long"))
-    model.levels.append((_publish(spark, placed.groupBy("part").applyInArrow(word_part, _PART), f"{folder}/1"), model.words, HASHES))
-
-    for depth in range(1, order):
-        contexts = model.levels[-1][1]
-        width, current = model.words + 1, NgramModel(model.run, model.tokens, model.words, list(model.levels))
-        if not contexts:
-            break
-
-        def count(batches: Iterator[pa.RecordBatch], model=current, contexts=contexts, width=width) -> Iterator[pa.RecordBatch]:
-            reader, keys, counts = Reader(model), [], []
-
-            def flush() -> pa.RecordBatch:
-                merged, n = _merge(np.concatenate(keys or [np.zeros(0, np.int64)]), np.concatenate(counts or [np.zeros(0, np.int64)]))
-                cuts = np.searchsorted(merged, [-(-contexts * i // parts) * width for i in range(parts + 1)])
-                rows = [(i, merged[a:b], n[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([_planes(r[1]) for r in rows], pa.binary()), pa.array([_planes(np.cumsum(r[2])) for r in rows], pa.binary())]
-                return pa.RecordBatch.from_arrays(columns, names=["part", "keys", "counts"])
-
-            for batch in batches:
-                for chunk in _chunks(batch.column(0)):
-                    found = reader.entries(*reader.read(chunk))[-1]
-                    unique, n = np.unique(found[found >= 0], return_counts=True)
-                    keys.append(unique)
-                    counts.append(n)
-                    if sum(map(len, keys)) > 5_000_000:
-                        yield flush()
-                        keys.clear()
-                        counts.clear()
-            yield flush()
-
-        pairs = texts.mapInArrow(count, "part long, keys binary, counts binary").groupBy("part").applyInArrow(_level_part(contexts, width, depth, least), _PART)
-        files = _publish(spark, pairs, f"{folder}/{depth + 1}")
-        entries = spark.read.parquet(f"{folder}/{depth + 1}").agg(F.sum(F.octet_length("values"))).first()[0]
-        model.levels.append((files, entries or 0, contexts * width + width))
-    return model
-
-
-def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_tokens, n_known, base_score, score) for every row, over its whole text and the end mark.
-
-    ``score`` is the text's log10 probability, ``base_score`` the one by word
-    counts alone. Null texts count as empty.
-    """
+    files = _publish(spark, placed.groupBy("part").applyInArrow(number, "part long, hashes binary, counts binary"), f"{folder}/words")
+    return Words(os.path.basename(folder), files, words, tokens, parts, frequent)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(model)
+
+def _frequent_pairs(texts: DataFrame, words: Words) -> DataFrame:
+    """(part, middle, last, n): what follows the frequent words, for every shard that holds a split of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(words)
+        for batch in batches:
+            for _, chunk in _chunks(batch.column(0)):
+                tokens, _ = vocabulary.read(chunk)
+                before, last = tokens[:-1], tokens[1:]
+                rank = np.minimum(np.searchsorted(vocabulary.frequent, before), len(vocabulary.frequent) - 1)
+                chosen = (vocabulary.frequent[rank] == before) & (before != vocabulary.end)
+                pairs, n = np.unique(rank[chosen] * (words.count + 1) + last[chosen], return_counts=True)
+                middle = vocabulary.frequent[pairs // (words.count + 1)]
+                columns = [*vocabulary.home(middle), middle, pairs % (words.count + 1), n]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["first", "splits", "middle", "last", "n"])
+
+    pairs = texts.mapInArrow(count, "first long, splits long, middle long, last long, n long")
+    pairs = pairs.groupBy("first", "splits", "middle", "last").agg(F.sum("n").alias("n"))
+    shard = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1), lambda i: (F.col("first") + i) % words.parts))
+    return pairs.select(shard.alias("part"), "middle", "last", "n")
+
+
+def _discounts(group: np.ndarray, n: np.ndarray, groups: int) -> np.ndarray:
+    """Each group's discount from its entries seen once and twice; groups with few entries stay near 0.8."""
+    once, twice = (np.bincount(group[n == k], minlength=groups) for k in (1, 2))
+    return (once + 8) / (once + 2 * twice + 10)
+
+
+def _smoothed(context: np.ndarray, n: np.ndarray, discount: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's probability as a byte, and what is left over in each context (all of it where nothing was learned)."""
+    codes = _code((n - discount) / np.maximum(np.bincount(context, n, contexts), 1)[context])
+    return codes, _VALUES[_code(np.maximum(1 - np.bincount(context, _VALUES[codes], contexts), 1e-4))]
+
+
+def _level(folder: str, name: str, keys: np.ndarray, universe: int) -> elias_fano.SortedInts:
+    os.mkdir(f"{folder}/{name}")
+    elias_fano.write(f"{folder}/{name}", [keys], len(keys), universe)
+    return elias_fano.SortedInts(f"{folder}/{name}")
+
+
+def _log_probabilities(
+    vocabulary: Vocabulary, middle: np.ndarray, before: np.ndarray, last: np.ndarray, learned: np.ndarray, frequent: pa.Table | None
+) -> np.ndarray:
+    """log10 probability of each triple's last word, by the shard's trie, which the learned triples build."""
+    width = vocabulary.words.count + 2
+    middles, middle = np.unique(middle, return_inverse=True)
+    pairs, pair = np.unique(middle * width + last, return_inverse=True)
+    contexts, context = np.unique(middle * width + before, return_inverse=True)
+    triples, triple = np.unique(context * len(pairs) + pair, return_inverse=True)
+    n = np.bincount(triple, learned, len(triples))
+    context, pair = triples // len(pairs), triples % len(pairs)
+
+    # What follows each middle word: counted here, or over all shards if the word is split.
+    followers, seen = pairs, np.bincount(pair, n, len(pairs))
+    if frequent is not None and frequent.num_rows:
+        word, following, times = (frequent[c].to_numpy() for c in ("middle", "last", "n"))
+        at = np.minimum(np.searchsorted(middles, word), len(middles) - 1)
+        here = middles[at] == word
+        own = ~np.isin(followers // width, at[here])
+        followers, seen = np.concatenate([followers[own], at[here] * width + following[here]]), np.concatenate([seen[own], times[here]])
+        order = np.argsort(followers)
+        followers, seen = followers[order], seen[order]
+    followers, seen = followers[seen > 0], seen[seen > 0]
+    group = followers // width
+    pair_codes, pair_rest = _smoothed(group, seen, _discounts(group, seen, len(middles))[group], len(middles))
+
+    known = n > 0
+    group = contexts[context[known]] // width
+    codes, rest = _smoothed(context[known], n[known], _discounts(group, n[known], len(middles))[group], len(contexts))
+
+    with tempfile.TemporaryDirectory(dir=SparkFiles.getRootDirectory()) as folder:
+        second = _level(folder, "pairs", followers, len(middles) * width)
+        entry = _find(second, pairs)
+        first = second.lower_bound(np.arange(len(middles)) * width)
+        rank = np.where(entry >= 0, entry - first[pairs // width], -1)
+        successors = int(np.diff(first, append=len(followers)).max(initial=0)) + 1
+        keys = np.where(rank[pair] >= 0, context * successors + rank[pair], -1)
+        third = _find(_level(folder, "triples", keys[known], len(contexts) * successors), keys)
+
+    p = np.where(entry >= 0, _VALUES[np.append(pair_codes, 0)[entry]], 0) + pair_rest[pairs // width] * vocabulary.alone(pairs % width)
+    p = np.where(third >= 0, _VALUES[np.append(codes, 0)[third]], 0) + rest[context] * p[pair]
+    return np.log10(np.minimum(p, 1.0))[triple]
+
+
+def score(
+    docs: DataFrame, learn: Column | None = None, part_tokens: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(id, n_tokens, n_known, train_tokens, base_score, score) for every row, over its whole text and an end mark.
+
+    The model learns from the rows where ``learn`` is true (default: all). To score other texts by it, add them as rows where it doesn't. ``score`` is the
+    text's log10 probability, ``base_score`` the one by word counts alone.
+    ``train_tokens`` is the number of tokens learned from. Null texts count as
+    empty, an end mark alone; repeated rows and ids each keep their own result.
+    With nothing to learn from, every score is 0. ``part_tokens`` is the number
+    of triples that one task looks up.
+    """
+    chosen = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
+    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"), chosen.alias("learned"))
+    texts = rows.where("learned").select("text")
+    words = count_words(texts, part_tokens)
+    start, id_type = words.count + 1, docs.schema[id_col].dataType
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, source = _vocabulary(words), TaskContext.get().partitionId() << 32
         for batch in batches:
-            results = []
-            for chunk in _chunks(batch.column(1)):
-                tokens, places = reader.read(chunk)
-                found = reader.entries(tokens, places)
-                p, alone = reader.log_probability(found, places)
-                first = np.flatnonzero(places == 0)
-                size = np.diff(np.append(first, len(places)))
-                results.append((size, *(np.add.reduceat(x, first) for x in ((tokens >= 0).astype(np.int64), alone, p))))
-            columns = [np.concatenate(x) for x in zip(*results)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=["id", "n_tokens", "n_known", "base_score", "score"])
-
-    fields = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType())]
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *[T.StructField(n, t) for n, t in fields]])
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(scored, schema)
-    return rows.withColumnRenamed("id", id_col)
+            for row, chunk in _chunks(batch.column(0)):
+                tokens, sizes = vocabulary.read(chunk)
+                learned = batch.column(2).slice(row, len(chunk)).to_numpy(zero_copy_only=False).astype(np.int64)
+                firsts = np.cumsum(sizes) - sizes
+                middle, before = np.roll(tokens, 1), np.roll(tokens, 2)
+                before[np.minimum(firsts + 1, len(tokens) - 1)] = start
+                middle[firsts] = words.count
+                sent = middle < words.count
+                alone = np.log10(vocabulary.alone(tokens))
+                own = [sizes, np.add.reduceat((tokens < words.count).astype(np.int64), firsts)]
+                own += [np.add.reduceat(x, firsts).view(np.int64) for x in (alone, np.where(sent, 0.0, alone))]
+
+                text = np.repeat(np.arange(len(chunk)) * 2 + learned, sizes)[sent]
+                middle, before, tokens = middle[sent], before[sent], tokens[sent]
+                part = np.zeros(0, np.int64)
+                if len(middle):
+                    home, splits = vocabulary.home(middle)
+                    part = (home + before % splits) % words.parts
+                order = np.lexsort((before, middle, part))
+                part = part[order]
+                cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
+                spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+                ids = [batch.column(1).slice(row, len(chunk)).to_pylist()] + [None] * (len(spans) - 1)
+                columns = {
+                    "part": pa.array([int(part[a]) if b > a else 0 for a, b in spans], pa.int64()),
+                    "source": pa.array([source] * len(spans), pa.int64()),
+                    "n": pa.array([b - a for a, b in spans], pa.int64()),
+                    "ids": pa.array(ids, pa.list_(batch.schema.field(1).type)),
+                    "own": pa.array([np.concatenate(own).tobytes()] + [None] * (len(spans) - 1), pa.binary()),
+                }
+                for name, x in (("middle", middle), ("before", before), ("last", tokens), ("text", text)):
+                    x = x[order]
+                    columns[name] = pa.array([_pack(x[a:b]) for a, b in spans], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+                source += 1
+
+    def look_up(shard: pa.Table, frequent: pa.Table | None = None) -> pa.Table:
+        sizes = shard["n"].to_pylist()
+        middle, before, last, text = (
+            np.concatenate([np.zeros(0, np.int64), *(_unpack(x.as_py(), n) for x, n in zip(shard[c], sizes))]) for c in ("middle", "before", "last", "text")
+        )
+        found = _log_probabilities(_vocabulary(words), middle, before, last, text & 1, frequent) if len(text) else np.zeros(0)
+        at, texts, sums = 0, [], []
+        for n in sizes:
+            total = np.bincount(text[at : at + n] >> 1, found[at : at + n])
+            texts.append(np.flatnonzero(total).astype(np.uint32))
+            sums.append(total[texts[-1]].astype(np.float32))
+            at += n
+        return pa.table({
+            "source": shard["source"], "part": shard["part"], "ids": shard["ids"], "own": shard["own"],
+            "texts": pa.array([x.tobytes() for x in texts], pa.binary()), "sums": pa.array([x.tobytes() for x in sums], pa.binary()),
+        })
+
+    def add_up(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.take(pa.array(np.argsort(chunk["part"].to_numpy(), kind="stable")))
+        head = next(i for i, own in enumerate(chunk["own"]) if own.is_valid)
+        sizes, known, alone, total = np.frombuffer(chunk["own"][head].as_py(), np.int64).reshape(4, -1)
+        total = total.view(np.float64).copy()
+        for texts, sums in zip(chunk["texts"], chunk["sums"]):
+            total[np.frombuffer(texts.as_py(), np.uint32)] += np.frombuffer(sums.as_py(), np.float32)
+        tokens = np.full(len(total), words.tokens)
+        return pa.table({"id": chunk["ids"][head].values, "n_tokens": sizes, "n_known": known, "train_tokens": tokens, "base_score": alone.view(np.float64), "score": total})
+
+    binary, long = T.BinaryType(), T.LongType()
+    carried = [("part", long), ("source", long), ("ids", T.ArrayType(id_type)), ("own", binary)]
+    dealt = T.StructType([T.StructField(n, t) for n, t in [*carried[:2], ("n", long), *carried[2:], *((c, binary) for c in ("middle", "before", "last", "text"))]])
+    summed = T.StructType([T.StructField(n, t) for n, t in [carried[1], carried[0], *carried[2:], ("texts", binary), ("sums", binary)]])
+    result = T.StructType([T.StructField("id", id_type), *(T.StructField(n, long) for n in ("n_tokens", "n_known", "train_tokens")), *(T.StructField(n, T.DoubleType()) for n in ("base_score", "score"))])
+
+    shards = rows.mapInArrow(deal, dealt).groupBy("part")
+    if words.frequent:
+        sums = shards.cogroup(_frequent_pairs(texts, words).groupBy("part")).applyInArrow(lambda shard, frequent: look_up(shard, frequent), summed)
+    else:
+        sums = shards.applyInArrow(lambda shard: look_up(shard), summed)
+    return sums.groupBy("source").applyInArrow(add_up, result).withColumnRenamed("id", id_col)

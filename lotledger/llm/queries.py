@@ -82,11 +82,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document by an n-gram model of six sevenths of them."""
     docs, held_out = _documents(spark, folder), id_remainder(F.col("doc_id"), 7) == 2
-    model = language_model.train(docs.where(~held_out))
-    scored = language_model.score(docs, model)
-    return scored.select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    scored = language_model.score(docs, learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def _benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.llm import (
     elias_fano, language_id, language_model, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, spot_signatures, toxicity,
@@ -48,7 +51,7 @@ def _operators(spark):
         "language": lambda d: d.select("doc_id", language_id.language_of(d["text"], language_id.train(d))),
         "toxicity": lambda d: d.select("doc_id", toxicity.toxicity(d["text"], toxicity.train(d, labels))),
         "quality": lambda d: d.select("doc_id", line_quality.quality(d["text"], line_quality.train(d, labels))),
-        "model": lambda d: language_model.score(d, language_model.train(d)),
+        "model": language_model.score,
         "spots": lambda d: spot_signatures.with_signatures(d, "text", "signatures"),
     }
 
@@ -233,19 +236,65 @@ def test_sorted_integers_are_found_where_they_are(tmp_path):
 
 def test_model_prefers_seen_word_sequences(spark):
     docs = spark.createDataFrame([(i, "red green blue grey") for i in range(9)] + [(9, "grey blue green red")], "doc_id long, text string")
-    model = language_model.train(docs)
-    got = {r["doc_id"]: r for r in language_model.score(docs, model).collect()}
+    got = {r["doc_id"]: r for r in language_model.score(docs).collect()}
     assert got[0]["score"] > got[9]["score"] and got[0]["base_score"] == pytest.approx(got[9]["base_score"])
-    assert got[0]["n_tokens"] == got[0]["n_known"] == 5 and model.tokens == 50
+    assert got[0]["n_tokens"] == got[0]["n_known"] == 5 and got[0]["train_tokens"] == 50
 
 
 def test_model_knows_sequences_seen_once(spark):
     rows = [(i, " ".join(f"w{(i * 7 + k * k) % 50}" for k in range(20))) for i in range(5)]
-    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
     copy, shuffled = rows[3][1], " ".join(sorted(rows[3][1].split()))
-    got = {r["doc_id"]: r for r in language_model.score(spark.createDataFrame([(1, copy), (2, shuffled)], "doc_id long, text string"), model).collect()}
-    assert got[1]["base_score"] == pytest.approx(got[2]["base_score"])
-    assert got[1]["score"] > got[2]["score"] + 5 and got[1]["score"] > got[1]["base_score"] / 2
+    docs = spark.createDataFrame([*rows, (11, copy), (12, shuffled)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model.score(docs, F.col("doc_id") < 10).collect()}
+    assert got[11]["base_score"] == pytest.approx(got[12]["base_score"])
+    assert got[11]["score"] > got[12]["score"] + 5 and got[11]["score"] > got[11]["base_score"] / 2
+
+
+def _expected_scores(learned, texts):
+    """log10 probabilities by plain dictionaries: (by word counts alone, by words, pairs and triples)."""
+
+    def discount(counts):
+        once, twice = (sum(c == k for c in counts) for k in (1, 2))
+        return (once + 8) / (once + 2 * twice + 10)
+
+    def tokens(text):
+        return [*(text or "").lower().split(), None]
+
+    words = Counter(w for t in learned for w in tokens(t))
+    pairs = Counter(p for t in learned for p in zip(tokens(t), tokens(t)[1:]))
+    triples = Counter(p for t in learned for p in zip(["", *tokens(t)], tokens(t), tokens(t)[1:]))
+
+    def smoothed(entries, key, below, d):
+        after = [c for k, c in entries.items() if k[:-1] == key[:-1]]
+        return (max(entries[key] - d, 0) + d * len(after) * below) / sum(after) if after else below
+
+    results = []
+    for text in texts:
+        alone = whole = 0.0
+        for u, v, w in zip(["", "", *tokens(text)], ["", *tokens(text)], tokens(text)):
+            p = (words[w] + 1) / (words.total() + len(words) + 1)
+            alone += math.log10(p)
+            if v:
+                p = smoothed(pairs, (v, w), p, discount([c for k, c in pairs.items() if k[0] == v]))
+                p = smoothed(triples, (u, v, w), p, discount([c for k, c in triples.items() if k[1] == v]))
+            whole += math.log10(p)
+        results.append((alone, whole))
+    return results
+
+
+@pytest.mark.parametrize("part_tokens", [10**6, 150])
+def test_probabilities_equal_plain_counts(spark, part_tokens):
+    """A small ``part_tokens`` cuts the model into shards and splits the frequent word "a"."""
+    draw = random.Random(4)
+    learned = [" ".join(draw.choice(["a", "a", "A", *"bcdefgh"]) for _ in range(draw.randrange(40))) for _ in range(30)] + [None, ""]
+    others = ["a b zz a c", "zz", "", "a a a a", "h g f e d c b a"]
+    rows = [(i, t) for i, t in enumerate(learned + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r for r in language_model.score(docs, F.col("doc_id") < len(learned), part_tokens).collect()}
+    for (i, text), (alone, whole) in zip(rows, _expected_scores(learned, [t for _, t in rows])):
+        assert got[i]["base_score"] == pytest.approx(alone)
+        # Each stored probability is off by at most a sixtieth of a power of ten; split words estimate their discount by split.
+        assert got[i]["score"] == pytest.approx(whole, abs=0.05 * got[i]["n_tokens"]), text
 
 
 def test_passages_are_the_maximal_ones():
