@@ -49,10 +49,12 @@ CACHED_WORDS = 400_000
 LOOKUPS = 1 << 16
 
 
-def _word_hash(word: bytes) -> int:
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """Each word's hash; the empty word stands for the end mark."""
     from xxhash import xxh64_intdigest
 
-    return (xxh64_intdigest(word) >> 2) | 2
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(2) | np.uint64(2)
+    return np.where(np.fromiter(map(len, words), np.int64, len(words)) > 0, hashes.astype(np.int64), END)
 
 
 def _code(p: np.ndarray) -> np.ndarray:
@@ -116,21 +118,22 @@ class Vocabulary:
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Each word's number; words that were never learned share the number after the last."""
-        try:
-            return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            found = _find(self.entries, np.fromiter(map(_word_hash, new), np.int64, len(new)))
-            self.known.update(zip(new, np.where(found < 0, self.words.count, found).tolist()))
-            return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        new = list(set(words).difference(self.known))
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(set(words))
+        found = _find(self.entries, _hashes(new))
+        self.known.update(zip(new, np.where(found < 0, self.words.count, found).tolist()))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts in a row, each text closed by the end mark, and each text's number of tokens."""
-        end = np.array([self.end if self.end >= 0 else self.words.count])
-        parts = [x for text in texts for x in (self.numbers(split(text)), end)]
-        return np.concatenate(parts), np.array([len(p) + 1 for p in parts[::2]])
+        words, ends = [], []
+        for text in texts:
+            words += split(text)
+            words.append(b"")
+            ends.append(len(words))
+        return self.numbers(words), np.diff(ends, prepend=0)
 
     def alone(self, numbers: np.ndarray) -> np.ndarray:
         """Probability of each word by its count."""
@@ -210,8 +213,7 @@ def count_words(texts: DataFrame, part_tokens: int) -> Words:
         seen: Counter = Counter()
 
         def flush() -> pa.RecordBatch:
-            hashes = [_word_hash(w) if w else END for w in seen]
-            return pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(seen.values(), pa.int64())], names=["hash", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(_hashes(list(seen))), pa.array(seen.values(), pa.int64())], names=["hash", "n"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -224,8 +226,8 @@ def count_words(texts: DataFrame, part_tokens: int) -> Words:
 
     counted = saved(texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
     words, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    parts, share = max(1, -(-tokens // part_tokens)), max(1, part_tokens // 4)
-    # At most four words for each shard can be this frequent.
+    parts, share = max(1, -(-tokens // part_tokens)), max(1, part_tokens // 2)
+    # At most two words for each shard can be this frequent.
     frequent = {r["hash"]: min(parts, -(-r["n"] // share)) for r in counted.where(F.col("n") > share).collect()} if parts > 1 else {}
 
     def number(rows: pa.Table) -> pa.Table:
@@ -322,7 +324,7 @@ def _log_probabilities(
 
 
 def score(
-    docs: DataFrame, learn: Column | None = None, part_tokens: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, learn: Column | None = None, part_tokens: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) for every row, over its whole text and an end mark.
 
@@ -387,12 +389,13 @@ def score(
         at, texts, sums = 0, [], []
         for n in sizes:
             total = np.bincount(text[at : at + n] >> 1, found[at : at + n])
-            texts.append(np.flatnonzero(total).astype(np.uint32))
-            sums.append(total[texts[-1]].astype(np.float32))
+            hit = np.flatnonzero(total)
+            texts.append(_pack(np.diff(hit, prepend=0)))
+            sums.append(total[hit].astype(np.float32).tobytes())
             at += n
         return pa.table({
             "source": shard["source"], "part": shard["part"], "ids": shard["ids"], "own": shard["own"],
-            "texts": pa.array([x.tobytes() for x in texts], pa.binary()), "sums": pa.array([x.tobytes() for x in sums], pa.binary()),
+            "texts": pa.array(texts, pa.binary()), "sums": pa.array(sums, pa.binary()),
         })
 
     def add_up(chunk: pa.Table) -> pa.Table:
@@ -401,7 +404,8 @@ def score(
         sizes, known, alone, total = np.frombuffer(chunk["own"][head].as_py(), np.int64).reshape(4, -1)
         total = total.view(np.float64).copy()
         for texts, sums in zip(chunk["texts"], chunk["sums"]):
-            total[np.frombuffer(texts.as_py(), np.uint32)] += np.frombuffer(sums.as_py(), np.float32)
+            found = np.frombuffer(sums.as_py(), np.float32)
+            total[np.cumsum(_unpack(texts.as_py(), len(found)))] += found
         tokens = np.full(len(total), words.tokens)
         return pa.table({"id": chunk["ids"][head].values, "n_tokens": sizes, "n_known": known, "train_tokens": tokens, "base_score": alone.view(np.float64), "score": total})
 
