@@ -328,11 +328,40 @@ def test_small_edits_keep_most_signatures_in_any_text(spark):
     for name, text in {"few": few, "russian": russian, "chinese": chinese}.items():
         rows += [(f"{name} {cut}", text, text[: len(text) * (100 - cut) // 100]) for cut in (1, 3, 5, 8)]
     docs = spark.createDataFrame(rows, "name string, text string, cut string")
-    docs = spot_signatures.with_signatures(spot_signatures.with_signatures(docs, "text", "a"), "cut", "b")
+    anchors = spot_signatures.common_words(docs)
+    docs = spot_signatures.with_signatures(spot_signatures.with_signatures(docs, "text", "a", anchors=anchors), "cut", "b", anchors=anchors)
     got = {r["name"]: r["alike"] for r in docs.select("name", spot_signatures.likeness(docs["a"], docs["b"]).alias("alike")).collect()}
     assert min(got.values()) > 0.8, got
 
 
+def _chains_by_definition(text, common):
+    """Each three content words that follow a common word or the start, common words between them left out."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    starts = [i for i, w in enumerate(words) if w not in common and (i == 0 or words[i - 1] in common)]
+    chains = {tuple([w for w in words[i:] if w not in common][:3]) for i in starts}
+    return chains or ({tuple(words)} if words else set())
+
+
+def test_signatures_equal_chains_by_definition(spark):
+    random.seed(4)
+    names = [f"w{i}" for i in range(60)]
+    texts = [" ".join(random.choice(["the", "of", "The", *random.sample(names, 5)]) for _ in range(random.choice([1, 5, 40, 90]))) for _ in range(60)]
+    texts += [t + " of w3, w4!" for t in texts[:20]] + [None, "", "...", "the", "The of", "of the", "the of w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    anchors = spot_signatures.common_words(docs)
+    hashed = spark.createDataFrame([(w,) for w in ["the", "of", *names]], "w string").select("w", F.hash("w").alias("h")).collect()
+    assert {r["w"] for r in hashed if r["h"] in anchors} == {"the", "of"} and len(anchors) == 2
+    # Columns that the operator might use for itself stay as they are.
+    docs = docs.withColumn("s_words", F.lit(1)).withColumn("s_content", F.lit(2))
+    rows = spot_signatures.with_signatures(docs, "text", "s", anchors=anchors).orderBy("doc_id").collect()
+    assert {(r["s_words"], r["s_content"]) for r in rows} == {(1, 2)}
+    chains = [_chains_by_definition(t, {"the", "of"}) for t in texts]
+    for a, x in zip(rows, chains):
+        assert len(a["s"]) == len(x)
+        for b, y in zip(rows, chains):
+            assert len(set(a["s"]) & set(b["s"])) == len(x & y)
+
+
 def _best_by_definition(scores):
     """Maximal passages: the best-scoring run of words, then those of the rest on either side."""
     totals = [0.0]
