@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions import to_micro_units
+from lotledger.operators.scan import RunningAgg, ordered_scan
 
 EXEMPT = ("ZEUR",)
 _VALUES = ["buy_cost", "buy_fee_cost", "sell_cost_agg", "sell_fee_cost_agg"]
@@ -257,3 +258,31 @@ def compare_methods(reports: dict[str, DataFrame], exempt: Sequence[str] = EXEMP
         F.count_if(next(iter(of.values()))).alias("sales"),
         *[_zero_if_null(F.sum(F.when(is_method, F.col("gain")))).alias(f"{n}_gain") for n, is_method in of.items()],
     )
+
+
+def wash_sales(report: DataFrame, tx: DataFrame, days: int = 30, exempt: Sequence[str] = EXEMPT, blocks: int | None = None) -> DataFrame:
+    """Declarable sales at a loss whose asset the account also bought within ``days`` before or after.
+
+    Some tax rules disallow such a loss, because the holding was only replaced.
+    ``bought_before`` is the latest purchase before the sale, if it is newer than every
+    lot that the sale used, so that it replaces them. ``bought_after`` is the next
+    purchase from the time of the sale on. A purchase is a trade that pays with another
+    asset. Differences below half a cent are no loss. ``tx`` has the transactions of the report.
+    """
+    sales = declarable(report, exempt).groupBy("account_id", "refid").agg(
+        F.max("asset_sell").alias("asset"), F.max("time").alias("time"), F.max("time_founding").alias("newest_lot"),
+        (F.max("buy_cost") - F.max("sell_cost_agg")).alias("gain"),
+    )
+    purchases = tx.where(F.col("asset_buy") != F.col("asset_sell")).select("account_id", "refid", F.col("asset_buy").alias("asset"), "time")
+    events = sales.where("gain <= -0.005").withColumn("bought", F.lit(0)).unionByName(
+        purchases.withColumn("bought", F.lit(1)), allowMissingColumns=True
+    )
+    bought = F.when(F.col("bought") == 1, F.col("time"))
+    scans = [RunningAgg("before", "last", bought), RunningAgg("after", "last", bought, reverse=True)]
+    found = ordered_scan(events, ["account_id", "asset"], ["time", "bought", "refid"], scans, blocks).where("bought = 0")
+    near = F.make_dt_interval(F.lit(days))
+    return found.select(
+        "account_id", "refid", F.col("asset").alias("asset_sell"), "time", "gain",
+        F.when((F.col("before") > F.col("newest_lot")) & (F.col("before") >= F.col("time") - near), F.col("before")).alias("bought_before"),
+        F.when(F.col("after") <= F.col("time") + near, F.col("after")).alias("bought_after"),
+    ).where("bought_before is not null or bought_after is not null")

@@ -328,6 +328,12 @@ def gains_by_holding_period(spark: SparkSession, folder: str) -> DataFrame:
     return gains.gains_by_holding_period(_report_detail(spark, folder))
 
 
+def wash_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales at a loss whose asset the account also bought within 30 days before or after."""
+    m = _model(spark, folder)
+    return gains.wash_sales(m.report_detail(_saved(spark, folder)), m.saved_transactions)
+
+
 def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Declarable gains per account, sold asset and year under first-in-first-out and last-in-first-out matching."""
     m, prices = _model(spark, folder), pricing.distinct_prices(_saved(spark, folder))

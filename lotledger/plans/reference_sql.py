@@ -442,6 +442,20 @@ y AS (
   FROM sales GROUP BY ALL)
 SELECT *, proceeds + disposal_fees - basis - lot_fees AS gain FROM y"""
 
+WASH_SALES = "WITH " + _REPORT + """,
+lots AS (SELECT account_id, refid, max(time_founding) AS newest_lot FROM decl GROUP BY ALL),
+found AS (
+  SELECT s.account_id, s.refid, s.asset_sell, s.time, s.buy_cost - s.sell_cost_agg AS gain,
+         max(p.time) FILTER (p.time < s.time AND p.time > l.newest_lot) AS bought_before,
+         min(p.time) FILTER (p.time >= s.time) AS bought_after
+  FROM sales s
+  JOIN lots l ON l.account_id = s.account_id AND l.refid = s.refid
+  JOIN tx p ON p.account_id = s.account_id AND p.asset_buy = s.asset_sell AND p.asset_sell <> p.asset_buy
+           AND p.time BETWEEN s.time - INTERVAL 30 DAY AND s.time + INTERVAL 30 DAY
+  WHERE s.buy_cost - s.sell_cost_agg <= -0.005
+  GROUP BY ALL)
+SELECT * FROM found WHERE bought_before IS NOT NULL OR bought_after IS NOT NULL"""
+
 SWAP_DISPOSALS = "WITH " + _REPORT + """
 SELECT account_id, refid, time, asset_sell, asset_buy, amount_sell, amount_buy, buy_cost, sell_cost_agg,
        buy_cost - sell_cost_agg AS gain
@@ -805,6 +819,7 @@ REFERENCE_SQL = {
     "tax_report_from_bars": TAX_REPORT_FROM_BARS,
     "declarables_corrected": DECLARABLES_CORRECTED,
     "gains_by_sale_year": GAINS_BY_SALE_YEAR,
+    "wash_sales": WASH_SALES,
     "swap_disposals": SWAP_DISPOSALS,
     "fee_costs_by_asset": FEE_COSTS_BY_ASSET,
     "unpriced_legs": UNPRICED_LEGS,

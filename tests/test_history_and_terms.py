@@ -84,3 +84,19 @@ def test_holdings_are_valued_in_years_without_trades(spark, trades):
     ]
     unpriced = valuation.realised_vs_unrealised(tx, detail, prices.where("price <> 10"), bars.where("close > 40"), yearly).orderBy("year").collect()
     assert [r.unpriced_lots for r in unpriced] == [2, 1, 0, 0]
+
+
+def test_losses_count_as_replaced_within_thirty_days(spark):
+    def trade(refid, day, price):
+        """One ether bought, or sold if the price is negative, for euros."""
+        at = DAY + dt.timedelta(days=day)
+        return (refid, at, "XETH", 1, "ZEUR", price) if price > 0 else (refid, at, "ZEUR", -price, "XETH", 1)
+
+    days = {"A": (0, 20), "A2": (1, 20), "B": (40, 10), "C": (50, -10), "D": (75, 12), "E": (110, -5), "F": (112, -4), "G": (142, 3), "H": (143, -90)}
+    rows = [trade(refid, *x) for refid, x in days.items()]
+    tx = _transactions(spark, rows)
+    prices = spark.createDataFrame([(r[2], r[1], float(abs(days[r[0]][1])) if r[2] == "XETH" else 1.0) for r in rows], "asset string, time timestamp_ntz, price double")
+    report = valuation.report_detail(tx, fifo.allocations_detail(tx), prices)
+    got = {r.refid: tuple(t and (t - DAY).days for t in (r.bought_before, r.bought_after)) for r in gains.wash_sales(report, tx).collect()}
+    # C is replaced on both sides. E's neighbours are 35 and 32 days away, F's next one exactly 30; H is a gain.
+    assert got == {"C": (40, 75), "F": (None, 142)}
