@@ -67,3 +67,29 @@ def test_matches_queue_model(spark, ledgers, blocks):
     expected = queue_model(events)
     assert {k: Decimal(v) for k, v in got.items()} == {k: v for k, v in expected.items() if v > 0}
     assert schemas.QTY.precision == 28
+
+
+def _trades(spark):
+    """Made-up trades: three accounts buy and sell one asset, the first of them far more often."""
+    base, rows = dt.datetime(2024, 1, 1), []
+    for account, trades in ((1, 40), (2, 6), (3, 5)):
+        for i in range(trades):
+            buys, time, refid = i % 3 != 2, base + dt.timedelta(minutes=i), f"R{account}-{i:02d}"
+            sold = (None, None) if buys else ("XXBT", Decimal(-3))
+            rows.append((account, refid, time, "XXBT" if buys else "ZEUR", Decimal(2), *sold))
+    return spark.createDataFrame(
+        rows, "account_id long, refid string, time timestamp_ntz, asset_buy string, amount_buy decimal(28,10), asset_sell string, amount_sell decimal(28,10)"
+    )
+
+
+def test_large_pools_are_cut_and_others_move_once(spark, monkeypatch):
+    tx = _trades(spark)
+    expected = sorted(map(tuple, fifo.fifo_allocations(tx, 3).collect()))
+    whole = fifo.fifo_allocations(tx)
+    assert len(expected) > 20 and sorted(map(tuple, whole.collect())) == expected
+    assert whole._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 0
+    planned = whole._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert planned.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in planned
+
+    monkeypatch.setattr(fifo, "POOL_ROWS", 10)
+    assert sorted(map(tuple, fifo.fifo_allocations(tx).collect())) == expected

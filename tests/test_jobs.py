@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators import fifo
+from lotledger.operators import fifo, ledger
 from lotledger.plans import jobs
 from lotledger.sources.tables import saved_price_table
 from tests.golden import golden_ledger, golden_prices
@@ -39,3 +39,14 @@ def test_report_export_counts(spark):
               jobs.export_reports(spark, golden_ledger(spark), saved_price_table(golden_prices(spark)), out).collect()}
     assert counts == {("report", "table"): 12, ("report", "csv"): 12, ("declarables", "table"): 1,
                       ("declarables", "csv"): 1, ("staking_rewards", "table"): 2, ("staking_rewards", "csv"): 2}
+
+
+def test_single_legs_count_repeats_once(spark):
+    raw = golden_ledger(spark)
+    leg = raw.where("txid is not null and amount > 0 and fee is not null").limit(1)
+    other = leg.withColumns({"subtype": F.lit(None).cast("string"), "aclass": F.lit("x")})
+    swapped = leg.withColumns({"subtype": F.lit("x"), "aclass": F.lit(None).cast("string")})
+    for rows in (raw, raw.unionByName(raw), raw.unionByName(other).unionByName(swapped)):
+        legs = [F.least(F.col(c), F.lit(2)).alias(c) for c in ("buy_legs", "sell_legs")]
+        expected = ledger.legs_by_refid(ledger.settled_legs(rows)).select("account_id", "refid", *legs, "b", "s")
+        assert sorted(map(str, ledger.single_legs(rows).collect())) == sorted(map(str, expected.collect()))
