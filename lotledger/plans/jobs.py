@@ -88,15 +88,17 @@ def tax_report(
     ``LedgerModel``).
     """
     usable = ledger.usable_ledger(raw)
-    # One aggregate per (account, refid) holds the leg counts and the single
-    # legs; transactions and the multi-leg list both come from its saved rows.
+    # One aggregate per (account, refid) holds the single legs and marks the refids
+    # that have several; only the legs of those are counted.
     _, by_ref, _, stake = in_parallel(
         lambda: sinks.write_table(ledger.ledger_rejects(raw), _path(out, "ledger_rejects")),
-        lambda: sinks.write_table(ledger.legs_by_refid(ledger.settled_legs(raw)), _path(out, "legs_by_refid")),
+        lambda: sinks.write_table(ledger.single_legs(raw), _path(out, "legs_by_refid")),
         lambda: sinks.write_table(pricing.conflicting_prices(price_table), _path(out, "conflicting_prices")),
         lambda: sinks.write_table(staking.staking_rewards(usable, price_table), _path(out, "staking_rewards")),
     )
-    sinks.write_table(ledger.multi_legs_from_counts(by_ref), _path(out, "multi_leg_refids"))
+    several = by_ref.where("buy_legs > 1 or sell_legs > 1").select("account_id", "refid")
+    counted = ledger.settled_legs(raw.join(several, ["account_id", "refid"], "left_semi"))
+    sinks.write_table(ledger.multi_leg_refids(counted), _path(out, "multi_leg_refids"))
     tx = ledger.transactions_from_counts(by_ref)
     alloc = sinks.write_table(strategy(tx, blocks), _path(out, "allocations"))
     prices = pricing.distinct_prices(price_table)
