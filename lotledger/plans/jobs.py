@@ -123,7 +123,7 @@ def price_table_from_ticks(
 
     Of trades at the same time, the first by the columns of ``ties`` counts.
     """
-    requests = pricing.price_requests(ledger.usable_ledger(raw))
+    requests = pricing.price_requests(ledger.usable_rows(raw))
     check_minute_keys(requests)
     table = pricing.forward_prices(requests, pair_map, blocks=blocks, firsts=pricing.earliest_tick_per_minute(ticks, ties))
     return sinks.write_table(table, _path(out, "prices"))
@@ -163,7 +163,7 @@ def complete_price_table(
     raw: DataFrame, saved: DataFrame, pair_map: DataFrame, ticks: DataFrame, bars: DataFrame, out: str, blocks: int | None = None
 ) -> DataFrame:
     """Saved prices with every gap filled from the nearest market record, written to ``out/prices``."""
-    requests = pricing.price_requests(ledger.usable_ledger(raw))
+    requests = pricing.price_requests(ledger.usable_rows(raw))
     check_minute_keys(requests)
     return sinks.write_table(pricing.completed_prices(requests, saved, pair_map, ticks, bars, blocks), _path(out, "prices"))
 
