@@ -14,6 +14,12 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Edges (a, b) from each of the given pairs of columns, in one pass over the rows."""
+    edges = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in pairs])
+    return rows.select(F.explode(edges).alias("edge")).select("edge.a", "edge.b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; the component is its least node.
 
@@ -21,15 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to its least one, then its smaller neighbours, until every node
     hangs on the least of its component. Rounds grow with the logarithm of the
     longest path. Minima are taken before anything is shuffled, so a node with
-    very many edges costs no more than its edges do.
+    very many edges costs no more than its edges do. Both halves of a round are
+    saved, so each plan reads the edges twice: once for the minima, once to join them.
     """
     current, before = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
     while True:
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        small = _to_least(large)
-        joined = small.select("a", F.col("m").alias("b")).unionByName(small.select(F.col("b").alias("a"), F.col("m").alias("b")))
-        current = saved(joined.where("a <> b").distinct())
+        both = _each(current, ("a", "b"), ("b", "a"))
+        large = saved(_to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct())
+        current = saved(_each(_to_least(large), ("a", "m"), ("b", "m")).where("a <> b").distinct())
         state = tuple(current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -86,11 +86,8 @@ def _index(nodes: DataFrame, distance: int) -> DataFrame:
 
 def _first_mask(differing: Column, distance: int) -> Column:
     """The first ``distance`` segments without a differing bit."""
-    mask, taken = F.lit(0).cast("long"), F.lit(0)
-    for segment in _segments(distance):
-        chosen = (differing.bitwiseAND(segment) == 0) & (taken < distance)
-        mask, taken = mask.bitwiseOR(F.when(chosen, segment).otherwise(0)), taken + chosen.cast("int")
-    return mask
+    equal = F.filter(F.array(*map(F.lit, _segments(distance))), lambda segment: differing.bitwiseAND(segment) == 0)
+    return F.aggregate(F.slice(equal, 1, distance), F.lit(0).cast("long"), lambda mask, segment: mask.bitwiseOR(segment))
 
 
 def link_fingerprints(nodes: DataFrame, distance: int = 4) -> DataFrame:

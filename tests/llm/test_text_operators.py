@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.llm import (
-    elias_fano, language_id, language_model, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, spot_signatures, toxicity,
+    components, elias_fano, language_id, language_model, line_quality, mixing, near_duplicates, packing, quality_rules, sharding, spot_signatures, toxicity,
 )
 from lotledger.llm.components import connected_components
+from lotledger.llm.text import saved
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, size long, key string, words string, fp long"
@@ -209,6 +210,28 @@ def test_components_of_a_long_path(spark):
     assert got == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
 
 
+def test_rounds_of_components_read_few_edges(spark, monkeypatch):
+    """Plans stay small: each saved step reads the edges for the minima and once more to join them."""
+    reads = []
+
+    def counted(df):
+        reads.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return saved(df)
+
+    monkeypatch.setattr(components, "saved", counted)
+    connected_components(spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a long, b long")).collect()
+    assert len(reads) > 2 and max(reads) <= 2
+
+
+def test_shared_segments_are_found_by_a_short_expression(spark):
+    segments = near_duplicates._segments(4)
+    mask = near_duplicates._first_mask(F.col("differing"), 4)
+    assert len(mask._jc.toString()) < 2_000
+    rows = [(0, segments[:4]), (1, segments[1:5]), ((1 << 9) | (1 << 17) | (1 << 25), [segments[0], *segments[4:7]])]
+    got = spark.createDataFrame([(d, sum(m)) for d, m in rows], "differing long, expected long").select("expected", mask.alias("mask"))
+    assert all(r["mask"] == r["expected"] for r in got.collect())
+
+
 def test_pieces_round_trip_to_the_tokenizers_ids(odd):
     from tokenizers import Tokenizer
 
