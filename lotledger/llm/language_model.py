@@ -8,7 +8,8 @@ that follows the word, and everything that follows a pair ending in it. Texts ar
 read once for the words and once to send their triples to the shards. Each shard
 builds its part of the trie from the triples to learn from, looks up all of them,
 and sends back one sum per document. Words that are too frequent for one
-shard are split by the word before them, and each split gets the word's pair counts.
+shard are split by the word before them. Their pairs are added up over all splits,
+and each split gets the counts of the pairs that it holds, and no others.
 
 A level is an ascending list of integers in Elias-Fano form, mapped from files,
 with one byte for the smoothed probability of each entry. A triple is stored as
@@ -31,11 +32,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.group import GroupedData
 
 from lotledger.llm import elias_fano
 from lotledger.llm.text import saved
@@ -44,7 +47,7 @@ from lotledger.session import run_folder
 #: Hashes keep 62 bits, so that they fit a signed integer with room to spare.
 HASHES = 1 << 62
 END = 1
-CHUNK_TOKENS = 1_000_000
+CHUNK_BYTES = 5_000_000
 CACHED_WORDS = 400_000
 LOOKUPS = 1 << 16
 
@@ -91,7 +94,7 @@ class Vocabulary:
         self.entries = elias_fano.SortedInts(folder)
         self.counts = np.load(f"{folder}/counts.npy", mmap_mode="r")
         self.words, self.known = words, {}
-        self.end = int(self.entries.find(np.array([END]))[0])
+        self.end = int(self.numbers([b""])[0])
         numbers = self.entries.find(np.array(list(words.frequent), np.int64))
         order = np.argsort(numbers)
         self.frequent, self.splits = numbers[order], np.array(list(words.frequent.values()), np.int64)[order]
@@ -117,23 +120,23 @@ class Vocabulary:
             done += len(part)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Each word's number; words that were never learned share the number after the last."""
-        new = list(set(words).difference(self.known))
+        """Each of the different words' number; words that were never learned share the number after the last."""
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(set(words))
+            new = words
         found = _find(self.entries, _hashes(new))
         self.known.update(zip(new, np.where(found < 0, self.words.count, found).tolist()))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts in a row, each text closed by the end mark, and each text's number of tokens."""
-        words, ends = [], []
-        for text in texts:
-            words += split(text)
-            words.append(b"")
-            ends.append(len(words))
-        return self.numbers(words), np.diff(ends, prepend=0)
+        words, sizes = split(texts)
+        words = words.dictionary_encode()
+        tokens = np.full(len(words) + len(texts), self.end, np.int64)
+        places = np.arange(len(words)) + np.repeat(np.arange(len(texts)), sizes)
+        tokens[places] = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        return tokens, sizes + 1
 
     def alone(self, numbers: np.ndarray) -> np.ndarray:
         """Probability of each word by its count."""
@@ -156,6 +159,8 @@ _open: dict[str, Vocabulary] = {}
 
 def _vocabulary(words: Words) -> Vocabulary:
     if words.run not in _open:
+        # Workers outlive a model, and its known words would stay in their memory.
+        _open.clear()
         _open[words.run] = Vocabulary(words)
     return _open[words.run]
 
@@ -165,22 +170,24 @@ def _find(level: elias_fano.SortedInts, keys: np.ndarray) -> np.ndarray:
     return np.concatenate([level.find(keys[i : i + LOOKUPS]) for i in range(0, max(len(keys), 1), LOOKUPS)])
 
 
-def split(text: str | None) -> list[bytes]:
-    """The text's words, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, with A-Z in lower case, and each text's number of words."""
+    runs = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # White space at either end of a text leaves an empty run.
+    words, starts = runs.flatten(), runs.offsets.to_numpy() - runs.offsets[0].as_py()
+    full = pc.greater(pc.binary_length(words), 0)
+    before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
+    return words.filter(full).cast(pa.binary()), np.diff(before[starts])
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
-    """Runs of texts that together hold a bounded number of words, or one text, each with its first row."""
-    chunk, size, first = [], 0, 0
-    for row, text in enumerate(texts):
-        chunk.append(text.as_py())
-        size += len(chunk[-1] or "") // 5
-        if size > CHUNK_TOKENS:
-            yield first, chunk
-            chunk, size, first = [], 0, row + 1
-    if chunk:
-        yield first, chunk
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of a bounded size, or one text, each with its first row."""
+    ends, row = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64), 0
+    while row < len(texts):
+        most = CHUNK_BYTES + (ends[row - 1] if row else 0)
+        after = max(row + 1, int(np.searchsorted(ends, most, "right")))
+        yield row, texts.slice(row, after - row)
+        row = after
 
 
 def _pack(x: np.ndarray) -> bytes:
@@ -193,6 +200,20 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
 
 
+def _columns(shard: pa.Table, *names: str) -> list[np.ndarray]:
+    """Packed columns of all the shard's rows in a row."""
+    sizes = shard["n"].to_pylist()
+    return [np.concatenate([np.zeros(0, np.int64), *(_unpack(x.as_py(), n) for x, n in zip(shard[c], sizes))]) for c in names]
+
+
+def _order(part: np.ndarray, middle: np.ndarray, before: np.ndarray, width: int) -> np.ndarray:
+    """The order by part and middle word, and by the word before as far as one integer holds all three, so that packed columns get small."""
+    key = part * width + middle
+    spare = 63 - int(key.max(initial=0)).bit_length()
+    dropped = max(0, width.bit_length() - spare)
+    return np.argsort(key << min(spare, width.bit_length()) | before >> dropped)
+
+
 def _publish(spark: SparkSession, rows: DataFrame, path: str) -> list[str]:
     """Write the words to the shared folder and offer the files to all executors."""
     rows.write.option("compression", "zstd").option("parquet.block.size", 32 << 20).parquet(path)
@@ -208,21 +229,11 @@ def count_words(texts: DataFrame, part_tokens: int) -> Words:
     folder = run_folder(spark, "language-model")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from collections import Counter
-
-        seen: Counter = Counter()
-
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(_hashes(list(seen))), pa.array(seen.values(), pa.int64())], names=["hash", "n"])
-
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(split(text.as_py()))
-                seen[b""] += 1
-                if len(seen) > 2 * CACHED_WORDS:
-                    yield flush()
-                    seen.clear()
-        yield flush()
+            for _, chunk in _chunks(batch.column(0)):
+                seen = split(chunk)[0].value_counts()
+                hashes = np.append(_hashes(seen.field("values").to_pylist()), END)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.append(seen.field("counts").to_numpy(), len(chunk)))], names=["hash", "n"])
 
     counted = saved(texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
     words, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -239,38 +250,49 @@ def count_words(texts: DataFrame, part_tokens: int) -> Words:
     return Words(os.path.basename(folder), files, words, tokens, parts, frequent)
 
 
-def _frequent_pairs(texts: DataFrame, words: Words) -> DataFrame:
-    """(part, middle, last, n): what follows the frequent words, for every shard that holds a split of them."""
+def _frequent_pairs(shards: GroupedData, words: Words) -> DataFrame:
+    """(part, middle, last, n, discount, rest): what the shards need to know of the words that are split among them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(words)
-        for batch in batches:
-            for _, chunk in _chunks(batch.column(0)):
-                tokens, _ = vocabulary.read(chunk)
-                before, last = tokens[:-1], tokens[1:]
-                rank = np.minimum(np.searchsorted(vocabulary.frequent, before), len(vocabulary.frequent) - 1)
-                chosen = (vocabulary.frequent[rank] == before) & (before != vocabulary.end)
-                pairs, n = np.unique(rank[chosen] * (words.count + 1) + last[chosen], return_counts=True)
-                middle = vocabulary.frequent[pairs // (words.count + 1)]
-                columns = [*vocabulary.home(middle), middle, pairs % (words.count + 1), n]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["first", "splits", "middle", "last", "n"])
-
-    pairs = texts.mapInArrow(count, "first long, splits long, middle long, last long, n long")
-    pairs = pairs.groupBy("first", "splits", "middle", "last").agg(F.sum("n").alias("n"))
-    shard = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1), lambda i: (F.col("first") + i) % words.parts))
-    return pairs.select(shard.alias("part"), "middle", "last", "n")
-
-
-def _discounts(group: np.ndarray, n: np.ndarray, groups: int) -> np.ndarray:
-    """Each group's discount from its entries seen once and twice; groups with few entries stay near 0.8."""
-    once, twice = (np.bincount(group[n == k], minlength=groups) for k in (1, 2))
+    Each shard gets the number of times that its pairs occur in all shards, and one
+    row per word, without ``last``, that sums up all pairs of the word.
+    """
+
+    def ask(shard: pa.Table) -> pa.Table:
+        middle, last, text = _columns(shard, "middle", "last", "text")
+        frequent = _vocabulary(words).frequent
+        rank = np.minimum(np.searchsorted(frequent, middle), len(frequent) - 1)
+        chosen = frequent[rank] == middle
+        pairs, pair = np.unique(rank[chosen] * (words.count + 1) + last[chosen], return_inverse=True)
+        n = np.bincount(pair, text[chosen] & 1, len(pairs)).astype(np.int64)
+        part = np.full(len(pairs), shard["part"][0].as_py())
+        return pa.table({"part": part, "middle": frequent[pairs // (words.count + 1)], "last": pairs % (words.count + 1), "n": n})
+
+    def sum_up(counts: pa.Table) -> pa.Table:
+        middle, n, pairs = (counts[c].to_numpy() for c in ("middle", "n", "pairs"))
+        discount, total = _discounts(np.zeros(len(n), np.int64), n, 1, pairs), n @ pairs
+        rest = _smoothed(np.zeros(len(n), np.int64), n, discount, np.array([total]), pairs)[1]
+        first, splits = _vocabulary(words).home(middle[:1])
+        parts = (first + np.arange(splits[0])) % words.parts
+        return pa.table({"part": parts, **{k: np.full(len(parts), v) for k, v in (("middle", middle[0]), ("n", total), ("discount", discount[0]), ("rest", rest[0]))}})
+
+    pair = Window.partitionBy("middle", "last")
+    asked = shards.applyInArrow(ask, "part long, middle long, last long, n long")
+    known = asked.select("part", "middle", "last", F.sum("n").over(pair).alias("n"), F.min("part").over(pair).alias("first")).where("n > 0")
+    counts = known.where("part = first").groupBy("middle", "n").agg(F.count("*").alias("pairs"))
+    sums = counts.groupBy("middle").applyInArrow(sum_up, "part long, middle long, n long, discount double, rest double")
+    return known.drop("first").unionByName(sums, allowMissingColumns=True)
+
+
+def _discounts(group: np.ndarray, n: np.ndarray, groups: int, times: np.ndarray | None = None) -> np.ndarray:
+    """Each group's discount from its entries seen once and twice; groups with few entries stay near 0.8. An entry may stand for several."""
+    once, twice = (np.bincount(group, (n == k) * (1 if times is None else times), groups) for k in (1, 2))
     return (once + 8) / (once + 2 * twice + 10)
 
 
-def _smoothed(context: np.ndarray, n: np.ndarray, discount: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+def _smoothed(context: np.ndarray, n: np.ndarray, discount: np.ndarray, total: np.ndarray, times: np.ndarray | int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Each entry's probability as a byte, and what is left over in each context (all of it where nothing was learned)."""
-    codes = _code((n - discount) / np.maximum(np.bincount(context, n, contexts), 1)[context])
-    return codes, _VALUES[_code(np.maximum(1 - np.bincount(context, _VALUES[codes], contexts), 1e-4))]
+    codes = _code((n - discount) / np.maximum(total, 1)[context])
+    return codes, _VALUES[_code(np.maximum(1 - np.bincount(context, _VALUES[codes] * times, len(total)), 1e-4))]
 
 
 def _level(folder: str, name: str, keys: np.ndarray, universe: int) -> elias_fano.SortedInts:
@@ -292,22 +314,24 @@ def _log_probabilities(
     context, pair = triples // len(pairs), triples % len(pairs)
 
     # What follows each middle word: counted here, or over all shards if the word is split.
-    followers, seen = pairs, np.bincount(pair, n, len(pairs))
+    seen = np.bincount(pair, n, len(pairs))
+    total, discount = np.bincount(pairs // width, seen, len(middles)), _discounts(pairs // width, seen, len(middles))
+    split_words = np.zeros(0, np.int64)
     if frequent is not None and frequent.num_rows:
-        word, following, times = (frequent[c].to_numpy() for c in ("middle", "last", "n"))
-        at = np.minimum(np.searchsorted(middles, word), len(middles) - 1)
-        here = middles[at] == word
-        own = ~np.isin(followers // width, at[here])
-        followers, seen = np.concatenate([followers[own], at[here] * width + following[here]]), np.concatenate([seen[own], times[here]])
-        order = np.argsort(followers)
-        followers, seen = followers[order], seen[order]
-    followers, seen = followers[seen > 0], seen[seen > 0]
+        frequent = frequent.filter(pc.is_in(frequent["middle"], pa.array(middles)))
+        given, sums = frequent.filter(pc.is_valid(frequent["last"])), frequent.filter(pc.is_null(frequent["last"]))
+        seen[np.searchsorted(pairs, np.searchsorted(middles, given["middle"].to_numpy()) * width + given["last"].to_numpy())] = given["n"].to_numpy()
+        split_words = np.searchsorted(middles, sums["middle"].to_numpy())
+        total[split_words], discount[split_words] = sums["n"].to_numpy(), sums["discount"].to_numpy()
+    followers, seen = pairs[seen > 0], seen[seen > 0]
     group = followers // width
-    pair_codes, pair_rest = _smoothed(group, seen, _discounts(group, seen, len(middles))[group], len(middles))
+    pair_codes, pair_rest = _smoothed(group, seen, discount[group], total)
+    if len(split_words):
+        pair_rest[split_words] = sums["rest"].to_numpy()
 
     known = n > 0
     group = contexts[context[known]] // width
-    codes, rest = _smoothed(context[known], n[known], _discounts(group, n[known], len(middles))[group], len(contexts))
+    codes, rest = _smoothed(context[known], n[known], _discounts(group, n[known], len(middles))[group], np.bincount(context, n, len(contexts)))
 
     with tempfile.TemporaryDirectory(dir=SparkFiles.getRootDirectory()) as folder:
         second = _level(folder, "pairs", followers, len(middles) * width)
@@ -362,7 +386,7 @@ def score(
                 if len(middle):
                     home, splits = vocabulary.home(middle)
                     part = (home + before % splits) % words.parts
-                order = np.lexsort((before, middle, part))
+                order = _order(part, middle, before, start + 1)
                 part = part[order]
                 cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
                 spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
@@ -382,9 +406,7 @@ def score(
 
     def look_up(shard: pa.Table, frequent: pa.Table | None = None) -> pa.Table:
         sizes = shard["n"].to_pylist()
-        middle, before, last, text = (
-            np.concatenate([np.zeros(0, np.int64), *(_unpack(x.as_py(), n) for x, n in zip(shard[c], sizes))]) for c in ("middle", "before", "last", "text")
-        )
+        middle, before, last, text = _columns(shard, "middle", "before", "last", "text")
         found = _log_probabilities(_vocabulary(words), middle, before, last, text & 1, frequent) if len(text) else np.zeros(0)
         at, texts, sums = 0, [], []
         for n in sizes:
@@ -417,7 +439,7 @@ def score(
 
     shards = rows.mapInArrow(deal, dealt).groupBy("part")
     if words.frequent:
-        sums = shards.cogroup(_frequent_pairs(texts, words).groupBy("part")).applyInArrow(lambda shard, frequent: look_up(shard, frequent), summed)
+        sums = shards.cogroup(_frequent_pairs(shards, words).groupBy("part")).applyInArrow(lambda shard, frequent: look_up(shard, frequent), summed)
     else:
         sums = shards.applyInArrow(lambda shard: look_up(shard), summed)
     return sums.groupBy("source").applyInArrow(add_up, result).withColumnRenamed("id", id_col)

@@ -320,6 +320,15 @@ def test_probabilities_equal_plain_counts(spark, part_tokens):
         assert got[i]["score"] == pytest.approx(whole, abs=0.05 * got[i]["n_tokens"]), text
 
 
+def test_shards_get_only_the_pairs_they_hold(spark, monkeypatch):
+    """A frequent word that many others follow, each once, is split over shards without sending all pairs to each."""
+    sent, frequent_pairs = [], language_model._frequent_pairs
+    monkeypatch.setattr(language_model, "_frequent_pairs", lambda *args: sent.append(frequent_pairs(*args)) or sent[0])
+    docs = spark.createDataFrame([(i, " ".join(f"a w{i}x{k}" for k in range(100))) for i in range(10)], "doc_id long, text string")
+    tokens = sum(r["n_tokens"] for r in language_model.score(docs, part_tokens=100).collect())
+    assert 1000 <= sent[0].count() <= tokens
+
+
 def test_passages_are_the_maximal_ones():
     assert toxicity.best_passages([3, 5, 100], [4.0, 4.0, 4.0], 0.5) == [(3, 5, 7.5), (100, 100, 4.0)]
 
