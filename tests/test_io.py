@@ -80,6 +80,27 @@ def test_exports_of_many_accounts_with_empty_fields(spark, tmp_path):
     assert {r.txid: r.missing for r in ledger.rows_without_keys(raw).collect()} == {"T2": "time", "T3": "asset,time", "T5": "account_id"}
 
 
+def test_many_exports_are_listed_by_few_tasks(spark, tmp_path):
+    """Made-up exports of one row each, a folder for every account."""
+    for account in range(60):
+        (tmp_path / f"account_id={account}").mkdir()
+        (tmp_path / f"account_id={account}/ledger.csv").write_text(f"txid,refid,time,type,subtype,aclass,asset,amount,fee,balance\nT{account},,,,,,,,,\n")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    raw = tables.read_ledger_exports(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert 0 < sum(status.getStageInfo(s).numTasks for s in stages) < 60
+    assert sorted((r.account_id, r.txid) for r in raw.collect()) == [(i, f"T{i}") for i in range(60)]
+
+
+def test_export_in_a_folder_named_like_a_pattern(spark, tmp_path):
+    (tmp_path / "a [old] {x}*").mkdir()
+    (tmp_path / "a [old] {x}*/7.csv").write_text("txid,refid,time,type,subtype,aclass,asset,amount,fee,balance\nT1,,,,,,,,,\n")
+    raw = tables.read_ledger_exports(spark, str(tmp_path), account_pattern=r"(\d+)\.csv")
+    assert [(r.account_id, r.txid) for r in raw.collect()] == [(7, "T1")]
+
+
 def test_saved_prices_with_quoted_empty_fields(spark, tmp_path):
     (tmp_path / "prices.csv").write_text(',refid,time,asset,price,time_delta,time_nearest\n0,"R1","2021-01-01 00:00:00","XETH","","",""\n')
     assert [(r.refid, r.price, r.time_nearest) for r in tables.read_price_csv(spark, str(tmp_path)).collect()] == [("R1", None, None)]
