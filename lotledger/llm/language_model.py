@@ -7,9 +7,10 @@ are cut into shards by a triple's middle word: such a shard holds everything
 that follows the word, and everything that follows a pair ending in it. Texts are
 read once for the words and once to send their triples to the shards. Each shard
 builds its part of the trie from the triples to learn from, looks up all of them,
-and sends back one sum per document. Words that are too frequent for one
-shard are split by the word before them. Their pairs are added up over all splits,
-and each split gets the counts of the pairs that it holds, and no others.
+and sends back one sum per document. Frequent words have shards of their own.
+Only a word that doesn't fit into one is split, by the word before it. Its pairs
+are added up over all splits, and each split gets the counts of the pairs that it
+holds, and no others.
 
 A level is an ascending list of integers in Elias-Fano form, mapped from files,
 with one byte for the smoothed probability of each entry. A triple is stored as
@@ -70,7 +71,7 @@ _VALUES = 10.0 ** (-np.arange(256) / 30)
 
 @dataclass
 class Words:
-    """The first level's files, the totals of the texts to learn from, and how frequent words are split."""
+    """The first level's files, the totals of the texts to learn from, and the number of shards that each frequent word has to itself."""
 
     run: str
     files: list[str]
@@ -98,6 +99,7 @@ class Vocabulary:
         numbers = self.entries.find(np.array(list(words.frequent), np.int64))
         order = np.argsort(numbers)
         self.frequent, self.splits = numbers[order], np.array(list(words.frequent.values()), np.int64)[order]
+        self.first = words.parts + np.cumsum(self.splits) - self.splits
 
     @staticmethod
     def _lay_out(folder: str, words: Words) -> None:
@@ -150,7 +152,8 @@ class Vocabulary:
         first, splits = middle * self.words.parts // self.words.count, np.ones(len(middle), np.int64)
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, middle), len(self.frequent) - 1)
-            splits = np.where(self.frequent[at] == middle, self.splits[at], 1)
+            own = self.frequent[at] == middle
+            first, splits = np.where(own, self.first[at], first), np.where(own, self.splits[at], 1)
         return first, splits
 
 
@@ -237,9 +240,9 @@ def count_words(texts: DataFrame, part_tokens: int) -> Words:
 
     counted = saved(texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
     words, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    parts, share = max(1, -(-tokens // part_tokens)), max(1, part_tokens // 2)
+    parts = max(1, -(-tokens // part_tokens))
     # At most two words for each shard can be this frequent.
-    frequent = {r["hash"]: min(parts, -(-r["n"] // share)) for r in counted.where(F.col("n") > share).collect()} if parts > 1 else {}
+    frequent = {r["hash"]: -(-r["n"] // part_tokens) for r in counted.where(F.col("n") > part_tokens // 2).collect()} if parts > 1 else {}
 
     def number(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("hash")
@@ -258,21 +261,21 @@ def _frequent_pairs(shards: GroupedData, words: Words) -> DataFrame:
     """
 
     def ask(shard: pa.Table) -> pa.Table:
-        middle, last, text = _columns(shard, "middle", "last", "text")
-        frequent = _vocabulary(words).frequent
-        rank = np.minimum(np.searchsorted(frequent, middle), len(frequent) - 1)
-        chosen = frequent[rank] == middle
-        pairs, pair = np.unique(rank[chosen] * (words.count + 1) + last[chosen], return_inverse=True)
-        n = np.bincount(pair, text[chosen] & 1, len(pairs)).astype(np.int64)
-        part = np.full(len(pairs), shard["part"][0].as_py())
-        return pa.table({"part": part, "middle": frequent[pairs // (words.count + 1)], "last": pairs % (words.count + 1), "n": n})
+        vocabulary, part = _vocabulary(words), shard["part"][0].as_py()
+        rank = int(np.searchsorted(vocabulary.first, part, "right")) - 1
+        if rank < 0 or vocabulary.splits[rank] == 1:
+            shard = shard.slice(0, 0)
+        last, text = _columns(shard, "last", "text")
+        last, pair = np.unique(last, return_inverse=True)
+        n = np.bincount(pair, text & 1, len(last)).astype(np.int64)
+        return pa.table({"part": np.full(len(last), part), "middle": np.full(len(last), vocabulary.frequent[rank]), "last": last, "n": n})
 
     def sum_up(counts: pa.Table) -> pa.Table:
         middle, n, pairs = (counts[c].to_numpy() for c in ("middle", "n", "pairs"))
         discount, total = _discounts(np.zeros(len(n), np.int64), n, 1, pairs), n @ pairs
         rest = _smoothed(np.zeros(len(n), np.int64), n, discount, np.array([total]), pairs)[1]
         first, splits = _vocabulary(words).home(middle[:1])
-        parts = (first + np.arange(splits[0])) % words.parts
+        parts = first + np.arange(splits[0])
         return pa.table({"part": parts, **{k: np.full(len(parts), v) for k, v in (("middle", middle[0]), ("n", total), ("discount", discount[0]), ("rest", rest[0]))}})
 
     pair = Window.partitionBy("middle", "last")
@@ -385,7 +388,7 @@ def score(
                 part = np.zeros(0, np.int64)
                 if len(middle):
                     home, splits = vocabulary.home(middle)
-                    part = (home + before % splits) % words.parts
+                    part = home + before % splits
                 order = _order(part, middle, before, start + 1)
                 part = part[order]
                 cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
@@ -438,7 +441,7 @@ def score(
     result = T.StructType([T.StructField("id", id_type), *(T.StructField(n, long) for n in ("n_tokens", "n_known", "train_tokens")), *(T.StructField(n, T.DoubleType()) for n in ("base_score", "score"))])
 
     shards = rows.mapInArrow(deal, dealt).groupBy("part")
-    if words.frequent:
+    if max(words.frequent.values(), default=1) > 1:
         sums = shards.cogroup(_frequent_pairs(shards, words).groupBy("part")).applyInArrow(lambda shard, frequent: look_up(shard, frequent), summed)
     else:
         sums = shards.applyInArrow(lambda shard: look_up(shard), summed)

@@ -329,6 +329,20 @@ def test_shards_get_only_the_pairs_they_hold(spark, monkeypatch):
     assert 1000 <= sent[0].count() <= tokens
 
 
+@pytest.mark.parametrize(("repeats", "is_split"), [(8, False), (30, True)])
+def test_only_words_too_frequent_for_a_shard_are_split(spark, monkeypatch, repeats, is_split):
+    """The word "a" makes up most of a shard, or several; its splits may stay empty, since it mostly follows itself."""
+    sent, frequent_pairs = [], language_model._frequent_pairs
+    monkeypatch.setattr(language_model, "_frequent_pairs", lambda *args: sent.append(args) or frequent_pairs(*args))
+    texts = ["a " * repeats + " ".join(f"w{i}x{k % 5}" for k in range(9)) for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model.score(docs, part_tokens=100).collect()}
+    assert bool(sent) == is_split
+    for i, (alone, whole) in enumerate(_expected_scores(texts, texts)):
+        assert got[i]["base_score"] == pytest.approx(alone)
+        assert got[i]["score"] == pytest.approx(whole, abs=0.05 * got[i]["n_tokens"])
+
+
 def test_passages_are_the_maximal_ones():
     assert toxicity.best_passages([3, 5, 100], [4.0, 4.0, 4.0], 0.5) == [(3, 5, 7.5), (100, 100, 4.0)]
 
